@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid.
@@ -50,25 +50,42 @@ def _tm_constants(a: float, f: float, origin_lat_deg: float, k0: float):
     return rect * k0, rect * k0 * xi0, beta, delta
 
 
-def grid_to_latlon(x: Column, y: Column, *, a: float = WGS84_A, f: float = WGS84_F,
-                   origin_lat: float = SVY21_ORIGIN_LAT, origin_lon: float = SVY21_ORIGIN_LON,
-                   k0: float = SVY21_SCALE, false_easting: float = SVY21_FALSE_EASTING,
-                   false_northing: float = SVY21_FALSE_NORTHING) -> tuple[Column, Column]:
-    """Inverse transverse Mercator: grid metres to (latitude, longitude) degrees."""
+def with_grid_latlon(df: DataFrame, x: str, y: str, lat: str = "latitude",
+                     lon: str = "longitude", *, a: float = WGS84_A, f: float = WGS84_F,
+                     origin_lat: float = SVY21_ORIGIN_LAT, origin_lon: float = SVY21_ORIGIN_LON,
+                     k0: float = SVY21_SCALE, false_easting: float = SVY21_FALSE_EASTING,
+                     false_northing: float = SVY21_FALSE_NORTHING) -> DataFrame:
+    """Add (lat, lon) in degrees from grid metres columns ``x``, ``y``.
+
+    Inverse transverse Mercator.  The intermediates are added as columns in
+    successive projections: each is used several times by the next step, so
+    the optimizer keeps them as columns instead of inlining one huge
+    expression into every use.  Existing columns named ``lat`` or ``lon``
+    must not be present.
+    """
     rect, m0, beta, delta = _tm_constants(a, f, origin_lat, k0)
-    xi = (y - F.lit(false_northing) + F.lit(m0)) / F.lit(rect)
-    eta = (x - F.lit(false_easting)) / F.lit(rect)
-    xi_p = xi
-    eta_p = eta
+    xi, eta = F.col("_tm_xi"), F.col("_tm_eta")
+    staged = df.withColumns({
+        "_tm_xi": (F.col(y) - F.lit(false_northing) + F.lit(m0)) / F.lit(rect),
+        "_tm_eta": (F.col(x) - F.lit(false_easting)) / F.lit(rect)})
+    xi_p, eta_p = xi, eta
     for j, b in enumerate(beta, start=1):
         xi_p = xi_p - F.lit(b) * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
         eta_p = eta_p - F.lit(b) * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    lat = chi
+    staged = staged.withColumns({"_tm_xip": xi_p, "_tm_etap": eta_p})
+    staged = staged.withColumn(
+        "_tm_chi", F.asin(F.sin(F.col("_tm_xip")) / F.cosh(F.col("_tm_etap"))))
+    chi = F.col("_tm_chi")
+    phi = chi
     for j, d in enumerate(delta, start=1):
-        lat = lat + F.lit(d) * F.sin(2 * j * chi)
-    lon = F.lit(math.radians(origin_lon)) + F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    return F.degrees(lat), F.degrees(lon)
+        phi = phi + F.lit(d) * F.sin(2 * j * chi)
+    lam = F.lit(math.radians(origin_lon)) + F.atan2(F.sinh(F.col("_tm_etap")), F.cos(F.col("_tm_xip")))
+    # The result leaves through a one-row generator: filters on the new
+    # columns (say, "has a point") then stay above it instead of being pushed
+    # down with the whole series inlined into them.
+    point = F.inline(F.array(F.struct(F.degrees(phi).alias(lat), F.degrees(lam).alias(lon))))
+    return (staged.select("*", point)
+            .drop("_tm_xi", "_tm_eta", "_tm_xip", "_tm_etap", "_tm_chi"))
 
 
 def geodesic_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

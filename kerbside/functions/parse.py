@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,14 +38,21 @@ def first_coordinates(geometries: Column) -> Column:
     return F.get(geometries, 0).getField("coordinates")
 
 
-def grid_xy(coordinates: Column) -> tuple[Column, Column]:
-    """Split an 'x,y' text into two finite doubles; null unless exactly two numbers."""
-    parts = F.split(coordinates, ",", -1)
-    ok = F.size(parts) == 2
-    x = F.when(ok, to_number(F.get(parts, 0)))
-    y = F.when(ok, to_number(F.get(parts, 1)))
-    both = x.isNotNull() & y.isNotNull()
-    return F.when(both, x), F.when(both, y)
+def with_grid_xy(df: DataFrame, coordinates: Column, x: str = "_gx", y: str = "_gy") -> DataFrame:
+    """Add doubles ``x``, ``y`` from an 'x,y' text; both null unless exactly two numbers.
+
+    Staged as successive projections so the split and the casts are computed
+    once per row rather than inlined into every later use.
+    """
+    parts = df.withColumn("_xy_parts", F.split(coordinates, ",", -1))
+    two = F.size(F.col("_xy_parts")) == 2
+    raw = parts.withColumns({
+        "_xy_x": F.when(two, F.get(F.col("_xy_parts"), 0).try_cast("double")),
+        "_xy_y": F.when(two, F.get(F.col("_xy_parts"), 1).try_cast("double"))})
+    fin = raw.withColumns({"_xy_fx": finite(F.col("_xy_x")), "_xy_fy": finite(F.col("_xy_y"))})
+    both = F.col("_xy_fx").isNotNull() & F.col("_xy_fy").isNotNull()
+    return (fin.withColumns({x: F.when(both, F.col("_xy_fx")), y: F.when(both, F.col("_xy_fy"))})
+            .drop("_xy_parts", "_xy_x", "_xy_y", "_xy_fx", "_xy_fy"))
 
 
 CLOCK_PATTERN = r"^(\d{1,2})[.:](\d{2}) ([AaPp][Mm])$"

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.geo import grid_to_latlon
-from ..functions.parse import (first_coordinates, grid_xy, local_from_iso, money, to_whole,
+from ..functions.geo import with_grid_latlon
+from ..functions.parse import (first_coordinates, with_grid_xy, local_from_iso, money, to_whole,
                                whole_second)
 from ..functions.regions import region
 from ..schemas import RAIN_BODY
@@ -21,18 +21,14 @@ from ..sources.feeds import read_attraction_feed, read_holiday_feeds, read_incid
 
 def with_point(df: DataFrame, geometries: str = "geometries") -> DataFrame:
     """Add latitude and longitude from the first geometry's SVY21 'x,y' text."""
-    x, y = grid_xy(first_coordinates(F.col(geometries)))
-    staged = df.withColumns({"_gx": x, "_gy": y})
-    lat, lon = grid_to_latlon(F.col("_gx"), F.col("_gy"))
-    return staged.withColumns({"latitude": lat, "longitude": lon}).drop("_gx", "_gy")
+    staged = with_grid_xy(df, first_coordinates(F.col(geometries)))
+    return with_grid_latlon(staged, "_gx", "_gy").drop("_gx", "_gy")
 
 
 def project_coordinates(coordinates: DataFrame, column: str = "coordinates") -> DataFrame:
     """Grid coordinates text to latitude and longitude (null unless two numbers)."""
-    x, y = grid_xy(F.col(column))
-    staged = coordinates.withColumns({"_gx": x, "_gy": y})
-    lat, lon = grid_to_latlon(F.col("_gx"), F.col("_gy"))
-    return staged.withColumns({"latitude": lat, "longitude": lon}).drop("_gx", "_gy")
+    staged = with_grid_xy(coordinates, F.col(column))
+    return with_grid_latlon(staged, "_gx", "_gy").drop("_gx", "_gy")
 
 
 def clean_availability(lot_readings: DataFrame) -> DataFrame:
@@ -137,7 +133,7 @@ def clean_attractions(attraction_polls: DataFrame) -> DataFrame:
 INCIDENT_MESSAGE = r"^\((\d+)/(\d+)\)(\d{2}):(\d{2}) ((?s).+)$"
 
 
-def clean_incidents(incident_polls: DataFrame) -> DataFrame:
+def clean_incidents(incident_polls: DataFrame, keep_fetch: bool = False) -> DataFrame:
     """Incidents with their start time parsed from the message prefix.
 
     The message carries day and month but no year; the year of the poll's
@@ -153,7 +149,7 @@ def clean_incidents(incident_polls: DataFrame) -> DataFrame:
     start = F.try_make_timestamp_ntz(F.year("fetched_at"), part(2), part(1), part(3), part(4),
                                      F.lit(0))
     return raw.select(
-        "poll_id", "type", "latitude", "longitude",
+        "poll_id", *(["fetched_at"] if keep_fetch else []), "type", "latitude", "longitude",
         F.when(matches, start).alias("incident_time"),
         F.when(matches, F.regexp_extract(msg, INCIDENT_MESSAGE, 5)).otherwise(msg)
         .alias("incident_description"))
