@@ -113,7 +113,9 @@ def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = p2 - p1
     dlam = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * radius_m) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    # Clamp rounding above 1 without least(), which would turn a null into 1.
+    clamped = F.when(h > F.lit(1.0), F.lit(1.0)).otherwise(h)
+    return F.lit(2 * radius_m) * F.asin(F.sqrt(clamped))
 
 
 def metres_per_degree_lat_min() -> float:

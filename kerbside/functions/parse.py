@@ -105,12 +105,26 @@ def seconds_interval(seconds: float) -> Column:
     return F.make_dt_interval(secs=F.lit(float(seconds)))
 
 
-def local_from_iso(text: Column, session_tz: str, local_offset: str = "+08:00") -> Column:
-    """An ISO-8601 time with offset ('...T14:05:00+08:00') as local wall clock.
+ISO_INSTANT = (r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.\d+)?"
+               r"(Z|([+-])(\d{2}):?(\d{2}))?$")
 
-    The instant is parsed with its own offset and rendered at the local fixed
-    offset (no daylight saving), independent of the session time zone.
+
+def local_from_iso(text: Column, local_offset_minutes: int = 8 * 60) -> Column:
+    """An ISO-8601 time ('2025-03-02T14:05:00+08:00') as local wall clock.
+
+    The wall-clock fields and the offset are read from the text itself and
+    shifted to the local fixed offset (UTC+8 by default, no daylight saving),
+    so the result never depends on the session time zone.  A time without an
+    offset is taken as local; anything else is null.
     """
-    instant = F.try_to_timestamp(text)
-    return F.convert_timezone(F.lit(session_tz), F.lit(local_offset),
-                              instant.cast("timestamp_ntz"))
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, ISO_INSTANT, i).try_cast("int")
+
+    wall = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    zone = F.regexp_extract(text, ISO_INSTANT, 7)
+    sign = F.when(F.regexp_extract(text, ISO_INSTANT, 8) == F.lit("-"), F.lit(-1)).otherwise(F.lit(1))
+    offset = (F.when(zone == F.lit(""), F.lit(local_offset_minutes))
+              .when(zone == F.lit("Z"), F.lit(0))
+              .otherwise(sign * (part(9) * 60 + part(10))))
+    shifted = F.timestamp_add("MINUTE", F.lit(local_offset_minutes) - offset, wall)
+    return F.when(text.rlike(ISO_INSTANT), shifted)

@@ -108,8 +108,7 @@ def clean_season_rates(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def clean_rainfall(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return clean.clean_rainfall(Landing(spark, landing_dir).rain_polls,
-                                spark.conf.get("spark.sql.session.timeZone"))
+    return clean.clean_rainfall(Landing(spark, landing_dir).rain_polls)
 
 
 def clean_attractions(spark: SparkSession, landing_dir: str) -> DataFrame:

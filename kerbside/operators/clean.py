@@ -72,7 +72,7 @@ def clean_season_rates(season_rows: DataFrame) -> DataFrame:
         "latitude", "longitude")
 
 
-def clean_rainfall(rain_polls: DataFrame, session_tz: str) -> DataFrame:
+def clean_rainfall(rain_polls: DataFrame) -> DataFrame:
     """Readings of each poll joined to the same poll's station list.
 
     The match happens inside each payload (an array filter), so it needs no
@@ -96,7 +96,7 @@ def clean_rainfall(rain_polls: DataFrame, session_tz: str) -> DataFrame:
         F.col("s.name").alias("name"),
         F.col("s.location.latitude").alias("latitude"),
         F.col("s.location.longitude").alias("longitude"),
-        local_from_iso(F.col("ts"), session_tz).alias("datetime"),
+        local_from_iso(F.col("ts")).alias("datetime"),
         "unit",
         F.col("r.value").alias("rainfall_amount"))
 

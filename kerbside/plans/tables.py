@@ -33,13 +33,12 @@ class CleanTables:
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_dir: str) -> "CleanTables":
         land = Landing(spark, landing_dir)
-        tz = spark.conf.get("spark.sql.session.timeZone")
         w0 = F.lit(0).alias("win")
         return cls(
             availability=clean.clean_availability(land.lot_readings).select("*", w0),
             tariffs=clean.clean_tariffs(land.tariff_rows),
             season_rates=clean.clean_season_rates(land.season_rows),
-            rainfall=clean.clean_rainfall(land.rain_polls, tz).select("*", w0),
+            rainfall=clean.clean_rainfall(land.rain_polls).select("*", w0),
             incidents=clean.clean_incidents(land.incident_polls).select("*", w0),
             attractions=clean.clean_attractions(land.attraction_polls).select("*", w0),
             holidays=clean.clean_holidays(land.holiday_files))

@@ -22,7 +22,7 @@ STORED_TABLES: dict[str, tuple[Callable[[SparkSession, Landing], DataFrame], lis
     "availability": (lambda s, l: clean.clean_availability(l.lot_readings), ["date"]),
     "tariffs": (lambda s, l: clean.clean_tariffs(l.tariff_rows), []),
     "season_rates": (lambda s, l: clean.clean_season_rates(l.season_rows), []),
-    "rainfall": (lambda s, l: clean.clean_rainfall(l.rain_polls, s.conf.get("spark.sql.session.timeZone")), []),
+    "rainfall": (lambda s, l: clean.clean_rainfall(l.rain_polls), []),
     "attractions": (lambda s, l: clean.clean_attractions(l.attraction_polls), []),
     "incidents": (lambda s, l: clean.clean_incidents(l.incident_polls), []),
     "holidays": (lambda s, l: clean.clean_holidays(l.holiday_files), []),
