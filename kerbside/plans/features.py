@@ -24,6 +24,7 @@ from ..functions.parse import (clock_seconds, duration_minutes, epoch_seconds, s
                                seconds_of_day)
 from ..operators.spatial import DEFAULT_MAX_ABS_LAT, flag_near, near_join
 from ..schemas import FEATURES, TARGET
+from ..session import materialize
 from .tables import CleanTables
 
 READING_KEYS = ["poll_id", "src_pos", "carparkNo", "datetime"]
@@ -227,35 +228,53 @@ def point_context(points: DataFrame, tables: CleanTables, radius_m: float = 2000
     return traffic.join(events, POINT_KEYS).join(rain, POINT_KEYS)
 
 
-def rated_readings(tables: CleanTables) -> DataFrame:
-    """Usable readings with capacity, rate, calendar, holiday and context.
+def readings_with_profile(tables: CleanTables) -> DataFrame:
+    """Usable readings with capacity and (not yet imputed) hourly rate.
 
-    Readings without a capacity are dropped here.  One row per reading,
-    repeats kept; ``parking_rate`` is not yet imputed.
+    Readings whose car park has no located tariff row are dropped.  The
+    result is written once to the shared folder: the three space-time
+    features, the imputation mean and the final join all read it, instead
+    of each re-running the scans and the car park join.
     """
     readings = normalize_inputs(tables.availability)
     profiles = carpark_profiles(tables.tariffs).filter(F.col("total_lots").isNotNull())
-    with_profile = (readings.join(profiles, "carparkNo", "inner")
-                    .withColumn("parking_rate", rate_at(F.col("bands"), F.col("datetime")))
-                    .drop("bands"))
-    context = point_context(reading_points(with_profile), tables)
-    enriched = with_profile.join(context, POINT_KEYS, "inner")
+    joined = (readings.join(profiles, "carparkNo", "inner")
+              .withColumn("parking_rate", rate_at(F.col("bands"), F.col("datetime")))
+              .drop("bands"))
+    return materialize(joined, "readings-profile")
+
+
+def rated_readings(tables: CleanTables, base: DataFrame | None = None) -> DataFrame:
+    """Usable readings with capacity, rate, calendar, holiday and context.
+
+    One row per reading, repeats kept; ``parking_rate`` is not yet imputed.
+    """
+    base = readings_with_profile(tables) if base is None else base
+    context = point_context(reading_points(base), tables)
+    enriched = base.join(context, POINT_KEYS, "inner")
     return flag_holidays(calendar_features(enriched), tables.holidays)
 
 
-def impute_parking_rate(rated: DataFrame) -> DataFrame:
+def impute_parking_rate(rated: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
     """Fill null rates with the mean non-null rate of the same window.
 
     The per-window mean is a tiny aggregate joined on ``win``; the rows keep
-    an ``imputed`` flag.
+    an ``imputed`` flag.  ``means_from`` may name a cheaper frame holding the
+    same rows and rates (the mean does not depend on the other features).
     """
-    means = rated.groupBy("win").agg(F.avg("parking_rate").alias("_mean_rate"))
+    source = rated if means_from is None else means_from
+    means = source.groupBy("win").agg(F.avg("parking_rate").alias("_mean_rate"))
     return (rated.join(F.broadcast(means), "win", "inner")
             .withColumn("imputed", F.col("parking_rate").isNull())
             .withColumn("parking_rate", F.coalesce("parking_rate", "_mean_rate"))
             .drop("_mean_rate"))
 
 
+def _imputed(tables: CleanTables) -> DataFrame:
+    base = readings_with_profile(tables)
+    return impute_parking_rate(rated_readings(tables, base), means_from=base)
+
+
 def utilisation(df: DataFrame) -> DataFrame:
     """Keep positive capacities; utilisation = 1 - free / capacity in [0, 1]."""
     kept = df.filter(F.col("total_lots") > 0)
@@ -265,7 +284,7 @@ def utilisation(df: DataFrame) -> DataFrame:
 
 def feature_rows(tables: CleanTables) -> DataFrame:
     """Feature rows with keys and window id, before the null-feature drop."""
-    return utilisation(impute_parking_rate(rated_readings(tables)))
+    return utilisation(_imputed(tables))
 
 
 def feature_matrix(tables: CleanTables, keep_window: bool = False) -> DataFrame:
@@ -295,7 +314,7 @@ def feature_null_audit(tables: CleanTables) -> DataFrame:
 
 def feature_rows_with_candidates(tables: CleanTables) -> DataFrame:
     """Imputed rows of every candidate reading with a completeness flag."""
-    imputed = impute_parking_rate(rated_readings(tables))
+    imputed = _imputed(tables)
     raw = F.lit(1.0) - F.col("lotsAvailable") / F.col("total_lots")
     target = F.when(F.col("total_lots") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), raw)))
     complete = target.isNotNull()

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "kerbside",
@@ -24,6 +24,7 @@ def build_session(master: str | None = None, app_name: str = "kerbside",
         builder = builder.master(master)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -70,6 +71,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def fresh_path(spark: SparkSession, purpose: str) -> str:
+    """A new, not yet existing path below the shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write a DataFrame once as Parquet in the shared folder and read it back.
+
+    Used where one intermediate feeds several branches of a plan: each branch
+    then scans the written table instead of recomputing its lineage, and the
+    written table survives the loss of executors (unlike a cache).
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder."""
     root = checkpoint_root(spark)
