@@ -3,9 +3,9 @@ traffic, attraction, rainfall, capacity and tariff features.
 
 Shape of the plan (per window ``win``):
 
-* readings meet one per-car-park table (capacity of the first located tariff
-  row plus the car park's rate bands as a rank-sorted array) in a single
-  equi-join on ``carparkNo``;
+* readings meet the capacity of their car park's first located tariff row
+  (one row per car park) and their car park's rate segments (the day cut
+  where the rate can change, per hour) through equi-joins;
 * the three space-time features are computed once per distinct reading
   point and time (``near_join`` grid/bucket equi-joins) and joined back on
   that key;
@@ -92,17 +92,14 @@ def carpark_profiles(tariffs: DataFrame) -> DataFrame:
     return first_located_capacity(tariffs).join(arrays, "carparkNo", "full")
 
 
-def rate_at(bands: F.Column, ts: F.Column) -> F.Column:
-    """Hourly rate of the first matching band (by rank) with a usable rate.
+def _rate_for(bands: F.Column, s: F.Column, weekend: F.Column) -> F.Column:
+    """Hourly rate of the first band (by rank) matching seconds-of-day s with a usable rate.
 
-    A band [start, end) matches seconds-of-day s when start < end and
-    start <= s < end, or, wrapping midnight, start > end and (s >= start or
-    s < end).  Monday to Friday use the weekday rate, Saturday and Sunday the
-    Saturday rate; holidays change nothing.
+    A band [start, end) matches s when start < end and start <= s < end, or,
+    wrapping midnight, start > end and (s >= start or s < end).  Monday to
+    Friday use the weekday rate, Saturday and Sunday the Saturday rate;
+    holidays change nothing.
     """
-    s = seconds_of_day(ts)
-    weekend = F.weekday(ts) >= 5
-
     def rate(b):
         return F.when(weekend, b["saturday_hourly"]).otherwise(b["weekday_hourly"])
 
@@ -115,6 +112,58 @@ def rate_at(bands: F.Column, ts: F.Column) -> F.Column:
     return F.when(hit.isNotNull(), rate(hit))
 
 
+def rate_at(bands: F.Column, ts: F.Column) -> F.Column:
+    """Rate of the sorted ``bands`` at local time ``ts`` (see ``_rate_for``)."""
+    return _rate_for(bands, seconds_of_day(ts), F.weekday(ts) >= 5)
+
+
+DAY_SECONDS = 86400
+
+
+def rate_segments(tariffs: DataFrame) -> DataFrame:
+    """Each car park's day cut into segments of constant rate, per hour touched.
+
+    A band's match changes only at its start or end, so between consecutive
+    boundaries of a car park's bands the first usable band - and hence the
+    rate - is constant.  The rate of each segment is resolved once here, on
+    the small tariff side; readings then find their segment through an
+    equi-join on (car park, hour of day) with an exact seconds check,
+    instead of searching the band list row by row.
+    Columns: carparkNo, hour, seg_start, seg_end, weekday_rate, weekend_rate.
+    """
+    profiles = carpark_profiles(tariffs).filter(F.col("bands").isNotNull()).select("carparkNo", "bands")
+    inside = lambda x: x.isNotNull() & (x >= 0) & (x < DAY_SECONDS)
+    bounds = F.array_sort(F.array_distinct(F.concat(
+        F.array(F.lit(0), F.lit(DAY_SECONDS)),
+        F.filter(F.transform("bands", lambda b: b["start_sec"]), inside),
+        F.filter(F.transform("bands", lambda b: b["end_sec"]), inside))))
+    cuts = profiles.withColumn("_b", bounds)
+    segs = (cuts.select("carparkNo", "bands", "_b",
+                        F.explode(F.sequence(F.lit(0), F.size("_b") - 2)).alias("_i"))
+            .select("carparkNo", "bands", F.get("_b", F.col("_i")).alias("seg_start"),
+                    F.get("_b", F.col("_i") + 1).alias("seg_end")))
+    rated = segs.select(
+        "carparkNo", "seg_start", "seg_end",
+        _rate_for(F.col("bands"), F.col("seg_start"), F.lit(False)).alias("weekday_rate"),
+        _rate_for(F.col("bands"), F.col("seg_start"), F.lit(True)).alias("weekend_rate"))
+    hours = F.sequence(F.floor(F.col("seg_start") / 3600).cast("int"),
+                       F.floor((F.col("seg_end") - 1) / 3600).cast("int"))
+    return rated.select("*", F.explode(hours).alias("hour"))
+
+
+def with_parking_rate(readings: DataFrame, segments: DataFrame) -> DataFrame:
+    """Add ``parking_rate`` to readings from the car parks' rate segments."""
+    s = seconds_of_day(F.col("datetime"))
+    seg = segments.select(F.col("carparkNo").alias("_s_cp"), F.col("hour").alias("_s_hour"),
+                          "seg_start", "seg_end", "weekday_rate", "weekend_rate")
+    cond = [F.col("carparkNo") == F.col("_s_cp"), F.hour("datetime") == F.col("_s_hour"),
+            s >= F.col("seg_start"), s < F.col("seg_end")]
+    weekend = F.weekday("datetime") >= 5
+    return (readings.join(seg, cond, "left")
+            .withColumn("parking_rate", F.when(weekend, F.col("weekend_rate")).otherwise(F.col("weekday_rate")))
+            .drop("_s_cp", "_s_hour", "seg_start", "seg_end", "weekday_rate", "weekend_rate"))
+
+
 def attach_capacity(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Readings with ``total_lots``; readings whose car park has none are dropped."""
     return readings.join(first_located_capacity(tariffs), "carparkNo", "inner")
@@ -122,10 +171,7 @@ def attach_capacity(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 def attach_parking_rate(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Readings with the hourly ``parking_rate`` of their band (null if none)."""
-    profiles = carpark_profiles(tariffs).select("carparkNo", "bands")
-    return (readings.join(profiles, "carparkNo", "left")
-            .withColumn("parking_rate", rate_at(F.col("bands"), F.col("datetime")))
-            .drop("bands"))
+    return with_parking_rate(readings, rate_segments(tariffs))
 
 
 def calendar_features(readings: DataFrame) -> DataFrame:
@@ -237,11 +283,8 @@ def readings_with_profile(tables: CleanTables) -> DataFrame:
     of each re-running the scans and the car park join.
     """
     readings = normalize_inputs(tables.availability)
-    profiles = carpark_profiles(tables.tariffs).filter(F.col("total_lots").isNotNull())
-    joined = (readings.join(profiles, "carparkNo", "inner")
-              .withColumn("parking_rate", rate_at(F.col("bands"), F.col("datetime")))
-              .drop("bands"))
-    return materialize(joined, "readings-profile")
+    with_capacity = readings.join(first_located_capacity(tables.tariffs), "carparkNo", "inner")
+    return materialize(with_parking_rate(with_capacity, rate_segments(tables.tariffs)), "readings-profile")
 
 
 def rated_readings(tables: CleanTables, base: DataFrame | None = None) -> DataFrame:
