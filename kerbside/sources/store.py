@@ -43,16 +43,25 @@ def existing_schema(spark: SparkSession, path: str):
         raise
 
 
+_UNKNOWN = object()
+
+
 def append_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "append",
-                 partition_by: list[str] | None = None, observe: Observation | None = None) -> None:
+                 partition_by: list[str] | None = None, observe: Observation | None = None,
+                 stored_schema=_UNKNOWN) -> None:
     """Append (or overwrite) a batch; the table is created if absent.
 
     New columns are allowed.  A column whose type differs from the stored
     one is rejected with ``SchemaMismatch`` and nothing is written.
+    ``stored_schema`` may pass the table's schema (None: absent) when the
+    caller has already looked it up.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
-    stored = existing_schema(spark, path) if mode == "append" else None
+    if mode != "append":
+        stored = None
+    else:
+        stored = existing_schema(spark, path) if stored_schema is _UNKNOWN else stored_schema
     if stored is not None:
         have = {f.name: f.dataType for f in stored.fields}
         changed = [f"{f.name}: {have[f.name].simpleString()} -> {f.dataType.simpleString()}"
@@ -105,12 +114,16 @@ def load_all_feeds(spark: SparkSession, landing_dir: str, store_dir: str,
     loaded table is read back (a short preview) to confirm it is readable.
     """
     land = _FilteredLanding(spark, landing_dir, polls)
+    # Look up every stored schema before the first observed write, so that a
+    # probe of a table not created yet is not reported to an earlier
+    # observation's listener as a failed query.
+    stored = {name: existing_schema(spark, table_path(store_dir, name)) for name in STORED_TABLES}
     status = []
     for name, (build, partitions) in STORED_TABLES.items():
         try:
             obs = Observation(f"load_{name}")
             append_table(spark, build(spark, land), table_path(store_dir, name),
-                         partition_by=partitions, observe=obs)
+                         partition_by=partitions, observe=obs, stored_schema=stored[name])
             rows = int(obs.get.get("rows", 0))
             preview_table(spark, table_path(store_dir, name), preview_rows).collect()
             status.append((name, "success", rows, None))
