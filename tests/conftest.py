@@ -41,3 +41,9 @@ def small_dir():
 @pytest.fixture(scope="session")
 def mid_dir():
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

@@ -18,3 +18,11 @@ def test_job_matches_reference_sql(spark, mid_dir, name):
     result = getattr(jobs, name)(spark, mid_dir)
     assert result.columns == columns
     same_rows(result.collect(), expected, columns)
+
+
+@pytest.mark.parametrize("name", sorted(oracle_queries()))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    columns, expected = duckdb_result(odd_dir, oracle_queries()[name])
+    result = getattr(jobs, name)(spark, odd_dir)
+    assert result.columns == columns
+    same_rows(result.collect(), expected, columns)
