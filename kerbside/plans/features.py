@@ -7,8 +7,9 @@ Shape of the plan (per window ``win``):
   (one row per car park) and their car park's rate segments (the day cut
   where the rate can change, per hour) through equi-joins;
 * the three space-time features are computed once per distinct reading
-  point and time (``near_join`` grid/bucket equi-joins) and joined back on
-  that key;
+  point and time (``near_join`` grid/bucket equi-joins, the points written
+  once); each yields only its matched points, which the readings meet in
+  left joins on that key;
 * holidays are a bounded list of dates, broadcast;
 * the rate imputation mean is a per-window aggregate joined on ``win``.
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import (clock_seconds, duration_minutes, epoch_seconds, seconds_interval,
                                seconds_of_day)
-from ..operators.spatial import DEFAULT_MAX_ABS_LAT, flag_near, near_join
+from ..operators.spatial import DEFAULT_MAX_ABS_LAT, keys_near, mark_hits, near_join
 from ..schemas import FEATURES, TARGET
 from ..session import materialize
 from .tables import CleanTables
@@ -78,18 +79,17 @@ def first_located_capacity(tariffs: DataFrame) -> DataFrame:
             .agg(F.min_by("parkCapacity", F.struct("fetched_at", "src_pos")).alias("total_lots")))
 
 
-def carpark_profiles(tariffs: DataFrame) -> DataFrame:
-    """One row per car park: first located capacity and its sorted rate bands.
+def carpark_bands(tariffs: DataFrame) -> DataFrame:
+    """One row per car park with its rate bands as an array sorted by rank.
 
     A car park's bands are few (its distinct bands over time), so the array
     stays small however many readings the car park has.
     """
     bands = normalize_tariff_bands(tariffs).filter(F.col("carparkNo").isNotNull())
-    arrays = (bands.groupBy("carparkNo")
-              .agg(F.array_sort(F.collect_list(F.struct(
-                  "rank_fetched_at", "rank_src_pos", "start_sec", "end_sec",
-                  "weekday_hourly", "saturday_hourly"))).alias("bands")))
-    return first_located_capacity(tariffs).join(arrays, "carparkNo", "full")
+    return (bands.groupBy("carparkNo")
+            .agg(F.array_sort(F.collect_list(F.struct(
+                "rank_fetched_at", "rank_src_pos", "start_sec", "end_sec",
+                "weekday_hourly", "saturday_hourly"))).alias("bands")))
 
 
 def _rate_for(bands: F.Column, s: F.Column, weekend: F.Column) -> F.Column:
@@ -131,7 +131,7 @@ def rate_segments(tariffs: DataFrame) -> DataFrame:
     instead of searching the band list row by row.
     Columns: carparkNo, hour, seg_start, seg_end, weekday_rate, weekend_rate.
     """
-    profiles = carpark_profiles(tariffs).filter(F.col("bands").isNotNull()).select("carparkNo", "bands")
+    profiles = carpark_bands(tariffs)
     inside = lambda x: x.isNotNull() & (x >= 0) & (x < DAY_SECONDS)
     bounds = F.array_sort(F.array_distinct(F.concat(
         F.array(F.lit(0), F.lit(DAY_SECONDS)),
@@ -203,23 +203,37 @@ def reading_points(readings: DataFrame) -> DataFrame:
     return readings.select(*POINT_KEYS).distinct()
 
 
-def incident_flags(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
-                   window_h: float = 3.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
-    """``is_traffic`` per reading point: an incident within the radius in [t - window, t]."""
-    return flag_near(points, incidents, radius_m, "is_traffic", key_cols=POINT_KEYS,
+def incident_hits(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
+                  window_h: float = 3.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+    """Distinct reading points with an incident within the radius in [t - window, t]."""
+    return keys_near(points, incidents, radius_m, key_cols=POINT_KEYS,
                      lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
                      ctx_lon="longitude", ctx_time="incident_time", before_s=window_h * 3600,
                      on=["win"], max_abs_lat=max_abs_lat)
 
 
+def attraction_hits(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
+                    window_h: float = 8.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+    """Distinct reading points with an attraction listed within the radius in [t - window, t]."""
+    return keys_near(points, attractions, radius_m, key_cols=POINT_KEYS,
+                     lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
+                     ctx_lon="longitude", ctx_time="datetime", before_s=window_h * 3600,
+                     on=["win"], max_abs_lat=max_abs_lat)
+
+
+def incident_flags(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
+                   window_h: float = 3.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+    """``is_traffic`` per reading point: an incident within the radius in [t - window, t]."""
+    hits = incident_hits(points, incidents, radius_m, window_h, max_abs_lat)
+    return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "is_traffic")
+
+
 def attraction_flags(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
                      window_h: float = 8.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
     """``has_nearby_event`` per reading point: an attraction listed within the
     radius in [t - window, t]."""
-    return flag_near(points, attractions, radius_m, "has_nearby_event", key_cols=POINT_KEYS,
-                     lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
-                     ctx_lon="longitude", ctx_time="datetime", before_s=window_h * 3600,
-                     on=["win"], max_abs_lat=max_abs_lat)
+    hits = attraction_hits(points, attractions, radius_m, window_h, max_abs_lat)
+    return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "has_nearby_event")
 
 
 def distinct_stations(rainfall: DataFrame) -> DataFrame:
@@ -227,11 +241,14 @@ def distinct_stations(rainfall: DataFrame) -> DataFrame:
     return rainfall.select("station_id", "latitude", "longitude").distinct()
 
 
-def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
+def rainfall_sums(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
                   before_h: float = 1.0, after_h: float = 1.0,
                   max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
-    """``rainfall`` per reading point: mean of all rainfall rows of stations
-    within the radius in [t - before, t + after]; 0 when there is none.
+    """Per reading point with any rainfall row of a station within the radius
+    in [t - before, t + after]: the sum and count of those rows' amounts
+    (``_rain_sum``, ``_rain_n``).  Their ratio is the point's mean rainfall;
+    points without such rows are absent (their rainfall is 0).  ``points``
+    must hold distinct point keys (``reading_points``).
 
     A station qualifies if any of its recorded positions is in range, so the
     (site, station) pairs are resolved first, on distinct sites and distinct
@@ -251,7 +268,11 @@ def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000
              .agg(F.sum("rainfall_amount").alias("_sum"), F.count("rainfall_amount").alias("_n")))
     width = (before_h + after_h) * 3600.0
     per_station = points.join(pairs, ["latitude", "longitude"], "inner")
-    p = per_station.withColumn("_tb", F.floor(epoch_seconds(F.col("datetime")) / width))
+    # Many car parks share a poll time, so each station's window sum is
+    # computed once per (station, reading time, window) and then added up per
+    # point, instead of once per (point, station).
+    station_times = per_station.select("station_id", "datetime", "win").distinct()
+    p = station_times.withColumn("_tb", F.floor(epoch_seconds(F.col("datetime")) / width))
     secs = epoch_seconds(F.col("_r_time"))
     r = (slots.withColumn("_rtb", F.explode(F.sequence(F.floor((secs - after_h * 3600) / width),
                                                         F.floor((secs + before_h * 3600) / width))))
@@ -259,19 +280,47 @@ def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000
     cond = [p["station_id"] == r["_r_station"], p["_tb"] == r["_rtb"], p["win"] == r["_r_win"],
             r["_r_time"] >= p["datetime"] - seconds_interval(before_h * 3600),
             r["_r_time"] <= p["datetime"] + seconds_interval(after_h * 3600)]
-    hits = (p.join(r, cond, "inner").groupBy(*POINT_KEYS)
-            .agg(F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n")))
-    return (points.join(hits, POINT_KEYS, "left")
-            .select(*POINT_KEYS, F.coalesce(F.try_divide(F.col("_sum"), F.col("_n")),
-                                            F.lit(0.0)).alias("rainfall")))
+    station_sums = (p.join(r, cond, "inner").groupBy("station_id", "datetime", "win")
+                    .agg(F.sum("_sum").alias("_st_sum"), F.sum("_n").alias("_st_n")))
+    return (per_station.join(station_sums, ["station_id", "datetime", "win"], "inner")
+            .groupBy(*POINT_KEYS)
+            .agg(F.sum("_st_sum").alias("_rain_sum"), F.sum("_st_n").alias("_rain_n")))
 
 
-def point_context(points: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
-    """All three space-time features per distinct reading point and time."""
-    traffic = incident_flags(points, tables.incidents, radius_m)
-    events = attraction_flags(points, tables.attractions, radius_m)
-    rain = rainfall_near(points, tables.rainfall, radius_m)
-    return traffic.join(events, POINT_KEYS).join(rain, POINT_KEYS)
+def rainfall_mean(rain_sum: F.Column, rain_n: F.Column) -> F.Column:
+    """Mean rainfall from summed amounts and counts; 0 when nothing was read."""
+    return F.coalesce(F.try_divide(rain_sum, rain_n), F.lit(0.0))
+
+
+def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
+                  before_h: float = 1.0, after_h: float = 1.0,
+                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+    """``rainfall`` per reading point (see ``rainfall_sums``)."""
+    sums = rainfall_sums(points, rainfall, radius_m, before_h, after_h, max_abs_lat)
+    return (points.select(*POINT_KEYS).distinct().join(sums, POINT_KEYS, "left")
+            .select(*POINT_KEYS, rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")).alias("rainfall")))
+
+
+def with_point_context(readings: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``is_traffic``, ``has_nearby_event`` and ``rainfall``.
+
+    The distinct reading points are written once and feed all three
+    branches.  Each branch yields only the points it matched (with rainfall
+    sums), so after the proximity joins only hits are shuffled; the readings
+    then meet the three hit sets in left joins on the same point key, which
+    shares one partitioning of the readings.
+    """
+    points = materialize(reading_points(readings), "reading-points")
+    traffic = incident_hits(points, tables.incidents, radius_m).withColumn("_traffic", F.lit(True))
+    events = attraction_hits(points, tables.attractions, radius_m).withColumn("_event", F.lit(True))
+    rain = rainfall_sums(points, tables.rainfall, radius_m)
+    joined = (readings.join(traffic, POINT_KEYS, "left").join(events, POINT_KEYS, "left")
+              .join(rain, POINT_KEYS, "left"))
+    return (joined.withColumns({
+        "is_traffic": F.coalesce(F.col("_traffic"), F.lit(False)),
+        "has_nearby_event": F.coalesce(F.col("_event"), F.lit(False)),
+        "rainfall": rainfall_mean(F.col("_rain_sum"), F.col("_rain_n"))})
+        .drop("_traffic", "_event", "_rain_sum", "_rain_n"))
 
 
 def readings_with_profile(tables: CleanTables) -> DataFrame:
@@ -293,9 +342,7 @@ def rated_readings(tables: CleanTables, base: DataFrame | None = None) -> DataFr
     One row per reading, repeats kept; ``parking_rate`` is not yet imputed.
     """
     base = readings_with_profile(tables) if base is None else base
-    context = point_context(reading_points(base), tables)
-    enriched = base.join(context, POINT_KEYS, "inner")
-    return flag_holidays(calendar_features(enriched), tables.holidays)
+    return flag_holidays(calendar_features(with_point_context(base, tables)), tables.holidays)
 
 
 def impute_parking_rate(rated: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
