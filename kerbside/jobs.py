@@ -152,24 +152,22 @@ def flag_holidays(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _with_point_feature(t: CleanTables, build, col: str) -> DataFrame:
-    readings = fx.normalize_inputs(t.availability)
-    flags = build(fx.reading_points(readings))
-    return readings.join(flags, fx.POINT_KEYS, "inner").select(*fx.READING_KEYS, col)
+    return build(fx.normalize_inputs(t.availability)).select(*fx.READING_KEYS, col)
 
 
 def flag_nearby_incidents(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = _tables(spark, landing_dir)
-    return _with_point_feature(t, lambda p: fx.incident_flags(p, t.incidents), "is_traffic")
+    return _with_point_feature(t, lambda r: fx.with_incident_flag(r, t.incidents), "is_traffic")
 
 
 def flag_nearby_attractions(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = _tables(spark, landing_dir)
-    return _with_point_feature(t, lambda p: fx.attraction_flags(p, t.attractions), "has_nearby_event")
+    return _with_point_feature(t, lambda r: fx.with_attraction_flag(r, t.attractions), "has_nearby_event")
 
 
 def nearby_rainfall(spark: SparkSession, landing_dir: str) -> DataFrame:
     t = _tables(spark, landing_dir)
-    return _with_point_feature(t, lambda p: fx.rainfall_near(p, t.rainfall), "rainfall")
+    return _with_point_feature(t, lambda r: fx.with_rainfall(r, t.rainfall), "rainfall")
 
 
 def attach_parking_rate(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -301,6 +301,26 @@ def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000
             .select(*POINT_KEYS, rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")).alias("rainfall")))
 
 
+def with_incident_flag(readings: DataFrame, incidents: DataFrame, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``is_traffic`` (see ``incident_hits``)."""
+    return mark_hits(readings, incident_hits(reading_points(readings), incidents, radius_m),
+                     POINT_KEYS, "is_traffic")
+
+
+def with_attraction_flag(readings: DataFrame, attractions: DataFrame, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``has_nearby_event`` (see ``attraction_hits``)."""
+    return mark_hits(readings, attraction_hits(reading_points(readings), attractions, radius_m),
+                     POINT_KEYS, "has_nearby_event")
+
+
+def with_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``rainfall`` (see ``rainfall_sums``)."""
+    sums = rainfall_sums(reading_points(readings), rainfall, radius_m)
+    return (readings.join(sums, POINT_KEYS, "left")
+            .withColumn("rainfall", rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")))
+            .drop("_rain_sum", "_rain_n"))
+
+
 def with_point_context(readings: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
     """Readings with ``is_traffic``, ``has_nearby_event`` and ``rainfall``.
 
