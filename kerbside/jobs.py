@@ -559,17 +559,6 @@ AVAILABILITY_COLUMNS = ["poll_id", "src_pos", "carparkNo", "lotType", "lotsAvail
                         "longitude", "datetime", "date", "time", "region"]
 
 
-def append_table(spark, landing_dir):
-    """Append two days of cleaned readings, the second with an extra column."""
-    path = store.table_path(fresh_dir(spark, "store"), "availability")
-    cleaned = clean_availability(spark, landing_dir)
-    day1 = cleaned.filter(F.col("date") == F.lit(dt.date(2025, 3, 1)))
-    day2 = cleaned.filter(F.col("date") == F.lit(dt.date(2025, 3, 2))).withColumn("note", F.lit(None).cast("string"))
-    store.append_table(spark, day1, path, partition_by=["date"])
-    store.append_table(spark, day2, path, partition_by=["date"])
-    return store.read_table(spark, path, AVAILABILITY_COLUMNS + ["note"])
-
-
 def load_all_feeds(spark, landing_dir):
     return store.load_all_feeds(spark, landing_dir, fresh_dir(spark, "store"))
 
