@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
@@ -65,10 +65,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="kerbside-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kerbside-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
@@ -76,6 +74,53 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_written: list[tuple[SparkSession, str]] = []
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a working table that this process wrote; other paths are left alone."""
+    if (spark, path) in _written:
+        _written.remove((spark, path))
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class WorkTables:
+    """Working tables of one job in the shared folder, removed when they are used up.
+
+    ``save`` writes a DataFrame once and returns its scan.  ``close`` removes
+    all tables but those named in ``keep``, which a lazily evaluated result
+    still reads; these go when the Python process ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        path = fresh_path(self.spark, name)
+        _written.append((self.spark, path))
+        df.write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            if name in self.paths:
+                remove_table(self.spark, self.paths.pop(name))
+
+    def close(self, keep: tuple[str, ...] = ()) -> None:
+        self.drop(*(set(self.paths) - set(keep)))
+
+
+@atexit.register
+def _remove_working_tables() -> None:
+    for spark, path in list(_written):
+        if spark.sparkContext._jsc is not None and spark.sparkContext._jsc.sc().isStopped() is False:
+            remove_table(spark, path)
+
+
 def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write a DataFrame once as Parquet in the shared folder and read it back.
 
@@ -90,9 +135,5 @@ def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder below the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unused folder below the shared checkpoint folder; its first writer creates it."""
+    return fresh_path(spark, purpose)

@@ -7,7 +7,6 @@ TEST_DATA_DIR environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -26,10 +25,6 @@ def spark():
     session = build_session("local[4]", app_name="kerbside-tests", shuffle_partitions=8,
                             extra={"spark.sql.session.timeZone": "UTC"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="kerbside-tests-")
-        session.sparkContext.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
