@@ -4,12 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-
-def ragged(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """The chosen runs of ``values`` in a row; run i has counts[i] values from starts[i] on."""
-    lengths = counts[chosen]
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts[chosen] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+from .runs import ragged
 
 
 class PieceTrie:

@@ -19,7 +19,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .piece_trie import PieceTrie, ragged
+from .piece_trie import PieceTrie
+from .runs import hash_runs, ragged
 from .tables import read
 
 MARKER = "▁"
@@ -29,24 +30,11 @@ MODEL = "piece_bpe_32k.model"
 REMEMBERED = 400_000
 SLICE = 2_000_000
 
-#: Odd multiplier of the hash that tells words apart.
-MULTIPLIER = 0x9E3779B97F4A7C15
-
 ENCODED = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_tokens", T.LongType()),
                         T.StructField("token_ids", T.ArrayType(T.IntegerType())),
                         T.StructField("round_trip", T.BooleanType())])
 
 
-def hash_runs(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of each run of bytes, from one start to the next."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    offsets = np.arange(len(letters)) - np.repeat(starts, np.diff(np.append(starts, len(letters))))
-    powers = np.cumprod(np.full(offsets.max() + 1, MULTIPLIER, np.uint64))
-    sums = np.add.reduceat((letters + np.uint64(1)) * powers[offsets], starts)
-    return sums ^ (sums >> np.uint64(29))
-
-
 class PieceCodec:
     """Encoder and decoder of one vocabulary.
 
@@ -100,7 +88,7 @@ class PieceCodec:
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
         text_starts = np.cumsum(sizes) - sizes
         starts = self.unit_starts(letters, text_starts)
-        units, distinct = pd.factorize(hash_runs(letters, starts))
+        units, distinct = pd.factorize(hash_runs(letters + np.uint64(1), starts))
         firsts = np.empty(len(distinct), np.int64)
         firsts[units[::-1]] = np.arange(len(units))[::-1]
         number, fresh = self.known, []

@@ -9,13 +9,13 @@ seeded hash of its id, so reruns take the same documents.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..session import WorkTables
-from .tables import read
+from .tables import broadcast_if_small, read
 
 #: Hash values are cut at one of so many places per source.
 BINS = 4096
@@ -57,21 +57,18 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
             .drop("fill", "level", "weight"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-                seed: int = SEED) -> DataFrame:
-    """How often each document is taken: doc_id, source, size, source_size, target, copies, taken.
-
-    One row per input row; sizes are words.  The extra copy goes to documents
-    whose hash lies below the source's cut.  The cut is put where the documents
-    below it hold the wanted fraction of the source's words, so that a few very
-    long documents don't carry the source away from its target.  Null and empty
-    texts have size 0; null is a source like any other; a source without words
-    has target 0.
+def place(seed: int) -> Column:
+    """The place of a document's hash among BINS."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BINS)).cast("int")
+
+
+def source_cuts(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
+    """Per source of (source, bin, size) rows: source_size, target, whole copies and the cut of the extra one.
+
+    Documents placed up to the cut are taken once more.  The cut is put where
+    they hold the wanted fraction of the source's words, so that a few very long
+    documents don't carry the source away from its target.
     """
-    work = WorkTables(docs.sparkSession)
-    sizes = work.save(docs.select(
-        "doc_id", "source", word_count("text").alias("size"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BINS)).cast("int").alias("bin")), "sizes")
     bins = sizes.groupBy("source", "bin").agg(F.sum("size").alias("bin_size"))
     sources = source_targets(
         weigh_in_turn(bins.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights), share, most)
@@ -79,23 +76,44 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     sources = sources.withColumn("whole", F.floor(rate)).withColumn("fraction", rate - F.floor(rate))
     up_to = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     middle = F.sum("bin_size").over(up_to) - F.col("bin_size") / 2
-    cuts = (bins.withColumn("middle", middle).withColumnRenamed("source", "of")
+    return (bins.withColumn("middle", middle).withColumnRenamed("source", "of")
             .join(sources, F.col("of").eqNullSafe(F.col("source")))
-            .groupBy("source", "source_size", "target", "whole")
-            .agg(F.max(F.when(F.col("middle") < F.col("fraction") * F.col("source_size"), F.col("bin"))).alias("cut"))
-            .withColumnRenamed("source", "of"))
-    copies = F.col("whole") + F.when(F.col("bin") <= F.col("cut"), 1).otherwise(0)
-    return (sizes.join(cuts, F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                    (copies * F.col("size")).alias("taken")))
-
-
-def take_copies(docs: DataFrame, **mix) -> DataFrame:
-    """The mixed documents: every row as often as ``mix_sources`` takes it."""
-    taken = mix_sources(docs, **mix).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("mix_copies"))
-    return (docs.join(taken, "doc_id")
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
-            .select(*docs.columns))
+            .groupBy("of", "source_size", "target", "whole")
+            .agg(F.max(F.when(F.col("middle") < F.col("fraction") * F.col("source_size"), F.col("bin"))).alias("cut")))
+
+
+def copies() -> Column:
+    return (F.col("whole") + F.when(F.col("bin") <= F.col("cut"), 1).otherwise(0)).cast("int")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+                seed: int = SEED) -> DataFrame:
+    """How often each document is taken: doc_id, size, source, source_size, target, copies, taken.
+
+    One row per input row; sizes are words.  Null and empty texts have size 0;
+    null is a source like any other; a source without words has target 0.
+    """
+    work = WorkTables(docs.sparkSession)
+    sizes = work.save(docs.select("doc_id", "source", word_count("text").alias("size"), place(seed).alias("bin")), "sizes")
+    return (sizes.join(source_cuts(sizes, weights, share, most), F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("copies", copies())
+            .select("doc_id", "size", "source", "source_size", "target", "copies",
+                    (F.col("copies") * F.col("size")).alias("taken")))
+
+
+def take_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+             seed: int = SEED) -> DataFrame:
+    """The mixed documents: every row as often as ``mix_sources`` says.
+
+    Texts meet the per-source table only, so they are not shuffled by document.
+    """
+    work = WorkTables(docs.sparkSession)
+    sizes = docs.select("source", place(seed).alias("bin"), word_count("text").alias("size"))
+    cuts = work.save(source_cuts(work.save(sizes, "sizes"), weights, share, most), "cuts")
+    work.drop("sizes")
+    placed = docs.select(F.struct("*").alias("row"), F.col("source").alias("row_source"), place(seed).alias("bin"))
+    return (placed.join(broadcast_if_small(cuts), F.col("row_source").eqNullSafe(F.col("of")))
+            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), copies()))).select("row.*"))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

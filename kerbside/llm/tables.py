@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import WorkTables
+
 #: Rows of two numbers that a broadcast may hold: about 16 MB.
 BROADCAST_ROWS = 1_000_000
 
@@ -22,6 +24,20 @@ def broadcast_if_small(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
+def without_rows(docs: DataFrame, decided: DataFrame, dropped: Column) -> DataFrame:
+    """The documents but those whose row in ``decided``, one per document, says ``dropped``.
+
+    Only the dropped ids meet the texts.  Rows that are repeated in full, which
+    shows in the number of rows, stay once.
+    """
+    work = WorkTables(docs.sparkSession)
+    decided = work.save(decided.select("doc_id", dropped.alias("dropped")), "decided")
+    gone = work.save(decided.where("dropped").select("doc_id"), "dropped")
+    once = docs if docs.count() == decided.count() else docs.dropDuplicates(["doc_id"])
+    work.drop("decided")
+    return once.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
+
+
 def per_text(**columns: T.DataType) -> Callable:
     """Turn a function of one text, which returns a tuple, into a function of a text column.
 
