@@ -304,12 +304,6 @@ def nearest_distance_histogram(spark, landing_dir):
     return dash.nearest_distance_histogram(spark, clean_tariffs(spark, landing_dir))
 
 
-def join_rates_season_availability(spark, landing_dir):
-    return dash.join_rates_season_availability(clean_tariffs(spark, landing_dir),
-                                               clean_season_rates(spark, landing_dir),
-                                               clean_availability(spark, landing_dir))
-
-
 def tariff_correlation(spark, landing_dir):
     return dash.tariff_correlation(clean_tariffs(spark, landing_dir), clean_season_rates(spark, landing_dir),
                                    clean_availability(spark, landing_dir))
@@ -373,7 +367,7 @@ def dashboard_refresh(spark, landing_dir):
     for name, job in DASHBOARD_DATASETS.items():
         obs = Observation(f"dash_{name}")
         job(spark, landing_dir).observe(obs, F.count(F.lit(1)).alias("rows")) \
-            .coalesce(1).write.mode("overwrite").parquet(f"{out}/{name}")
+            .write.mode("overwrite").parquet(f"{out}/{name}")
         rows.append((name, f"{out}/{name}", int(obs.get.get("rows", 0))))
     return spark.createDataFrame(rows, "dataset string, path string, rows bigint")
 
@@ -429,22 +423,27 @@ def initial_model_training(spark, landing_dir):
     return table.drop("version")
 
 
+def uncovered(start: dt.datetime, end: dt.datetime, labels) -> list[tuple[dt.datetime, dt.datetime]]:
+    """The parts of [start, end) outside all windows already merged."""
+    parts = [(start, end)]
+    for label in labels:
+        a, b = map(dt.datetime.fromisoformat, label.split("/"))
+        parts = [(x, y) for s, e in parts for x, y in ((s, min(e, a)), (max(s, b), e)) if x < y]
+    return parts
+
+
 def weekly_update(spark, t: CleanTables, model_store: "mdl.ModelStore", run_time=RUN_TIME,
                   days: int = UPDATE_DAYS):
-    """Fold the window [run - days, run) into the latest stored model."""
-    _, _, stored = model_store.load()
-    start = run_time - dt.timedelta(days=days)
-    label = mdl.window_label(start, run_time)
-    if label in stored.windows:
-        return model_store.load()[0]
-    rows = fx.feature_matrix(slice_tables(t, start, run_time, context_before_h=8, context_after_h=1))
-    new = mdl.compute_moments(rows)
-    if new.n == 0:
-        return model_store.load()[0]
-    new.windows = [label]
-    merged = stored.merge(new)
-    version = model_store.save(mdl.solve(merged), merged, {"merged": label})
-    return model_store.load(version)[0]
+    """Fold the days [run - days, run) into the latest stored model, but for times merged before."""
+    table, _, stored = model_store.load()
+    for start, end in uncovered(run_time - dt.timedelta(days=days), run_time, stored.windows):
+        new = mdl.compute_moments(fx.feature_matrix(slice_tables(t, start, end, context_before_h=8, context_after_h=1)))
+        if new.n:
+            new.windows = [mdl.window_label(start, end)]
+            stored = stored.merge(new)
+            version = model_store.save(mdl.solve(stored), stored, {"merged": new.windows[0]})
+            table = model_store.load(version)[0]
+    return table
 
 
 def weekly_model_update(spark, landing_dir):

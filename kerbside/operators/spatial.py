@@ -9,10 +9,9 @@ as the join's residual condition.  The plan is a hash or sort-merge join that
 partitions on the bucket keys, so it spreads over the cluster; adaptive
 execution splits a skewed bucket.
 
-Cells must be at least one radius wide in both directions.  Their size in
-degrees is derived from the radius and the largest absolute latitude the data
-may reach (``max_abs_lat``); points beyond it are still compared exactly but
-may miss partners, so raise it for data far from the equator.
+Cells must be at least one radius wide in both directions.  Their width in
+degrees is derived per grid row from its latitude, so partners are found
+anywhere but across the 180th meridian.
 """
 
 from __future__ import annotations
@@ -24,29 +23,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import (SPHERE_RADIUS_M, geodesic_m, haversine_m,
-                             metres_per_degree_lat_min, metres_per_degree_lon)
+                             metres_per_degree_lat_min)
 from ..functions.parse import epoch_seconds, seconds_interval
+from ..session import checkpoint_root
 
-DEFAULT_MAX_ABS_LAT = 30.0
+#: Absorbs rounding and the short-range distance approximation.
+MARGIN = 1.001
 
 
-def cell_size_deg(radius_m: float, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> tuple[float, float]:
-    """(latitude, longitude) cell sizes in degrees covering ``radius_m``.
-
-    A small safety factor absorbs rounding and the short-range distance
-    approximation.
-    """
+def row_height_deg(radius_m: float) -> float:
+    """Height in degrees of grid rows that are at least ``radius_m`` high."""
     if radius_m <= 0:
         raise ValueError("radius must be positive")
-    margin = 1.001
-    lat = radius_m * margin / metres_per_degree_lat_min()
-    lon = radius_m * margin / metres_per_degree_lon(max_abs_lat)
-    return lat, lon
+    return radius_m * MARGIN / metres_per_degree_lat_min()
+
+
+def cell_width_deg(row: Column, radius_m: float) -> Column:
+    """Width in degrees of the cells of a grid row.
+
+    A cell is at least ``radius_m`` wide even at the far edge of the next row
+    towards the pole, so partners in neighbouring rows stay within one cell.
+    Rows at a pole have a single cell.
+    """
+    edge = (F.greatest(F.abs(row), F.abs(row + 1)) + 1) * row_height_deg(radius_m)
+    metres = F.cos(F.radians(F.least(edge, F.lit(90.0)))) * F.lit(math.radians(1) * SPHERE_RADIUS_M)
+    return F.least(F.lit(radius_m * MARGIN) / F.greatest(metres, F.lit(1e-3)), F.lit(720.0))
 
 
-def _neighbour_offsets() -> Column:
-    return F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                               for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
+def _around(cell: Column) -> Column:
+    return F.sequence(cell - 1, cell + 1)
 
 
 def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
@@ -54,8 +59,7 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
               point_time: str | None = None, ctx_time: str | None = None,
               before_s: float = 0.0, after_s: float = 0.0,
               on: Sequence[str] = (), how: str = "inner", distance: str = "geodesic",
-              distance_col: str | None = None,
-              max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+              distance_col: str | None = None) -> DataFrame:
     """Join points to context rows within ``radius_m`` (bounds inclusive).
 
     With times, a context row matches a point at time t when
@@ -65,19 +69,17 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     'left' (points without partners kept once, context columns null).
     Rows with a null coordinate (or time) on either side never match.
     """
-    cl, cn = cell_size_deg(radius_m, max_abs_lat)
+    height = row_height_deg(radius_m)
     timed = point_time is not None
     width = max(before_s + after_s, 1.0)
 
     p = points.withColumns({
-        "_cy": F.floor(F.col(point_lat) / cl),
-        "_cx": F.floor(F.col(point_lon) / cn)})
+        "_cy": F.floor(F.col(point_lat) / height)}).withColumn(
+        "_cx", F.floor(F.col(point_lon) / cell_width_deg(F.col("_cy"), radius_m)))
     c = (context
          .filter(F.col(ctx_lat).isNotNull() & F.col(ctx_lon).isNotNull())
-         .withColumn("_nb", _neighbour_offsets())
-         .withColumns({"_cy": F.floor(F.col(ctx_lat) / cl) + F.col("_nb.dy"),
-                       "_cx": F.floor(F.col(ctx_lon) / cn) + F.col("_nb.dx")})
-         .drop("_nb"))
+         .withColumn("_cy", F.explode(_around(F.floor(F.col(ctx_lat) / height))))
+         .withColumn("_cx", F.explode(_around(F.floor(F.col(ctx_lon) / cell_width_deg(F.col("_cy"), radius_m))))))
     helpers = ["_cy", "_cx"]
     if timed:
         p = p.withColumn("_tb", F.floor(epoch_seconds(F.col(point_time)) / width))
@@ -105,8 +107,7 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
 def keys_near(keys: DataFrame, context: DataFrame, radius_m: float, *,
               key_cols: Sequence[str], lat: str, lon: str, time: str,
               ctx_lat: str, ctx_lon: str, ctx_time: str, before_s: float,
-              after_s: float = 0.0, on: Sequence[str] = (),
-              max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+              after_s: float = 0.0, on: Sequence[str] = ()) -> DataFrame:
     """The distinct key rows that have some context row within the radius
     and the time window (a semi-join).  Only matching keys are shuffled
     after the join, however many keys there are."""
@@ -115,20 +116,19 @@ def keys_near(keys: DataFrame, context: DataFrame, radius_m: float, *,
     joined = near_join(keys, ctx, radius_m, point_lat=lat, point_lon=lon,
                        ctx_lat="_c_lat", ctx_lon="_c_lon", point_time=time,
                        ctx_time="_c_time", before_s=before_s, after_s=after_s,
-                       on=on, how="inner", max_abs_lat=max_abs_lat)
+                       on=on, how="inner")
     return joined.select(*key_cols).distinct()
 
 
 def flag_near(keys: DataFrame, context: DataFrame, radius_m: float, flag: str, *,
               key_cols: Sequence[str], lat: str, lon: str, time: str,
               ctx_lat: str, ctx_lon: str, ctx_time: str, before_s: float,
-              after_s: float = 0.0, on: Sequence[str] = (),
-              max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+              after_s: float = 0.0, on: Sequence[str] = ()) -> DataFrame:
     """One row per distinct key row: ``flag`` is true when some context row
     lies within the radius and the time window (an existence join)."""
     hits = keys_near(keys, context, radius_m, key_cols=key_cols, lat=lat, lon=lon, time=time,
                      ctx_lat=ctx_lat, ctx_lon=ctx_lon, ctx_time=ctx_time, before_s=before_s,
-                     after_s=after_s, on=on, max_abs_lat=max_abs_lat)
+                     after_s=after_s, on=on)
     return mark_hits(keys.select(*key_cols).distinct(), hits, key_cols, flag)
 
 
@@ -183,10 +183,8 @@ def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "long
         final = cell >= 360.0
         p = remaining.withColumns({"_cy": F.floor(F.col("lat") / cell),
                                    "_cx": F.floor(F.col("lon") / cell)})
-        o = (everyone.withColumn("_nb", _neighbour_offsets())
-             .withColumns({"_ry": F.floor(F.col("o_lat") / cell) + F.col("_nb.dy"),
-                           "_rx": F.floor(F.col("o_lon") / cell) + F.col("_nb.dx")})
-             .drop("_nb"))
+        o = (everyone.withColumn("_ry", F.explode(_around(F.floor(F.col("o_lat") / cell))))
+             .withColumn("_rx", F.explode(_around(F.floor(F.col("o_lon") / cell)))))
         other = ~((F.col("lat") == F.col("o_lat")) & (F.col("lon") == F.col("o_lon")))
         cand = p.join(o, [p["_cy"] == o["_ry"], p["_cx"] == o["_rx"], other], "left")
         best = (cand.groupBy("lat", "lon")
@@ -199,6 +197,7 @@ def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "long
         settled = best.filter(ok)
         results.append(settled)
         remaining = best.filter(~ok | F.col("nearest_m").isNull()).select("lat", "lon")
+        checkpoint_root(remaining.sparkSession)
         remaining = remaining.checkpoint(eager=True)
         if remaining.isEmpty():
             break

@@ -85,8 +85,9 @@ def top_carparks_by_utilisation(availability: DataFrame, tariffs: DataFrame, k:
                      F.max("carparkName").alias("carpark_name")))
     lots = (availability.filter(F.col("carparkNo").isNotNull()).groupBy("carparkNo")
             .agg(F.max("lotsAvailable").alias("max_available")))
-    pct = (F.col("total_capacity") - F.col("max_available")) / F.col("total_capacity") * F.lit(100.0)
-    rounded = F.round(pct, 2)
+    # Whole numbers divide exactly in decimals, so a half stays a half until it is rounded.
+    total, free = (F.col(name).cast("decimal(12,0)") for name in ("total_capacity", "max_available"))
+    rounded = F.round((total - free) * F.lit(100).cast("decimal(3,0)") / total, 2).cast("double")
     return (capacity.join(lots, "carparkNo", "inner")
             .withColumn("utilisation_pct", rounded)
             .orderBy(F.col("utilisation_pct").desc_nulls_last(), F.col("carparkNo"))
@@ -193,17 +194,6 @@ def nearest_distance_histogram(spark: SparkSession, tariffs: DataFrame, bins: in
     return equal_width_histogram(spark, values, "nearest_m", bins)
 
 
-def join_rates_season_availability(tariffs: DataFrame, season: DataFrame,
-                                   availability: DataFrame) -> DataFrame:
-    """Every matching combination of tariff, season and availability rows."""
-    t = tariffs.select("carparkNo", "carparkName", "weekdayRate", "parkCapacity")
-    s = season.select("carparkNo", "monthlyRate")
-    a = availability.select("carparkNo", "lotsAvailable")
-    return (t.join(s, "carparkNo", "inner").join(a, "carparkNo", "inner")
-            .select("carparkNo", "carparkName", "weekdayRate", "parkCapacity", "monthlyRate",
-                    "lotsAvailable"))
-
-
 TARIFF_VARIABLES = ["weekdayRate", "monthlyRate", "parkCapacity", "lotsAvailable"]
 
 

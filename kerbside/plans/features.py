@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import (clock_seconds, duration_minutes, epoch_seconds, seconds_interval,
                                seconds_of_day)
-from ..operators.spatial import DEFAULT_MAX_ABS_LAT, keys_near, mark_hits, near_join
+from ..operators.spatial import keys_near, mark_hits, near_join
 from ..schemas import FEATURES, TARGET
 from ..session import materialize
 from .tables import CleanTables
@@ -204,35 +204,35 @@ def reading_points(readings: DataFrame) -> DataFrame:
 
 
 def incident_hits(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
-                  window_h: float = 3.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                  window_h: float = 3.0) -> DataFrame:
     """Distinct reading points with an incident within the radius in [t - window, t]."""
     return keys_near(points, incidents, radius_m, key_cols=POINT_KEYS,
                      lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
                      ctx_lon="longitude", ctx_time="incident_time", before_s=window_h * 3600,
-                     on=["win"], max_abs_lat=max_abs_lat)
+                     on=["win"])
 
 
 def attraction_hits(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
-                    window_h: float = 8.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                    window_h: float = 8.0) -> DataFrame:
     """Distinct reading points with an attraction listed within the radius in [t - window, t]."""
     return keys_near(points, attractions, radius_m, key_cols=POINT_KEYS,
                      lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
                      ctx_lon="longitude", ctx_time="datetime", before_s=window_h * 3600,
-                     on=["win"], max_abs_lat=max_abs_lat)
+                     on=["win"])
 
 
 def incident_flags(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
-                   window_h: float = 3.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                   window_h: float = 3.0) -> DataFrame:
     """``is_traffic`` per reading point: an incident within the radius in [t - window, t]."""
-    hits = incident_hits(points, incidents, radius_m, window_h, max_abs_lat)
+    hits = incident_hits(points, incidents, radius_m, window_h)
     return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "is_traffic")
 
 
 def attraction_flags(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
-                     window_h: float = 8.0, max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                     window_h: float = 8.0) -> DataFrame:
     """``has_nearby_event`` per reading point: an attraction listed within the
     radius in [t - window, t]."""
-    hits = attraction_hits(points, attractions, radius_m, window_h, max_abs_lat)
+    hits = attraction_hits(points, attractions, radius_m, window_h)
     return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "has_nearby_event")
 
 
@@ -242,32 +242,31 @@ def distinct_stations(rainfall: DataFrame) -> DataFrame:
 
 
 def rainfall_sums(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
-                  before_h: float = 1.0, after_h: float = 1.0,
-                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                  before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
     """Per reading point with any rainfall row of a station within the radius
     in [t - before, t + after]: the sum and count of those rows' amounts
     (``_rain_sum``, ``_rain_n``).  Their ratio is the point's mean rainfall;
     points without such rows are absent (their rainfall is 0).  ``points``
     must hold distinct point keys (``reading_points``).
 
-    A station qualifies if any of its recorded positions is in range, so the
+    A station qualifies if any of its positions recorded in the window is in range, so the
     (site, station) pairs are resolved first, on distinct sites and distinct
     station positions.  Rainfall rows are pre-aggregated to (station, time,
     window) sums and counts before the time join, which keeps the mean exact
     (each row still counts) while shrinking the join input.
     """
-    sites = points.select("latitude", "longitude").distinct()
-    stations = (distinct_stations(rainfall.filter(F.col("station_id").isNotNull()))
+    sites = points.select("latitude", "longitude", "win").distinct()
+    stations = (rainfall.filter(F.col("station_id").isNotNull())
                 .select("station_id", F.col("latitude").alias("_s_lat"),
-                        F.col("longitude").alias("_s_lon")))
+                        F.col("longitude").alias("_s_lon"), "win").distinct())
     pairs = (near_join(sites, stations, radius_m, point_lat="latitude", point_lon="longitude",
-                       ctx_lat="_s_lat", ctx_lon="_s_lon", max_abs_lat=max_abs_lat)
-             .select("latitude", "longitude", "station_id").distinct())
+                       ctx_lat="_s_lat", ctx_lon="_s_lon", on=["win"])
+             .select("latitude", "longitude", "win", "station_id").distinct())
     slots = (rainfall.filter(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
              .groupBy("station_id", F.col("datetime").alias("_r_time"), F.col("win").alias("_r_win"))
              .agg(F.sum("rainfall_amount").alias("_sum"), F.count("rainfall_amount").alias("_n")))
     width = (before_h + after_h) * 3600.0
-    per_station = points.join(pairs, ["latitude", "longitude"], "inner")
+    per_station = points.join(pairs, ["latitude", "longitude", "win"], "inner")
     # Many car parks share a poll time, so each station's window sum is
     # computed once per (station, reading time, window) and then added up per
     # point, instead of once per (point, station).
@@ -293,10 +292,9 @@ def rainfall_mean(rain_sum: F.Column, rain_n: F.Column) -> F.Column:
 
 
 def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
-                  before_h: float = 1.0, after_h: float = 1.0,
-                  max_abs_lat: float = DEFAULT_MAX_ABS_LAT) -> DataFrame:
+                  before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
     """``rainfall`` per reading point (see ``rainfall_sums``)."""
-    sums = rainfall_sums(points, rainfall, radius_m, before_h, after_h, max_abs_lat)
+    sums = rainfall_sums(points, rainfall, radius_m, before_h, after_h)
     return (points.select(*POINT_KEYS).distinct().join(sums, POINT_KEYS, "left")
             .select(*POINT_KEYS, rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")).alias("rainfall")))
 

@@ -29,6 +29,8 @@ class CleanTables:
     incidents: DataFrame
     attractions: DataFrame
     holidays: DataFrame
+    #: The landed readings behind ``availability``, so that a slice can prune their scan.
+    landed_readings: DataFrame | None = None
 
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_dir: str) -> "CleanTables":
@@ -41,14 +43,16 @@ class CleanTables:
             rainfall=clean.clean_rainfall(land.rain_polls).select("*", w0),
             incidents=clean.clean_incidents(land.incident_polls).select("*", w0),
             attractions=clean.clean_attractions(land.attraction_polls).select("*", w0),
-            holidays=clean.clean_holidays(land.holiday_files))
+            holidays=clean.clean_holidays(land.holiday_files),
+            landed_readings=land.lot_readings)
 
 
-def _ts(value) -> F.Column:
+def _ts(value, whole_day: bool = False) -> F.Column:
+    """A time bound; a plain date is its midnight, or the next one with ``whole_day``."""
     if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
-        value = dt.datetime(value.year, value.month, value.day)
+        value = dt.date.fromisoformat(value) if len(value) == 10 else dt.datetime.fromisoformat(value)
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day) + dt.timedelta(days=whole_day)
     return F.lit(value).cast("timestamp_ntz")
 
 
@@ -56,11 +60,16 @@ def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8
                  context_after_h: float = -1.0) -> CleanTables:
     """Readings in [start, end) and context in [start - before, end + after).
 
-    Tariffs and holidays stay whole.  Null times fall outside.  The bounds
-    are plain comparisons on the time columns, so they reach the Parquet scan
-    as pushed filters (and prune date partitions of stored tables).
+    Plain dates include their whole last day: [start 00:00, end + 1 day 00:00).
+    Tariffs and holidays stay whole.  Null times fall outside.  A reading's
+    time is its fetch time without the fraction of a second, so the landed
+    readings are first cut by fetch time, which the Parquet scan prunes by.
     """
-    s, e = _ts(start), _ts(end)
+    s, e = _ts(start), _ts(end, whole_day=True)
+    landed, availability = tables.landed_readings, tables.availability
+    if landed is not None:
+        landed = landed.filter((F.col("fetched_at") >= s) & (F.col("fetched_at") < e + F.expr("interval 1 second")))
+        availability = clean.clean_availability(landed).select("*", F.lit(0).alias("win"))
     cs = s - F.make_dt_interval(secs=F.lit(context_before_h * 3600.0))
     ce = e + F.make_dt_interval(secs=F.lit(context_after_h * 3600.0))
 
@@ -69,7 +78,8 @@ def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8
 
     return replace(
         tables,
-        availability=between(tables.availability, "datetime", s, e),
+        landed_readings=landed,
+        availability=between(availability, "datetime", s, e),
         rainfall=between(tables.rainfall, "datetime", cs, ce),
         incidents=between(tables.incidents, "incident_time", cs, ce),
         attractions=between(tables.attractions, "datetime", cs, ce))
@@ -124,6 +134,7 @@ def tag_windows(spark: SparkSession, tables: CleanTables, windows: list[Window])
 
     return replace(
         tables,
+        landed_readings=None,
         availability=tag(tables.availability, "datetime", "_s", "_e"),
         rainfall=tag(tables.rainfall, "datetime", "_cs", "_ce"),
         incidents=tag(tables.incidents, "incident_time", "_cs", "_ce"),

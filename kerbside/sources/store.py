@@ -117,9 +117,15 @@ def load_all_feeds(spark: SparkSession, landing_dir: str, store_dir: str,
     # Look up every stored schema before the first observed write, so that a
     # probe of a table not created yet is not reported to an earlier
     # observation's listener as a failed query.
-    stored = {name: existing_schema(spark, table_path(store_dir, name)) for name in STORED_TABLES}
-    status = []
+    stored, status = {}, []
+    for name in STORED_TABLES:
+        try:
+            stored[name] = existing_schema(spark, table_path(store_dir, name))
+        except Exception as exc:
+            status.append((name, "error", None, f"{type(exc).__name__}: {exc}"))
     for name, (build, partitions) in STORED_TABLES.items():
+        if name not in stored:
+            continue
         try:
             obs = Observation(f"load_{name}")
             append_table(spark, build(spark, land), table_path(store_dir, name),
@@ -128,7 +134,7 @@ def load_all_feeds(spark: SparkSession, landing_dir: str, store_dir: str,
             preview_table(spark, table_path(store_dir, name), preview_rows).collect()
             status.append((name, "success", rows, None))
         except Exception as exc:
-            status.append((name, "error", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            status.append((name, "error", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(status, "table_name string, status string, rows bigint, message string")
 
 

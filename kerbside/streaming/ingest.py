@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -99,8 +100,10 @@ def _latest(df: DataFrame) -> DataFrame:
 def _read_state(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
     try:
         table = spark.read.parquet(state_dir)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None  # nothing committed yet
     if before_epoch is not None:
         table = table.filter(F.col("epoch") < before_epoch)
     last = table.agg(F.max("epoch")).first()[0]
