@@ -11,6 +11,7 @@ function has a library counterpart that takes them as parameters.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 from .operators import clean
 from .plans import dashboard as dash
 from .plans import features as fx
+from .plans import forecast
 from .plans import model as mdl
+from .plans import occupancy
 from .plans import quality as qa
 from .plans.tables import CleanTables, Window, slice_counts, slice_tables, tag_windows
 from .schemas import FEATURES, TARGET
-from .session import fresh_dir
+from .session import WorkTables, fresh_dir
 from .sources import feeds, store
 from .sources.landed import Landing
 from .streaming import ingest
@@ -39,7 +42,6 @@ def _tables(spark: SparkSession, landing_dir: str) -> CleanTables:
 
 
 def _readings_before(tables: CleanTables, end: dt.datetime, start: dt.datetime | None = None) -> CleanTables:
-    from dataclasses import replace
     cond = F.col("datetime") < F.lit(end).cast("timestamp_ntz")
     if start is not None:
         cond = cond & (F.col("datetime") >= F.lit(start).cast("timestamp_ntz"))
@@ -338,44 +340,50 @@ def carparks_near_attractions(spark, landing_dir):
                                           clean_tariffs(spark, landing_dir))
 
 
+#: Dashboard datasets as functions of (spark, cleaned tables).
 DASHBOARD_DATASETS = {
-    "top_carparks_by_availability": top_carparks_by_availability,
-    "top_carparks_by_utilisation": top_carparks_by_utilisation,
-    "carpark_map_points": carpark_map_points,
-    "regional_availability_trend": regional_availability_trend,
-    "region_share": region_share,
-    "snapshot_sizes": snapshot_sizes,
-    "latest_rainfall": latest_rainfall,
-    "rainfall_by_station": rainfall_by_station,
-    "latest_incidents": latest_incidents,
-    "incident_type_share": incident_type_share,
-    "located_attractions": located_attractions,
-    "attraction_type_counts": attraction_type_counts,
-    "rate_capacity_points": rate_capacity_points,
-    "rate_histogram": rate_histogram,
-    "rate_density": rate_density,
-    "nearest_distance_histogram": nearest_distance_histogram,
-    "tariff_correlation": tariff_correlation,
-    "feature_correlation": feature_correlation,
+    "top_carparks_by_availability": lambda s, t: dash.top_carparks_by_availability(t.availability, t.tariffs),
+    "top_carparks_by_utilisation": lambda s, t: dash.top_carparks_by_utilisation(t.availability, t.tariffs),
+    "carpark_map_points": lambda s, t: dash.carpark_map_points(t.availability, t.tariffs),
+    "regional_availability_trend": lambda s, t: dash.regional_availability_trend(t.availability),
+    "region_share": lambda s, t: dash.region_share(t.availability),
+    "snapshot_sizes": lambda s, t: dash.snapshot_sizes(t.availability),
+    "latest_rainfall": lambda s, t: dash.latest_rainfall(t.rainfall),
+    "rainfall_by_station": lambda s, t: dash.rainfall_by_station(t.rainfall),
+    "latest_incidents": lambda s, t: dash.latest_incidents(t.incidents),
+    "incident_type_share": lambda s, t: dash.incident_type_share(t.incidents),
+    "located_attractions": lambda s, t: dash.located_attractions(t.attractions),
+    "attraction_type_counts": lambda s, t: dash.attraction_type_counts(t.attractions),
+    "rate_capacity_points": lambda s, t: dash.rate_capacity_points(t.tariffs),
+    "rate_histogram": lambda s, t: dash.rate_histogram(s, t.tariffs),
+    "rate_density": lambda s, t: dash.rate_density(s, t.tariffs),
+    "nearest_distance_histogram": lambda s, t: dash.nearest_distance_histogram(s, t.tariffs),
+    "tariff_correlation": lambda s, t: dash.tariff_correlation(t.tariffs, t.season_rates, t.availability),
+    "feature_correlation": lambda s, t: dash.feature_correlation(fx.feature_matrix(t)),
 }
 
 
 def dashboard_refresh(spark, landing_dir):
-    """Write every dashboard dataset to a fresh folder; one status row each."""
-    out = fresh_dir(spark, "dashboard")
-    rows = []
-    for name, job in DASHBOARD_DATASETS.items():
+    """Write every dashboard dataset to a fresh folder; one status row each.
+
+    Each feed is cleaned and written once, and all datasets read that.
+    """
+    out, work, rows = fresh_dir(spark, "dashboard"), WorkTables(spark), []
+    tables = _tables(spark, landing_dir)
+    feeds_read = ("availability", "tariffs", "season_rates", "rainfall", "incidents", "attractions")
+    tables = replace(tables, **{name: work.save(getattr(tables, name), name) for name in feeds_read})
+    for name, build in DASHBOARD_DATASETS.items():
         obs = Observation(f"dash_{name}")
-        job(spark, landing_dir).observe(obs, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("overwrite").parquet(f"{out}/{name}")
+        build(spark, tables).observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(f"{out}/{name}")
         rows.append((name, f"{out}/{name}", int(obs.get.get("rows", 0))))
+    work.close()
     return spark.createDataFrame(rows, "dataset string, path string, rows bigint")
 
 
 # ---- quality -------------------------------------------------------------
 
 def quarantine_bad_readings(spark, landing_dir):
-    return qa.quarantine_bad_readings(Landing(spark, landing_dir).lot_readings)
+    return qa.quarantine_bad_readings(spark, Landing(spark, landing_dir).lot_readings, fresh_dir(spark, "store"))
 
 
 def feed_health_by_day(spark, landing_dir):
@@ -400,6 +408,32 @@ def hourly_rainfall_by_station(spark, landing_dir):
     return qa.hourly_rainfall_by_station(clean_rainfall(spark, landing_dir))
 
 
+# ---- occupancy -----------------------------------------------------------
+
+def full_carpark_spells(spark, landing_dir):
+    return occupancy.full_carpark_spells(clean_availability(spark, landing_dir))
+
+
+def alternatives_when_full(spark, landing_dir):
+    return occupancy.alternatives_when_full(clean_availability(spark, landing_dir), clean_tariffs(spark, landing_dir))
+
+
+def utilisation_anomalies(spark, landing_dir):
+    return occupancy.utilisation_anomalies(utilisation_target(spark, landing_dir))
+
+
+def rain_effect_by_region(spark, landing_dir):
+    return occupancy.rain_effect_by_region(_tables(spark, landing_dir))
+
+
+def rate_band_coverage(spark, landing_dir):
+    return occupancy.rate_band_coverage(clean_tariffs(spark, landing_dir))
+
+
+def tariff_change_effect(spark, landing_dir):
+    return occupancy.tariff_change_effect(clean_tariffs(spark, landing_dir), utilisation_target(spark, landing_dir))
+
+
 # ---- model ---------------------------------------------------------------
 
 def train_model(spark, landing_dir):
@@ -415,8 +449,12 @@ def _history_model(spark, t: CleanTables, start=HISTORY_START, end=HISTORY_END):
 
 
 def initial_model_training(spark, landing_dir):
-    t = _tables(spark, landing_dir)
-    model, moments = _history_model(spark, t)
+    """Load the feeds into a store, then train on a range of its tables and save the model."""
+    store_dir = fresh_dir(spark, "store")
+    failed = [row for row in store.load_all_feeds(spark, landing_dir, store_dir).collect() if row["status"] == "error"]
+    if failed:
+        raise RuntimeError("; ".join(f"{row['table_name']}: {row['message']}" for row in failed))
+    model, moments = _history_model(spark, CleanTables.from_store(spark, store_dir))
     model_store = mdl.ModelStore(spark, fresh_dir(spark, "model"))
     version = model_store.save(model, moments, {"range": [HISTORY_START.isoformat(), HISTORY_END.isoformat()]})
     table, _, _ = model_store.load(version)
@@ -476,6 +514,13 @@ def predict_utilisation(spark, landing_dir):
     return model.predict(scored).select(*fx.READING_KEYS, TARGET, "prediction")
 
 
+def utilisation_forecast(spark, landing_dir, start: dt.datetime = RUN_TIME):
+    """Forecast the day from ``start`` with a model of everything before it."""
+    t = _tables(spark, landing_dir)
+    model, _ = _history_model(spark, t, HISTORY_START, start)
+    return forecast.utilisation_forecast(slice_tables(t, HISTORY_START, start), model, start)
+
+
 def evaluate_model(spark, landing_dir):
     return mdl.evaluate(predict_utilisation(spark, landing_dir))
 

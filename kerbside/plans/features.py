@@ -44,6 +44,13 @@ def normalize_inputs(availability: DataFrame) -> DataFrame:
             .select(*cols))
 
 
+def hourly_rate(rate: str, minutes_text: str) -> F.Column:
+    """Money per hour from a rate and the text of the duration that it buys."""
+    minutes = duration_minutes(F.col(minutes_text))
+    return F.when(F.col(rate).isNotNull() & minutes.isNotNull() & (minutes != 0),
+                  F.col(rate) * F.lit(60.0) / minutes)
+
+
 def normalize_tariff_bands(tariffs: DataFrame) -> DataFrame:
     """Distinct tariff bands with parsed clock bounds and hourly rates.
 
@@ -55,19 +62,14 @@ def normalize_tariff_bands(tariffs: DataFrame) -> DataFrame:
     bands = (tariffs.groupBy(*business)
              .agg(F.min(F.struct("fetched_at", "src_pos")).alias("_rank")))
 
-    def hourly(rate: str, minutes_text: str) -> F.Column:
-        minutes = duration_minutes(F.col(minutes_text))
-        return F.when(F.col(rate).isNotNull() & minutes.isNotNull() & (minutes != 0),
-                      F.col(rate) * F.lit(60.0) / minutes)
-
     return bands.select(
         "carparkNo",
         F.col("_rank.fetched_at").alias("rank_fetched_at"),
         F.col("_rank.src_pos").alias("rank_src_pos"),
         clock_seconds(F.col("startTime")).alias("start_sec"),
         clock_seconds(F.col("endTime")).alias("end_sec"),
-        hourly("weekdayRate", "weekdayMin").alias("weekday_hourly"),
-        hourly("satdayRate", "satdayMin").alias("saturday_hourly"),
+        hourly_rate("weekdayRate", "weekdayMin").alias("weekday_hourly"),
+        hourly_rate("satdayRate", "satdayMin").alias("saturday_hourly"),
         "parkCapacity", "latitude", "longitude")
 
 
@@ -82,14 +84,20 @@ def first_located_capacity(tariffs: DataFrame) -> DataFrame:
 def carpark_bands(tariffs: DataFrame) -> DataFrame:
     """One row per car park with its rate bands as an array sorted by rank.
 
-    A car park's bands are few (its distinct bands over time), so the array
-    stays small however many readings the car park has.
+    Bands with the same bounds and rates count once, whatever else differs
+    between them, so the array holds only the rates a car park ever had.
     """
-    bands = normalize_tariff_bands(tariffs).filter(F.col("carparkNo").isNotNull())
+    rates = ["start_sec", "end_sec", "weekday_hourly", "saturday_hourly"]
+    bands = (normalize_tariff_bands(tariffs).filter(F.col("carparkNo").isNotNull())
+             .groupBy("carparkNo", *rates).agg(F.min(F.struct("rank_fetched_at", "rank_src_pos")).alias("rank")))
     return (bands.groupBy("carparkNo")
-            .agg(F.array_sort(F.collect_list(F.struct(
-                "rank_fetched_at", "rank_src_pos", "start_sec", "end_sec",
-                "weekday_hourly", "saturday_hourly"))).alias("bands")))
+            .agg(F.array_sort(F.collect_list(F.struct("rank", *rates))).alias("bands")))
+
+
+def band_covers(start: F.Column, end: F.Column, s: F.Column) -> F.Column:
+    """Whether the band [start, end) of the day, which may wrap midnight, holds second ``s``."""
+    return F.coalesce(((start < end) & (s >= start) & (s < end)) | ((start > end) & ((s >= start) | (s < end))),
+                      F.lit(False))
 
 
 def _rate_for(bands: F.Column, s: F.Column, weekend: F.Column) -> F.Column:
@@ -104,9 +112,7 @@ def _rate_for(bands: F.Column, s: F.Column, weekend: F.Column) -> F.Column:
         return F.when(weekend, b["saturday_hourly"]).otherwise(b["weekday_hourly"])
 
     def matches(b):
-        st, en = b["start_sec"], b["end_sec"]
-        inside = ((st < en) & (s >= st) & (s < en)) | ((st > en) & ((s >= st) | (s < en)))
-        return F.coalesce(inside, F.lit(False)) & rate(b).isNotNull()
+        return band_covers(b["start_sec"], b["end_sec"], s) & rate(b).isNotNull()
 
     hit = F.get(F.filter(bands, matches), 0)
     return F.when(hit.isNotNull(), rate(hit))
@@ -120,16 +126,13 @@ def rate_at(bands: F.Column, ts: F.Column) -> F.Column:
 DAY_SECONDS = 86400
 
 
-def rate_segments(tariffs: DataFrame) -> DataFrame:
-    """Each car park's day cut into segments of constant rate, per hour touched.
+def day_rates(tariffs: DataFrame) -> DataFrame:
+    """Each car park's day cut into segments of constant rate.
 
     A band's match changes only at its start or end, so between consecutive
     boundaries of a car park's bands the first usable band - and hence the
-    rate - is constant.  The rate of each segment is resolved once here, on
-    the small tariff side; readings then find their segment through an
-    equi-join on (car park, hour of day) with an exact seconds check,
-    instead of searching the band list row by row.
-    Columns: carparkNo, hour, seg_start, seg_end, weekday_rate, weekend_rate.
+    rate - is constant.
+    Columns: carparkNo, seg_start, seg_end, weekday_rate, weekend_rate.
     """
     profiles = carpark_bands(tariffs)
     inside = lambda x: x.isNotNull() & (x >= 0) & (x < DAY_SECONDS)
@@ -142,13 +145,22 @@ def rate_segments(tariffs: DataFrame) -> DataFrame:
                         F.explode(F.sequence(F.lit(0), F.size("_b") - 2)).alias("_i"))
             .select("carparkNo", "bands", F.get("_b", F.col("_i")).alias("seg_start"),
                     F.get("_b", F.col("_i") + 1).alias("seg_end")))
-    rated = segs.select(
+    return segs.select(
         "carparkNo", "seg_start", "seg_end",
         _rate_for(F.col("bands"), F.col("seg_start"), F.lit(False)).alias("weekday_rate"),
         _rate_for(F.col("bands"), F.col("seg_start"), F.lit(True)).alias("weekend_rate"))
+
+
+def rate_segments(tariffs: DataFrame) -> DataFrame:
+    """The segments of ``day_rates``, once per hour of the day that they touch.
+
+    Rates are thus resolved on the small tariff side; readings find their
+    segment through an equi-join on (car park, hour of day) with an exact
+    seconds check, instead of searching the band list row by row.
+    """
     hours = F.sequence(F.floor(F.col("seg_start") / 3600).cast("int"),
                        F.floor((F.col("seg_end") - 1) / 3600).cast("int"))
-    return rated.select("*", F.explode(hours).alias("hour"))
+    return day_rates(tariffs).select("*", F.explode(hours).alias("hour"))
 
 
 def with_parking_rate(readings: DataFrame, segments: DataFrame) -> DataFrame:

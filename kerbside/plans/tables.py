@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import clean
+from ..sources import store
 from ..sources.landed import Landing
 
 
@@ -46,6 +47,19 @@ class CleanTables:
             holidays=clean.clean_holidays(land.holiday_files),
             landed_readings=land.lot_readings)
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store_dir: str) -> "CleanTables":
+        """The stored tables; slices of them read only the days they need."""
+        def stored(name: str) -> DataFrame:
+            return store.read_table(spark, store.table_path(store_dir, name))
+
+        w0 = F.lit(0).alias("win")
+        return cls(
+            availability=stored("availability").select("*", w0),
+            tariffs=stored("tariffs"), season_rates=stored("season_rates"),
+            rainfall=stored("rainfall").select("*", w0), incidents=stored("incidents").select("*", w0),
+            attractions=stored("attractions").select("*", w0), holidays=stored("holidays"))
+
 
 def _ts(value, whole_day: bool = False) -> F.Column:
     """A time bound; a plain date is its midnight, or the next one with ``whole_day``."""
@@ -63,7 +77,8 @@ def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8
     Plain dates include their whole last day: [start 00:00, end + 1 day 00:00).
     Tariffs and holidays stay whole.  Null times fall outside.  A reading's
     time is its fetch time without the fraction of a second, so the landed
-    readings are first cut by fetch time, which the Parquet scan prunes by.
+    readings are first cut by fetch time, which the Parquet scan prunes by;
+    stored readings are cut by date, which selects their folders.
     """
     s, e = _ts(start), _ts(end, whole_day=True)
     landed, availability = tables.landed_readings, tables.availability
@@ -79,7 +94,7 @@ def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8
     return replace(
         tables,
         landed_readings=landed,
-        availability=between(availability, "datetime", s, e),
+        availability=between(availability, "datetime", s, e).filter(F.col("date").between(F.to_date(s), F.to_date(e))),
         rainfall=between(tables.rainfall, "datetime", cs, ce),
         incidents=between(tables.incidents, "incident_time", cs, ce),
         attractions=between(tables.attractions, "datetime", cs, ce))

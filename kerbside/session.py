@@ -77,12 +77,35 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 _written: list[tuple[SparkSession, str]] = []
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def remove_table(spark: SparkSession, path: str) -> None:
     """Remove a working table that this process wrote; other paths are left alone."""
     if (spark, path) in _written:
         _written.remove((spark, path))
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _delete(spark, path)
+
+
+class Epochs:
+    """Complete states of a stream, one folder per micro-batch.
+
+    The last two that this run wrote are kept: a batch replayed after a
+    failure starts from the state before it.  States of earlier runs stay.
+    """
+
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.paths: list[str] = []
+
+    def write(self, state: DataFrame, batch_id: int) -> None:
+        path = f"{self.root}/epoch={batch_id}"
+        state.write.mode("overwrite").parquet(path)
+        self.paths.append(path)
+        if len(self.paths) > 2:
+            _delete(state.sparkSession, self.paths.pop(0))
 
 
 class WorkTables:

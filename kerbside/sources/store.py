@@ -8,6 +8,7 @@ written.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,6 +71,9 @@ def append_table(spark: SparkSession, df: DataFrame, path: str, mode: str = "app
             raise SchemaMismatch(f"{path}: type change rejected ({', '.join(changed)})")
     if observe is not None:
         df = df.observe(observe, F.count(F.lit(1)).alias("rows"))
+    if partition_by:
+        # One day's rows meet in few tasks, so a load adds few files per day; large days are split.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -87,6 +91,31 @@ def preview_table(spark: SparkSession, path: str, k: int = 5) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(path).limit(k)
 
 
+def reload_days(spark: SparkSession, lot_readings: DataFrame, path: str, first: dt.date, last: dt.date) -> None:
+    """Replace the stored readings of the dates first to last by the landed ones.
+
+    Landed rows equal in (poll_id, src_pos) are copies and are stored once.
+    Other dates are left alone, and a rerun leaves the table as it is.  A date
+    without landed rows ends up empty.
+    """
+    landed = lot_readings.filter((F.col("fetched_at") >= F.lit(first).cast("timestamp_ntz"))
+                                 & (F.col("fetched_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    days = clean.clean_availability(landed).dropDuplicates(["poll_id", "src_pos"])
+    (days.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(path))
+    reloaded = {row["date"] for row in days.select("date").distinct().collect()}
+    stored = read_table(spark, path).filter(F.col("date").between(first, last)).select("date").distinct()
+    for (day,) in stored.collect():
+        if day not in reloaded:
+            days.drop("date").filter(F.lit(False)).write.mode("overwrite").parquet(f"{path}/date={day}")
+
+
+def records_by_day(stored: DataFrame) -> DataFrame:
+    """Stored readings and distinct landed records per date; they differ where a day was loaded twice."""
+    copies = stored.groupBy("date", "poll_id", "src_pos").agg(F.count("*").alias("rows"))
+    return copies.groupBy("date").agg(F.sum("rows").alias("rows"), F.count("*").alias("records"))
+
+
 def register_store(spark: SparkSession, store_dir: str) -> list[str]:
     """Register every stored table present as a temporary view; returns their names."""
     names = []

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.regions import region_with_central
 from ..operators import clean
 from ..schemas import LANDED
+from ..session import Epochs
 from ..sources.landed import landed_path
 from ..sources.store import STORED_TABLES, table_path
 
@@ -130,11 +131,13 @@ def run_current_availability(spark: SparkSession, landing_dir: str, state_dir: s
     named by the batch id.  Replaying a batch after a failure rewrites the
     same epoch, so the result is exactly-once.
     """
+    epochs = Epochs(state_dir)
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = _latest(batch)
         prev = _read_state(spark, state_dir, before_epoch=batch_id)
         merged = incoming if prev is None else _latest(prev.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/epoch={batch_id}")
+        epochs.write(merged, batch_id)
 
     readings = clean.clean_availability(landed_stream(spark, landing_dir, "lot_readings",
                                                       max_files_per_trigger))
@@ -160,10 +163,7 @@ def run_hourly_region_availability(spark: SparkSession, landing_dir: str, out_di
               .agg(F.avg("lotsAvailable").alias("mean_lots"), F.count(F.lit(1)).alias("readings"))
               .select(F.col("w.start").alias("window_start"), "region", "mean_lots", "readings"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/epoch={batch_id}")
-
-    q = (hourly.writeStream.outputMode("complete").foreachBatch(publish)
+    q = (hourly.writeStream.outputMode("complete").foreachBatch(Epochs(out_dir).write)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception():
