@@ -25,7 +25,7 @@ from .plans import occupancy
 from .plans import quality as qa
 from .plans.tables import CleanTables, Window, slice_counts, slice_tables, tag_windows
 from .schemas import FEATURES, TARGET
-from .session import WorkTables, fresh_dir
+from .session import WorkTables, fresh_dir, materialize
 from .sources import feeds, store
 from .sources.landed import Landing
 from .streaming import ingest
@@ -205,7 +205,7 @@ def distinct_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Population z-scores of the nine features (deviation 0 leaves value - mean)."""
-    rows = fx.feature_matrix(_tables(spark, landing_dir))
+    rows = materialize(fx.feature_matrix(_tables(spark, landing_dir)), "features")
     m = mdl.compute_moments(rows)
     cols = []
     for i, f in enumerate(FEATURES):
@@ -538,9 +538,10 @@ def temporal_holdout(spark, landing_dir, cutoff: dt.datetime = RUN_TIME):
     end = cutoff + dt.timedelta(days=HOLDOUT_DAYS)
     test = fx.feature_matrix(slice_tables(t, cutoff, end, context_before_h=8, context_after_h=1))
     result = mdl.evaluate(model.predict(test))
-    if result.first()["sample_count"] == 0:
+    metrics = result.first()
+    if metrics["sample_count"] == 0:
         raise mdl.EmptyTrainingSet("no test rows")
-    return result
+    return spark.createDataFrame([metrics], result.schema)
 
 
 def backtest_windows(first_week: dt.datetime = dt.datetime(2025, 1, 29),

@@ -419,25 +419,19 @@ def feature_matrix(tables: CleanTables, keep_window: bool = False) -> DataFrame:
 
 
 def feature_null_audit(tables: CleanTables) -> DataFrame:
-    """One-row audit: candidates, missing rates, target rows, feature rows."""
-    rows = feature_rows_with_candidates(tables)
-    return rows.agg(
-        F.count(F.lit(1)).alias("candidate_rows"),
-        F.count_if(F.col("imputed")).alias("rate_nulls"),
-        F.count_if(F.col("total_lots") > 0).alias("target_rows"),
-        F.count_if(F.col("_complete")).alias("feature_rows"),
-    ).select("candidate_rows", "rate_nulls",
-             F.try_divide(F.col("rate_nulls").cast("double"), F.col("candidate_rows")).alias("rate_null_share"),
-             "target_rows", "feature_rows",
-             (F.col("target_rows") - F.col("feature_rows")).alias("dropped_rows"))
-
-
-def feature_rows_with_candidates(tables: CleanTables) -> DataFrame:
-    """Imputed rows of every candidate reading with a completeness flag."""
-    imputed = _imputed(tables)
-    raw = F.lit(1.0) - F.col("lotsAvailable") / F.col("total_lots")
-    target = F.when(F.col("total_lots") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), raw)))
-    complete = target.isNotNull()
-    for c in FEATURES:
-        complete = complete & F.col(c).isNotNull()
-    return imputed.withColumn("_complete", complete)
+    """One-row audit: candidates, missing rates, target rows, feature rows.
+
+    Only the parking rate can still be null in a feature row, and only if no
+    rate of its window is known, so the other features are not built.
+    """
+    rated = attach_parking_rate(attach_capacity(normalize_inputs(tables.availability), tables.tariffs), tables.tariffs)
+    usable = F.count_if(F.col("total_lots") > 0)
+    windows = rated.groupBy("win").agg(
+        F.count("*").alias("candidate_rows"), F.count_if(F.col("parking_rate").isNull()).alias("rate_nulls"),
+        usable.alias("target_rows"), F.when(F.count("parking_rate") > 0, usable).otherwise(0).alias("feature_rows"))
+    counts = [F.coalesce(F.sum(name), F.lit(0).cast("long")).alias(name)
+              for name in ("candidate_rows", "rate_nulls", "target_rows", "feature_rows")]
+    return windows.agg(*counts).select(
+        "candidate_rows", "rate_nulls",
+        F.try_divide(F.col("rate_nulls").cast("double"), F.col("candidate_rows")).alias("rate_null_share"),
+        "target_rows", "feature_rows", (F.col("target_rows") - F.col("feature_rows")).alias("dropped_rows"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.operators import clean
+from kerbside.plans import features as fx
 from kerbside.plans import quality
 from kerbside.plans.dashboard import current_availability
 from kerbside.plans.tables import CleanTables, slice_tables
@@ -78,3 +80,12 @@ def test_streams_resume_with_late_and_repeated_polls(spark, small_dir, tmp_path)
     assert same(state, current_availability(cleaned).select(*state.columns))
     assert hours.agg(F.sum("readings")).first()[0] == cleaned.count()
     assert len([path for path in (tmp_path / "state").iterdir() if path.name.startswith("epoch=")]) == 3
+
+
+def test_null_audit_counts_the_rows_of_the_feature_matrix(spark, small_dir):
+    tables = CleanTables.from_landing(spark, small_dir)
+    audit = fx.feature_null_audit(tables).first()
+    assert audit["feature_rows"] == fx.feature_matrix(tables).count() == audit["target_rows"] - audit["dropped_rows"]
+    assert 0 < audit["rate_nulls"] < audit["candidate_rows"]
+    nothing = fx.feature_null_audit(replace(tables, availability=tables.availability.limit(0))).first()
+    assert tuple(nothing) == (0, 0, None, 0, 0, 0)
