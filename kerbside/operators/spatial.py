@@ -104,42 +104,6 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     return joined.drop(*helpers, *[f"_r{k}" for k in keys])
 
 
-def keys_near(keys: DataFrame, context: DataFrame, radius_m: float, *,
-              key_cols: Sequence[str], lat: str, lon: str, time: str,
-              ctx_lat: str, ctx_lon: str, ctx_time: str, before_s: float,
-              after_s: float = 0.0, on: Sequence[str] = ()) -> DataFrame:
-    """The distinct key rows that have some context row within the radius
-    and the time window (a semi-join).  Only matching keys are shuffled
-    after the join, however many keys there are."""
-    ctx = context.select(F.col(ctx_lat).alias("_c_lat"), F.col(ctx_lon).alias("_c_lon"),
-                         F.col(ctx_time).alias("_c_time"), *on)
-    joined = near_join(keys, ctx, radius_m, point_lat=lat, point_lon=lon,
-                       ctx_lat="_c_lat", ctx_lon="_c_lon", point_time=time,
-                       ctx_time="_c_time", before_s=before_s, after_s=after_s,
-                       on=on, how="inner")
-    return joined.select(*key_cols).distinct()
-
-
-def flag_near(keys: DataFrame, context: DataFrame, radius_m: float, flag: str, *,
-              key_cols: Sequence[str], lat: str, lon: str, time: str,
-              ctx_lat: str, ctx_lon: str, ctx_time: str, before_s: float,
-              after_s: float = 0.0, on: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct key row: ``flag`` is true when some context row
-    lies within the radius and the time window (an existence join)."""
-    hits = keys_near(keys, context, radius_m, key_cols=key_cols, lat=lat, lon=lon, time=time,
-                     ctx_lat=ctx_lat, ctx_lon=ctx_lon, ctx_time=ctx_time, before_s=before_s,
-                     after_s=after_s, on=on)
-    return mark_hits(keys.select(*key_cols).distinct(), hits, key_cols, flag)
-
-
-def mark_hits(rows: DataFrame, hits: DataFrame, key_cols: Sequence[str], flag: str) -> DataFrame:
-    """``rows`` with boolean ``flag``: whether their key is among ``hits``
-    (distinct keys).  Null keys are never hits."""
-    marked = hits.select(*key_cols, F.lit(True).alias(flag))
-    return (rows.join(marked, list(key_cols), "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
-
-
 def _safe_radius(lat: Column, cell_deg: float) -> Column:
     """Largest distance certain to stay inside the 3 x 3 cells of a point.
 

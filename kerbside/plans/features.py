@@ -3,13 +3,10 @@ traffic, attraction, rainfall, capacity and tariff features.
 
 Shape of the plan (per window ``win``):
 
-* readings meet the capacity of their car park's first located tariff row
-  (one row per car park) and their car park's rate segments (the day cut
-  where the rate can change, per hour) through equi-joins;
-* the three space-time features are computed once per distinct reading
-  point and time (``near_join`` grid/bucket equi-joins, the points written
-  once); each yields only its matched points, which the readings meet in
-  left joins on that key;
+* readings meet their car park's capacity and rate segments (the day cut
+  where the rate can change, per hour) in one equi-join;
+* incidents, attractions and rain are resolved per distinct site and hour
+  (see ``site_hours``), and the readings meet them on that key;
 * holidays are a bounded list of dates, broadcast;
 * the rate imputation mean is a per-window aggregate joined on ``win``.
 
@@ -21,15 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parse import (clock_seconds, duration_minutes, epoch_seconds, seconds_interval,
-                               seconds_of_day)
-from ..operators.spatial import keys_near, mark_hits, near_join
+from ..functions.parse import clock_seconds, duration_minutes, seconds_of_day
 from ..schemas import FEATURES, TARGET
-from ..session import materialize
+from .site_hours import add_rainfall, mark_recent, sites_of, with_hour
 from .tables import CleanTables
 
 READING_KEYS = ["poll_id", "src_pos", "carparkNo", "datetime"]
-POINT_KEYS = ["latitude", "longitude", "datetime", "win"]
 
 
 def normalize_inputs(availability: DataFrame) -> DataFrame:
@@ -163,15 +157,14 @@ def rate_segments(tariffs: DataFrame) -> DataFrame:
     return day_rates(tariffs).select("*", F.explode(hours).alias("hour"))
 
 
-def with_parking_rate(readings: DataFrame, segments: DataFrame) -> DataFrame:
-    """Add ``parking_rate`` to readings from the car parks' rate segments."""
+def with_parking_rate(readings: DataFrame, segments: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``parking_rate``, and other columns of the segments, to readings from the car parks' rate segments."""
     s = seconds_of_day(F.col("datetime"))
-    seg = segments.select(F.col("carparkNo").alias("_s_cp"), F.col("hour").alias("_s_hour"),
-                          "seg_start", "seg_end", "weekday_rate", "weekend_rate")
+    seg = segments.withColumnsRenamed({"carparkNo": "_s_cp", "hour": "_s_hour"})
     cond = [F.col("carparkNo") == F.col("_s_cp"), F.hour("datetime") == F.col("_s_hour"),
             s >= F.col("seg_start"), s < F.col("seg_end")]
     weekend = F.weekday("datetime") >= 5
-    return (readings.join(seg, cond, "left")
+    return (readings.join(seg, cond, how)
             .withColumn("parking_rate", F.when(weekend, F.col("weekend_rate")).otherwise(F.col("weekday_rate")))
             .drop("_s_cp", "_s_hour", "seg_start", "seg_end", "weekday_rate", "weekend_rate"))
 
@@ -210,42 +203,23 @@ def flag_holidays(readings: DataFrame, holidays: DataFrame) -> DataFrame:
     return joined.withColumn("is_holiday", F.col("_hday").isNotNull()).drop("_hday")
 
 
-def reading_points(readings: DataFrame) -> DataFrame:
-    """Distinct (point, time, window) of readings: the space-time join key."""
-    return readings.select(*POINT_KEYS).distinct()
+def with_incident_flag(readings: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
+                       window_h: float = 3.0) -> DataFrame:
+    """Readings with ``is_traffic``: an incident within the radius in [t - window, t]."""
+    return mark_recent(with_hour(readings), sites_of(readings), incidents, "incident_time", "is_traffic",
+                       radius_m, window_h).drop("site_hour")
 
 
-def incident_hits(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
-                  window_h: float = 3.0) -> DataFrame:
-    """Distinct reading points with an incident within the radius in [t - window, t]."""
-    return keys_near(points, incidents, radius_m, key_cols=POINT_KEYS,
-                     lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
-                     ctx_lon="longitude", ctx_time="incident_time", before_s=window_h * 3600,
-                     on=["win"])
+def with_attraction_flag(readings: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
+                         window_h: float = 8.0) -> DataFrame:
+    """Readings with ``has_nearby_event``: an attraction listed within the radius in [t - window, t]."""
+    return mark_recent(with_hour(readings), sites_of(readings), attractions, "datetime",
+                       "has_nearby_event", radius_m, window_h).drop("site_hour")
 
 
-def attraction_hits(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
-                    window_h: float = 8.0) -> DataFrame:
-    """Distinct reading points with an attraction listed within the radius in [t - window, t]."""
-    return keys_near(points, attractions, radius_m, key_cols=POINT_KEYS,
-                     lat="latitude", lon="longitude", time="datetime", ctx_lat="latitude",
-                     ctx_lon="longitude", ctx_time="datetime", before_s=window_h * 3600,
-                     on=["win"])
-
-
-def incident_flags(points: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
-                   window_h: float = 3.0) -> DataFrame:
-    """``is_traffic`` per reading point: an incident within the radius in [t - window, t]."""
-    hits = incident_hits(points, incidents, radius_m, window_h)
-    return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "is_traffic")
-
-
-def attraction_flags(points: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
-                     window_h: float = 8.0) -> DataFrame:
-    """``has_nearby_event`` per reading point: an attraction listed within the
-    radius in [t - window, t]."""
-    hits = attraction_hits(points, attractions, radius_m, window_h)
-    return mark_hits(points.select(*POINT_KEYS).distinct(), hits, POINT_KEYS, "has_nearby_event")
+def with_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``rainfall``, the mean of near stations in the two hours around them."""
+    return add_rainfall(with_hour(readings), sites_of(readings), rainfall, radius_m).drop("site_hour")
 
 
 def distinct_stations(rainfall: DataFrame) -> DataFrame:
@@ -253,126 +227,22 @@ def distinct_stations(rainfall: DataFrame) -> DataFrame:
     return rainfall.select("station_id", "latitude", "longitude").distinct()
 
 
-def rainfall_sums(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
-                  before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
-    """Per reading point with any rainfall row of a station within the radius
-    in [t - before, t + after]: the sum and count of those rows' amounts
-    (``_rain_sum``, ``_rain_n``).  Their ratio is the point's mean rainfall;
-    points without such rows are absent (their rainfall is 0).  ``points``
-    must hold distinct point keys (``reading_points``).
-
-    A station qualifies if any of its positions recorded in the window is in range, so the
-    (site, station) pairs are resolved first, on distinct sites and distinct
-    station positions.  Rainfall rows are pre-aggregated to (station, time,
-    window) sums and counts before the time join, which keeps the mean exact
-    (each row still counts) while shrinking the join input.
-    """
-    sites = points.select("latitude", "longitude", "win").distinct()
-    stations = (rainfall.filter(F.col("station_id").isNotNull())
-                .select("station_id", F.col("latitude").alias("_s_lat"),
-                        F.col("longitude").alias("_s_lon"), "win").distinct())
-    pairs = (near_join(sites, stations, radius_m, point_lat="latitude", point_lon="longitude",
-                       ctx_lat="_s_lat", ctx_lon="_s_lon", on=["win"])
-             .select("latitude", "longitude", "win", "station_id").distinct())
-    slots = (rainfall.filter(F.col("station_id").isNotNull() & F.col("datetime").isNotNull())
-             .groupBy("station_id", F.col("datetime").alias("_r_time"), F.col("win").alias("_r_win"))
-             .agg(F.sum("rainfall_amount").alias("_sum"), F.count("rainfall_amount").alias("_n")))
-    width = (before_h + after_h) * 3600.0
-    per_station = points.join(pairs, ["latitude", "longitude", "win"], "inner")
-    # Many car parks share a poll time, so each station's window sum is
-    # computed once per (station, reading time, window) and then added up per
-    # point, instead of once per (point, station).
-    station_times = per_station.select("station_id", "datetime", "win").distinct()
-    p = station_times.withColumn("_tb", F.floor(epoch_seconds(F.col("datetime")) / width))
-    secs = epoch_seconds(F.col("_r_time"))
-    r = (slots.withColumn("_rtb", F.explode(F.sequence(F.floor((secs - after_h * 3600) / width),
-                                                        F.floor((secs + before_h * 3600) / width))))
-         .withColumnRenamed("station_id", "_r_station"))
-    cond = [p["station_id"] == r["_r_station"], p["_tb"] == r["_rtb"], p["win"] == r["_r_win"],
-            r["_r_time"] >= p["datetime"] - seconds_interval(before_h * 3600),
-            r["_r_time"] <= p["datetime"] + seconds_interval(after_h * 3600)]
-    station_sums = (p.join(r, cond, "inner").groupBy("station_id", "datetime", "win")
-                    .agg(F.sum("_sum").alias("_st_sum"), F.sum("_n").alias("_st_n")))
-    return (per_station.join(station_sums, ["station_id", "datetime", "win"], "inner")
-            .groupBy(*POINT_KEYS)
-            .agg(F.sum("_st_sum").alias("_rain_sum"), F.sum("_st_n").alias("_rain_n")))
-
-
-def rainfall_mean(rain_sum: F.Column, rain_n: F.Column) -> F.Column:
-    """Mean rainfall from summed amounts and counts; 0 when nothing was read."""
-    return F.coalesce(F.try_divide(rain_sum, rain_n), F.lit(0.0))
-
-
-def rainfall_near(points: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0,
-                  before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
-    """``rainfall`` per reading point (see ``rainfall_sums``)."""
-    sums = rainfall_sums(points, rainfall, radius_m, before_h, after_h)
-    return (points.select(*POINT_KEYS).distinct().join(sums, POINT_KEYS, "left")
-            .select(*POINT_KEYS, rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")).alias("rainfall")))
-
-
-def with_incident_flag(readings: DataFrame, incidents: DataFrame, radius_m: float = 2000.0) -> DataFrame:
-    """Readings with ``is_traffic`` (see ``incident_hits``)."""
-    return mark_hits(readings, incident_hits(reading_points(readings), incidents, radius_m),
-                     POINT_KEYS, "is_traffic")
-
-
-def with_attraction_flag(readings: DataFrame, attractions: DataFrame, radius_m: float = 2000.0) -> DataFrame:
-    """Readings with ``has_nearby_event`` (see ``attraction_hits``)."""
-    return mark_hits(readings, attraction_hits(reading_points(readings), attractions, radius_m),
-                     POINT_KEYS, "has_nearby_event")
-
-
-def with_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0) -> DataFrame:
-    """Readings with ``rainfall`` (see ``rainfall_sums``)."""
-    sums = rainfall_sums(reading_points(readings), rainfall, radius_m)
-    return (readings.join(sums, POINT_KEYS, "left")
-            .withColumn("rainfall", rainfall_mean(F.col("_rain_sum"), F.col("_rain_n")))
-            .drop("_rain_sum", "_rain_n"))
-
+def with_site_context(readings: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
+    """Readings with ``is_traffic``, ``has_nearby_event`` and ``rainfall``, partitioned once for all three."""
+    sites = sites_of(normalize_inputs(tables.availability))
+    marked = mark_recent(with_hour(readings), sites, tables.incidents, "incident_time", "is_traffic", radius_m, 3.0)
+    marked = mark_recent(marked, sites, tables.attractions, "datetime", "has_nearby_event", radius_m, 8.0)
+    return add_rainfall(marked, sites, tables.rainfall, radius_m).drop("site_hour")
 
-def with_point_context(readings: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
-    """Readings with ``is_traffic``, ``has_nearby_event`` and ``rainfall``.
 
-    The distinct reading points are written once and feed all three
-    branches.  Each branch yields only the points it matched (with rainfall
-    sums), so after the proximity joins only hits are shuffled; the readings
-    then meet the three hit sets in left joins on the same point key, which
-    shares one partitioning of the readings.
-    """
-    points = materialize(reading_points(readings), "reading-points")
-    traffic = incident_hits(points, tables.incidents, radius_m).withColumn("_traffic", F.lit(True))
-    events = attraction_hits(points, tables.attractions, radius_m).withColumn("_event", F.lit(True))
-    rain = rainfall_sums(points, tables.rainfall, radius_m)
-    joined = (readings.join(traffic, POINT_KEYS, "left").join(events, POINT_KEYS, "left")
-              .join(rain, POINT_KEYS, "left"))
-    return (joined.withColumns({
-        "is_traffic": F.coalesce(F.col("_traffic"), F.lit(False)),
-        "has_nearby_event": F.coalesce(F.col("_event"), F.lit(False)),
-        "rainfall": rainfall_mean(F.col("_rain_sum"), F.col("_rain_n"))})
-        .drop("_traffic", "_event", "_rain_sum", "_rain_n"))
-
-
-def readings_with_profile(tables: CleanTables) -> DataFrame:
+def profiled_readings(tables: CleanTables) -> DataFrame:
     """Usable readings with capacity and (not yet imputed) hourly rate.
 
-    Readings whose car park has no located tariff row are dropped.  The
-    result is written once to the shared folder: the three space-time
-    features, the imputation mean and the final join all read it, instead
-    of each re-running the scans and the car park join.
+    Readings whose car park has no located tariff row are dropped.  A car
+    park's segments cover its whole day, so each reading meets exactly one.
     """
-    readings = normalize_inputs(tables.availability)
-    with_capacity = readings.join(first_located_capacity(tables.tariffs), "carparkNo", "inner")
-    return materialize(with_parking_rate(with_capacity, rate_segments(tables.tariffs)), "readings-profile")
-
-
-def rated_readings(tables: CleanTables, base: DataFrame | None = None) -> DataFrame:
-    """Usable readings with capacity, rate, calendar, holiday and context.
-
-    One row per reading, repeats kept; ``parking_rate`` is not yet imputed.
-    """
-    base = readings_with_profile(tables) if base is None else base
-    return flag_holidays(calendar_features(with_point_context(base, tables)), tables.holidays)
+    profile = rate_segments(tables.tariffs).join(first_located_capacity(tables.tariffs), "carparkNo")
+    return with_parking_rate(normalize_inputs(tables.availability), profile, "inner")
 
 
 def impute_parking_rate(rated: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
@@ -390,11 +260,6 @@ def impute_parking_rate(rated: DataFrame, means_from: DataFrame | None = None) -
             .drop("_mean_rate"))
 
 
-def _imputed(tables: CleanTables) -> DataFrame:
-    base = readings_with_profile(tables)
-    return impute_parking_rate(rated_readings(tables, base), means_from=base)
-
-
 def utilisation(df: DataFrame) -> DataFrame:
     """Keep positive capacities; utilisation = 1 - free / capacity in [0, 1]."""
     kept = df.filter(F.col("total_lots") > 0)
@@ -404,7 +269,9 @@ def utilisation(df: DataFrame) -> DataFrame:
 
 def feature_rows(tables: CleanTables) -> DataFrame:
     """Feature rows with keys and window id, before the null-feature drop."""
-    return utilisation(_imputed(tables))
+    base = profiled_readings(tables)
+    context = flag_holidays(calendar_features(with_site_context(base, tables)), tables.holidays)
+    return utilisation(impute_parking_rate(context, means_from=base))
 
 
 def feature_matrix(tables: CleanTables, keep_window: bool = False) -> DataFrame:

@@ -36,10 +36,13 @@ def tables(spark, mid_dir):
     return CleanTables.from_landing(spark, mid_dir)
 
 
+def reading_points(tables):
+    return fx.normalize_inputs(tables.availability).select("latitude", "longitude", "datetime", "win").distinct()
+
+
 @pytest.fixture(scope="module")
 def points(tables):
-    readings = fx.normalize_inputs(tables.availability)
-    return fx.reading_points(readings).toPandas()
+    return reading_points(tables).toPandas()
 
 
 def _brute_flags(points: pd.DataFrame, ctx: pd.DataFrame, before_h: float) -> np.ndarray:
@@ -71,8 +74,7 @@ def test_distance_law(spark):
 
 
 def test_incident_flags_match_brute_force(tables, points):
-    got = fx.incident_flags(fx.reading_points(fx.normalize_inputs(tables.availability)),
-                            tables.incidents).toPandas()
+    got = fx.with_incident_flag(reading_points(tables), tables.incidents).toPandas()
     ctx = tables.incidents.select("latitude", "longitude", "incident_time").toPandas()
     merged = points.merge(got, on=list(points.columns))
     assert len(merged) == len(points)
@@ -82,8 +84,7 @@ def test_incident_flags_match_brute_force(tables, points):
 
 
 def test_attraction_flags_match_brute_force(tables, points):
-    got = fx.attraction_flags(fx.reading_points(fx.normalize_inputs(tables.availability)),
-                              tables.attractions).toPandas()
+    got = fx.with_attraction_flag(reading_points(tables), tables.attractions).toPandas()
     ctx = tables.attractions.select("latitude", "longitude", "datetime").toPandas()
     merged = points.merge(got, on=list(points.columns))
     assert len(merged) == len(points)
@@ -91,8 +92,7 @@ def test_attraction_flags_match_brute_force(tables, points):
 
 
 def test_rainfall_matches_brute_force(tables, points):
-    got = fx.rainfall_near(fx.reading_points(fx.normalize_inputs(tables.availability)),
-                           tables.rainfall).toPandas()
+    got = fx.with_rainfall(reading_points(tables), tables.rainfall).toPandas()
     rain = tables.rainfall.select("station_id", "latitude", "longitude", "datetime", "rainfall_amount").toPandas()
     rain = rain[rain.station_id.notna()]
     stations = rain[["station_id", "latitude", "longitude"]].drop_duplicates().dropna()
@@ -117,6 +117,24 @@ def test_rainfall_matches_brute_force(tables, points):
     assert np.allclose(merged.rainfall.to_numpy(float), expected, atol=1e-9)
 
 
+def test_time_windows_include_their_bounds_across_hours(spark):
+    # Made-up readings of one site around an incident at 10:20:30 and rain at 10:20:30 and 12:00:00.
+    day = "2025-03-02 "
+    times = ["10:20:29", "10:20:30", "10:59:59", "13:20:30", "13:20:31", "09:20:30", "09:20:29", "11:00:00", "11:20:31"]
+    readings = spark.createDataFrame([(day + t,) for t in times], "t string").select(
+        "t", F.col("t").cast("timestamp_ntz").alias("datetime"), F.lit(1.3).alias("latitude"),
+        F.lit(103.8).alias("longitude"), F.lit(0).alias("win"))
+    near = spark.createDataFrame([("10:20:30", 1.0), ("12:00:00", 4.0)], "t string, rainfall_amount double").select(
+        F.concat(F.lit(day), "t").cast("timestamp_ntz").alias("datetime"), "rainfall_amount", F.lit("S1").alias("station_id"),
+        F.lit(1.301).alias("latitude"), F.lit(103.8).alias("longitude"), F.lit(0).alias("win"))
+    incident = near.where("rainfall_amount = 1").withColumnRenamed("datetime", "incident_time")
+    flags = {r["t"][11:]: r["is_traffic"] for r in fx.with_incident_flag(readings, incident).collect()}
+    assert [t for t in times if flags[t]] == ["10:20:30", "10:59:59", "13:20:30", "11:00:00", "11:20:31"]
+    rain = {r["t"][11:]: r["rainfall"] for r in fx.with_rainfall(readings, near).collect()}
+    assert rain == {"10:20:29": 1.0, "10:20:30": 1.0, "10:59:59": 1.0, "13:20:30": 0.0, "13:20:31": 0.0,
+                    "09:20:30": 1.0, "09:20:29": 0.0, "11:00:00": 2.5, "11:20:31": 4.0}
+
+
 def test_nearest_neighbour_matches_brute_force(spark, tables):
     got = jobs.dash.nearest_carpark(tables.tariffs).toPandas().sort_values("carparkNo")
     pts = got[["latitude", "longitude"]].to_numpy(float)
