@@ -9,8 +9,6 @@ from kerbside.oracle import oracle_queries
 
 from .compare import duckdb_result, same_rows
 
-ORDERED_LIMITS = {"latest_incidents", "latest_rainfall", "top_carparks_by_utilisation"}
-
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_job_matches_reference_sql(spark, mid_dir, name):
