@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from ..functions.geo import (SPHERE_RADIUS_M, geodesic_m, haversine_m,
                              metres_per_degree_lat_min)
 from ..functions.parse import epoch_seconds, seconds_interval
-from ..session import checkpoint_root
+from ..session import WorkTables
 
 #: Absorbs rounding and the short-range distance approximation.
 MARGIN = 1.001
 
+#: Side of the smallest cells of the nearest-neighbour search, about a centimetre.
+FINEST_CELL_DEG = 1e-7
+
 
 def row_height_deg(radius_m: float) -> float:
     """Height in degrees of grid rows that are at least ``radius_m`` high."""
@@ -116,8 +119,14 @@ def _safe_radius(lat: Column, cell_deg: float) -> Column:
     return F.least(F.lit(SPHERE_RADIUS_M * c), by_lon) * F.lit(0.999999)
 
 
+def crowd(points: DataFrame, cell_deg: float) -> int:
+    """Points in the fullest cell of a grid."""
+    cells = points.groupBy(F.floor(F.col("lat") / cell_deg), F.floor(F.col("lon") / cell_deg)).count()
+    return cells.agg(F.max("count")).first()[0] or 0
+
+
 def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "longitude",
-                      start_cell_deg: float = 0.005, growth: float = 4.0) -> DataFrame:
+                      start_cell_deg: float = 0.005, growth: float = 4.0, crowded: int = 200) -> DataFrame:
     """Haversine distance from each distinct point to the closest other point.
 
     Input: one row per item with its point; several items may share a point.
@@ -128,23 +137,23 @@ def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "long
     Exact, with no all-pairs step: points first look in the 3 x 3 cells of a
     fine grid; a minimum is accepted only if it is within the distance the
     3 x 3 cells are certain to cover.  The rest retry on a grid ``growth``
-    times coarser, until the 3 x 3 cells span the globe.  Each level's
-    unresolved points are checkpointed to the shared checkpoint folder, which
-    must be set.  Shared points are
-    collapsed first, so a crowded point adds no pairs.
+    times coarser, until the 3 x 3 cells span the globe.  The first grid is
+    refined until no cell holds more than ``crowded`` points, so dense places
+    find their neighbours in small cells and few of their points go on.  Each
+    level is written once to the shared folder.
     """
-    distinct = (points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-                .groupBy(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
-                .agg(F.count(F.lit(1)).alias("items")))
-    shared = distinct.filter(F.col("items") > 1).withColumn("nearest_m", F.lit(0.0))
-    single = distinct.filter(F.col("items") == 1).select("lat", "lon")
+    work = WorkTables(points.sparkSession)
+    distinct = work.save(points.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+                         .groupBy(F.col(lat).alias("lat"), F.col(lon).alias("lon"))
+                         .agg(F.count(F.lit(1)).alias("items")), "distinct-points")
     everyone = distinct.select(F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon"))
-
-    results = []
-    remaining = single
     cell = start_cell_deg
+    while cell > FINEST_CELL_DEG and crowd(distinct, cell) > crowded:
+        cell /= growth
+
+    found = distinct.filter("items > 1").withColumn("nearest_m", F.lit(0.0))
+    remaining = distinct.filter("items = 1").select("lat", "lon")
     while True:
-        final = cell >= 360.0
         p = remaining.withColumns({"_cy": F.floor(F.col("lat") / cell),
                                    "_cx": F.floor(F.col("lon") / cell)})
         o = (everyone.withColumn("_ry", F.explode(_around(F.floor(F.col("o_lat") / cell))))
@@ -153,21 +162,13 @@ def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "long
         cand = p.join(o, [p["_cy"] == o["_ry"], p["_cx"] == o["_rx"], other], "left")
         best = (cand.groupBy("lat", "lon")
                 .agg(F.min(haversine_m(F.col("lat"), F.col("lon"), F.col("o_lat"), F.col("o_lon")))
-                     .alias("nearest_m")))
-        if final:
-            results.append(best)
-            break
-        ok = F.col("nearest_m") <= _safe_radius(F.col("lat"), cell)
-        settled = best.filter(ok)
-        results.append(settled)
-        remaining = best.filter(~ok | F.col("nearest_m").isNull()).select("lat", "lon")
-        checkpoint_root(remaining.sparkSession)
-        remaining = remaining.checkpoint(eager=True)
+                     .alias("nearest_m"))
+                .select("lat", "lon", F.lit(1).cast("bigint").alias("items"), "nearest_m"))
+        best = work.save(best, f"nearest-within-{cell:g}")
+        settled = F.lit(True) if cell >= 360.0 else F.coalesce(
+            F.col("nearest_m") <= _safe_radius(F.col("lat"), cell), F.lit(False))
+        found = found.unionByName(best.filter(settled))
+        remaining = best.filter(~settled).select("lat", "lon")
         if remaining.isEmpty():
-            break
+            return found
         cell *= growth
-    found = results[0]
-    for r in results[1:]:
-        found = found.unionByName(r)
-    singles = found.withColumn("items", F.lit(1).cast("bigint"))
-    return shared.unionByName(singles.select("lat", "lon", "items", "nearest_m"))

@@ -156,3 +156,15 @@ def test_nearest_neighbour_shared_and_lone_points(spark):
     assert math.isclose(got[(1.45, 104.05)], float(far), rel_tol=1e-12)
     lone = nearest_neighbour(spark.createDataFrame([("X", 1.3, 103.8)], "id string, latitude double, longitude double"))
     assert lone.first()["nearest_m"] is None
+
+
+def test_nearest_neighbour_among_crowded_points(spark):
+    # Made-up points: 900 within some 30 metres, and 50 spread over the island.
+    rng = np.random.default_rng(3)
+    pts = np.concatenate([rng.normal((1.3, 103.8), 1e-4, (900, 2)), rng.uniform((1.2, 103.6), (1.45, 104.0), (50, 2))])
+    got = nearest_neighbour(spark.createDataFrame(pd.DataFrame(pts, columns=["latitude", "longitude"])), crowded=20)
+    found = {(r["lat"], r["lon"]): r["nearest_m"] for r in got.collect()}
+    d = np_haversine(pts[:, 0, None], pts[:, 1, None], pts[None, :, 0], pts[None, :, 1])
+    np.fill_diagonal(d, np.inf)
+    assert len(found) == len(pts)
+    assert np.allclose([found[tuple(p)] for p in pts], d.min(axis=1), rtol=1e-9, atol=1e-6)
