@@ -74,14 +74,17 @@ def bad_templates(labelled: DataFrame) -> DataFrame:
 
     Branches that differ in their first fixed segment only are pooled if the
     branch's bad share lies within two standard errors of the pooled share.
+    Templates without labels are never rejected: their neighbours say nothing
+    about them.
     """
-    per = labelled.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
+    per = (labelled.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
+           .where("labels > 0"))
     per = per.withColumn("family", F.regexp_replace("template", r"^/[^/*]+/", "/*/"))
     families = per.groupBy("host", "family").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
     hosts = families.groupBy("host").agg(F.sum("all_labels").alias("host_labels"), F.sum("all_bad").alias("host_bad"))
-    share = F.col("all_bad") / F.greatest("all_labels", F.lit(1))
-    error = F.sqrt((share * (1 - share) + 0.25 / F.greatest("all_labels", F.lit(1))) / F.greatest("labels", F.lit(1)))
-    alike = (F.col("labels") == 0) | (F.abs(F.col("bad") / F.greatest("labels", F.lit(1)) - share) <= 2 * error)
+    share = F.col("all_bad") / F.col("all_labels")
+    error = F.sqrt((share * (1 - share) + 0.25 / F.col("all_labels")) / F.col("labels"))
+    alike = F.abs(F.col("bad") / F.col("labels") - share) <= 2 * error
     prior = (F.col("host_bad") + PRIOR * PRIOR_WEIGHT) / (F.col("host_labels") + PRIOR_WEIGHT)
     bad, labels = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("bad", "labels"))
     return (per.join(families, ["host", "family"]).join(hosts, "host")
@@ -114,7 +117,11 @@ def filter_urls(pages: DataFrame, bad: Column, rules: dict[str, str]) -> DataFra
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the url of every page of the folder; hosts with a listed word are the bad examples."""
-    listed = F.col("host").rlike("|".join(LISTED))
-    bad = F.when(listed, True).when(F.col("rule").isin([rule for rule, said in RULES.items() if said == "allow"]), False)
+    """Judge the url of every page of the folder.
+
+    Pages that a rule allows are the good examples, and the other pages of
+    hosts with a listed word the bad ones.
+    """
+    allowed = F.col("rule").isin([rule for rule, said in RULES.items() if said == "allow"])
+    bad = F.when(allowed, False).when(F.col("host").rlike("|".join(LISTED)), True)
     return filter_urls(read(spark, folder, "pages"), bad, RULES)
