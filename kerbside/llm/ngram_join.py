@@ -29,7 +29,6 @@ WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 
 #: Shingles on a path, and on the longer path of sets whose path holds more than CROWD.
 SHORT, LONG, CROWD = 4, 6, 64
-ORDERS = 64
 
 #: Texts that are compared with each other in one go; larger clusters are compared block by block.
 BLOCK = 2000
@@ -37,8 +36,11 @@ SLICE = 2_000_000
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs until a pair of just this similarity has shared a path with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** SHORT))
+    """Runs until a pair of just this similarity has shared a path with probability ``recall``.
+
+    They suffice for pairs that have to agree on the longer path in every run.
+    """
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** LONG))
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
@@ -53,17 +55,19 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]
 
 
 def text_paths(docs: DataFrame, runs: int, words: int, seed: int) -> DataFrame:
-    """doc_id, a digest of the words, and the short and long path of every run; no paths without words."""
+    """doc_id, a digest of the words, and the short and long path of every run; no paths without words.
+
+    Every step of every run has an order of its own, so that runs are independent.
+    """
     rng = np.random.default_rng(seed)
-    chosen = np.array([rng.permutation(ORDERS)[:LONG] for _ in range(runs)])
     factors = rng.integers(0, 1 << 63, LONG, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
                 hashes, counts = shingles(texts, words)
-                least = min_hashes(hashes, counts, ORDERS, seed)
-                steps = least[:, chosen].astype(np.uint64) * factors
+                least = min_hashes(hashes, counts, runs * LONG, seed)
+                steps = least.reshape(-1, runs, LONG).astype(np.uint64) * factors
                 steps ^= steps >> np.uint64(32)
                 path = np.cumsum(steps * factors, axis=2) + np.arange(runs, dtype=np.uint64)[:, None] * factors[0]
                 path ^= path >> np.uint64(30)

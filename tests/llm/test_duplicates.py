@@ -80,6 +80,19 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == expected_classes(texts)
 
 
+def test_pairs_on_crowded_paths_are_found(spark, monkeypatch):
+    """Pairs of just the wanted similarity that share a passage with all other texts."""
+    monkeypatch.setattr("kerbside.llm.ngram_join.CROWD", 1)
+    passage, texts = prose(0, 30), []
+    for pair in range(600):
+        own = prose(pair + 1, 160).split()
+        texts += [" ".join([passage, *own[:end]]) for end in (123, 160)]
+    found = {r.doc_id: r.links for r in join_similar(documents(spark, texts)).collect()}
+    sets = [shingle_set(text) for text in texts[:2]]
+    assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.81
+    assert [i for i in range(len(texts)) if found[i] != 1] == []
+
+
 def test_clusters_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr("kerbside.llm.ngram_join.BLOCK", 7)
     words = prose(5, 200).split()
