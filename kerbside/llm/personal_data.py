@@ -116,17 +116,26 @@ def stretches(text: str) -> Iterator[list[re.Match]]:
 
 
 def likely_spans(chain: list[re.Match], labels: list[int], known: bytearray) -> Iterator[Span]:
-    """Runs of equally labelled words, without punctuation around them, apart from known characters."""
+    """Runs of equally labelled words, cut at known characters, without punctuation around them.
+
+    Of a word that holds known characters, only digits before them still belong to the run.
+    """
     at = 0
     while at < len(chain):
-        end = at + 1
-        while end < len(chain) and labels[end] == labels[at]:
+        end, cut = at, -1
+        while end < len(chain) and labels[end] == labels[at] and cut < 0:
+            cut = known.find(1, chain[end].start(), chain[end].end())
             end += 1
-        if labels[at]:
-            text = chain[at].string[chain[at].start():chain[end - 1].end()]
-            start = chain[at].start() + len(text) - len(text.lstrip("<\"'.,;:!?#$%&*|"))
+        whole = end - (cut >= 0)
+        if labels[at] and whole > at:
+            text = chain[at].string
+            start, stop = chain[at].start(), chain[whole - 1].end()
+            if any(map(str.isdigit, text[chain[end - 1].start():max(cut, 0)])):
+                stop = cut
+            text = text[start:stop]
+            start += len(text) - len(text.lstrip("<\"'.,;:!?#$%&*|"))
             stop = start + len(text.strip("<>\"'.,;:!?#$%&*|"))
-            if start < stop and 1 not in known[start:stop]:
+            if start < stop:
                 yield start, len(KINDS) + labels[at] - 1, stop
         at = end
 

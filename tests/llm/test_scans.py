@@ -67,6 +67,16 @@ def test_tagger_adds_forms_without_patterns(spark):
     assert all(r.spans == "" for r in rows[3:])
 
 
+def test_tagger_keeps_neighbours_of_known_spans():
+    """The numbers are made up."""
+    tagger = personal_data.trained_tagger()
+    for gap in (", ", ","):
+        text = f"(020) 7946 0958{gap}+44 20 7946 0321"
+        spans = [(personal_data.ALL_KINDS[kind], text[start:end])
+                 for start, kind, end in personal_data.find_personal_data([text], tagger)[0]]
+        assert spans == [("likely_phone", "(020) 7946 0958"), ("phone", "+44 20 7946 0321")]
+
+
 def test_tagger_labels_examples_it_has_not_seen():
     chains, tags = personal_data.labelled_examples()
     held = range(0, len(chains), 5)
