@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import WorkTables
-from .tables import read
+from .tables import broadcast_if_small, read
 
 ROLES = ("system", "user", "assistant")
 
@@ -31,9 +31,8 @@ LEADING = r"^\s*([A-Za-z]{1,12})\s*:\s*"
 #: Probability that a marker names the true role.
 MARKER_RIGHT = 0.98
 
-#: Turns per block of a conversation, and turns of its neighbours that a block also sees.
-BLOCK, CONTEXT = 512, 32
-ROWS_PER_TASK = 50_000
+#: Lines that are decoded in one go; a block holds many conversations or a part of one.
+BLOCK = 2000
 
 #: Length classes of a line, by powers of four of its characters.
 LENGTHS = 8
@@ -53,18 +52,36 @@ def leading_role(text: Column) -> Column:
     return role_of(F.regexp_extract(text, LEADING, 1))
 
 
-def observed(turns: DataFrame) -> DataFrame:
-    """Distinct turns with their place in the conversation and their observations.
+def keyed(turns: DataFrame) -> DataFrame:
+    """Turns with their number as ``place`` and a digest of their text."""
+    return turns.withColumns({"place": F.col("turn").cast("long"), "digest": F.xxhash64(F.coalesce("text", F.lit("")))})
 
-    Turns without a number come last, ordered by a hash of their text.
+
+def observed(turns: DataFrame, work: WorkTables) -> DataFrame:
+    """Distinct turns with their observations, numbered through in order of conversation and turn.
+
+    Turns without a number come last in their conversation; they and turns with
+    equal numbers keep the order of the rows.
     """
     text = F.coalesce("text", F.lit(""))
-    digest = F.xxhash64(text)
     length = F.least(F.lit(LENGTHS - 1), F.floor(F.log(4.0, F.length(text) + 1.0)).cast("int"))
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(1 << 40) + F.pmod(digest, F.lit(1 << 30)))
-    return turns.select("conv_id", place.alias("place"), digest.alias("digest"), length.alias("length"),
-                        text.rlike(r"\?\s*$").cast("int").alias("asks"),
-                        F.coalesce(role_of(F.col("role")), leading_role(text)).alias("marker")).distinct()
+    lines = keyed(turns).select("conv_id", "place", "digest", length.alias("length"),
+                                text.rlike(r"\?\s*$").cast("int").alias("asks"),
+                                F.coalesce(role_of(F.col("role")), leading_role(text)).alias("marker"),
+                                F.monotonically_increasing_id().alias("row"))
+    lines = work.save(lines.groupBy("conv_id", "place", "digest", "length", "asks", "marker").agg(F.min("row").alias("row")),
+                      "chat-rows")
+    order = [F.col("conv_id").asc(), F.col("place").asc_nulls_last(), F.col("row").asc()]
+    at = F.monotonically_increasing_id()
+    lines = work.save(lines.repartitionByRange(*order).sortWithinPartitions(*order).drop("row")
+                      .withColumns({"part": F.shiftright(at, 33), "at": at.bitwiseAND(F.lit((1 << 33) - 1))}), "chat-lines")
+    work.drop("chat-rows")
+    sizes = sorted(lines.groupBy("part").count().collect())
+    before = np.cumsum([0, *(size for _, size in sizes)]).tolist()
+    offsets = turns.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(sizes, before)],
+                                                 "part long, before long")
+    return (lines.join(F.broadcast(offsets), "part").withColumn("number", F.col("at") + F.col("before"))
+            .drop("part", "at", "before").withColumn("block", F.floor(F.col("number") / BLOCK)))
 
 
 def log_shares(counts: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
@@ -81,60 +98,99 @@ def learn(lines: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The row after the last role is that of a conversation's start.
     """
     marked = lines.where("marker is not null")
-    before = lines.select("conv_id", (F.col("place") + 1).alias("place"), F.col("marker").alias("from"))
-    moves = (marked.join(before, ["conv_id", "place"], "left")
-             .withColumn("from", F.when(F.col("place") == 0, len(ROLES)).otherwise(F.col("from")))
-             .where("from is not null").groupBy("from", "marker").count().toPandas())
+    before = lines.select("conv_id", (F.col("number") + 1).alias("number"), F.coalesce("marker", F.lit(-1)).alias("from"))
+    moves = (marked.where("conv_id is not null").join(before, ["conv_id", "number"], "left")
+             .withColumn("from", F.coalesce("from", F.lit(len(ROLES))))
+             .where("from >= 0").groupBy("from", "marker").count().toPandas())
     features = marked.groupBy("marker", "length", "asks").count().toPandas()
     return (log_shares(moves, (len(ROLES) + 1, len(ROLES))),
             log_shares(features[["marker", "length", "count"]], (len(ROLES), LENGTHS)),
             log_shares(features[["marker", "asks", "count"]], (len(ROLES), 2)))
 
 
-def best_roles(emit: np.ndarray, moves: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The most likely states of one chain."""
+def best_roles(emit: np.ndarray, moves: np.ndarray, start: np.ndarray, last: int = -1) -> np.ndarray:
+    """The most likely states of one chain, which ends in the state ``last`` unless that is negative."""
     came, score = np.zeros(emit.shape, np.int64), start + emit[0]
     for t in range(1, len(emit)):
         ways = score[:, None] + moves
         came[t], score = ways.argmax(0), ways.max(0) + emit[t]
-    path = [int(score.argmax())]
+    path = [int(score.argmax()) if last < 0 else last]
     for t in range(len(emit) - 1, 0, -1):
         path.append(int(came[t, path[-1]]))
     return np.array(path[::-1])
 
 
+def best_scores(emit: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Best score of a chain for each row of ``moves`` that leads into it and each last state."""
+    score = moves + emit[0]
+    for line in emit[1:]:
+        score = (score[:, :, None] + moves[:-1]).max(1) + line
+    return score
+
+
+def states_at_cuts(parts: pd.DataFrame) -> dict[int, int]:
+    """For every block whose last conversation goes on, the state of its last line on the best path."""
+    states = {}
+    for _, own in parts.sort_values("block").groupby("conv_id"):
+        tables = np.array(own["scores"].tolist()).reshape(-1, len(ROLES) + 1, len(ROLES))
+        score, came = tables[0, -1], []
+        for table in tables[1:]:
+            ways = score[:, None] + table[:-1]
+            came.append(ways.argmax(0))
+            score = ways.max(0)
+        state = int(score.argmax())
+        for block, back in zip(own["block"].tolist()[-2::-1], came[::-1]):
+            states[block] = state = int(back[state])
+    return states
+
+
 def recover_roles(lines: DataFrame) -> DataFrame:
     """conv_id, place, digest and the index of the recovered role.
 
-    Long conversations are decoded in blocks that see some turns of their
-    neighbours, beyond which the best path no longer depends on a line; many
-    blocks share a task.
+    Conversations that lie in several blocks are first reduced to the best
+    scores of each part.  Combined in order, these give the states at the cuts,
+    and with them every block yields its part of the best path of the whole.
+    Lines without a conversation stand alone.
     """
     moves, lengths, asks = learn(lines)
     wrong = math.log((1 - MARKER_RIGHT) / (len(ROLES) - 1))
     markers = np.where(np.eye(len(ROLES), dtype=bool), math.log(MARKER_RIGHT), wrong)
-    tasks = max(1, lines.count() // ROWS_PER_TASK)
 
-    def decode(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["conv_id", "block", "place", "digest"], ignore_index=True)
+    def emissions(rows: pd.DataFrame) -> np.ndarray:
         emit = lengths[:, rows["length"]].T + asks[:, rows["asks"]].T
         known = rows["marker"].notna().to_numpy()
         emit[known] += markers[:, rows["marker"][known].astype(int)].T
-        first = rows["place"].to_numpy() == 0
-        change = (rows["conv_id"].diff().ne(0) | rows["block"].diff().ne(0)).to_numpy()
-        bounds = [*np.flatnonzero(change), len(rows)]
-        roles = [best_roles(emit[a:b], moves[:-1], moves[-1] if first[a] else np.zeros(len(ROLES)))
-                 for a, b in zip(bounds, bounds[1:])]
+        return emit
+
+    def reduce(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number", ignore_index=True)
+        return rows[["conv_id", "block"]][:1].assign(scores=[best_scores(emissions(rows), moves).ravel().tolist()])
+
+    ends = lines.where(F.col("number") % BLOCK == BLOCK - 1).select("conv_id", (F.col("number") + 1).alias("number"))
+    cut = lines.where(F.col("number") % BLOCK == 0).join(ends, ["conv_id", "number"]).select("conv_id").distinct()
+    parts = (lines.join(broadcast_if_small(cut), "conv_id", "left_semi").groupBy("conv_id", "block")
+             .applyInPandas(reduce, "conv_id long, block long, scores array<double>").toPandas())
+    states = np.full(lines.count() // BLOCK + 2, -1, np.int8)
+    for block, state in states_at_cuts(parts).items():
+        states[block] = state
+
+    def decode(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("number", ignore_index=True)
+        emit, block, alone = emissions(rows), int(rows["block"][0]), rows["alone"]
+        first = rows["conv_id"].diff().ne(0) | alone | alone.shift(fill_value=False)
+        bounds = [*np.flatnonzero(first), len(rows)]
+        roles = []
+        for a, b in zip(bounds, bounds[1:]):
+            start = np.zeros(len(ROLES)) if alone[a] else moves[states[block - 1] if a == 0 else -1]
+            roles.append(best_roles(emit[a:b], moves[:-1], start, int(states[block]) if b == len(rows) else -1))
         rows["role"] = np.concatenate(roles)
-        return rows.loc[rows["own"], ["conv_id", "place", "digest", "role"]]
+        return rows[["number", "role"]]
 
-    own = F.floor(F.col("place") / BLOCK)
-    seen_by = F.array_distinct(F.array(F.floor((F.col("place") - CONTEXT) / BLOCK), own,
-                                       F.floor((F.col("place") + CONTEXT) / BLOCK)))
-    return (lines.withColumn("block", F.explode(F.filter(seen_by, lambda block: block >= 0)))
-            .withColumn("own", F.col("block") == own)
-            .groupBy(F.pmod(F.xxhash64("conv_id", "block"), F.lit(tasks)).alias("task"))
-            .applyInPandas(decode, "conv_id long, place long, digest long, role int"))
+    # Without nulls, pandas keeps large ids exact.
+    whole = lines.select("number", "block", "length", "asks", "marker", F.col("conv_id").isNull().alias("alone"),
+                         F.coalesce("conv_id", F.lit(0)).alias("conv_id"))
+    return (whole.groupBy("block").applyInPandas(decode, "number long, role int")
+            .join(lines.select("number", "conv_id", "place", "digest"), "number").drop("number"))
 
 
 def format_turns(turns: DataFrame) -> DataFrame:
@@ -145,15 +201,15 @@ def format_turns(turns: DataFrame) -> DataFrame:
     repeated in full count once when roles are recovered.
     """
     work = WorkTables(turns.sparkSession)
-    turns = turns.where("conv_id is not null").select("conv_id", "turn", "role", "text")
-    roles = recover_roles(work.save(observed(turns), "chat-lines"))
-    roles = roles.groupBy("conv_id", "place", "digest").agg(F.min("role").alias("state"))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    roles = recover_roles(observed(turns, work))
+    roles = (roles.groupBy("conv_id", "place", "digest").agg(F.min("role").alias("state"))
+             .withColumnsRenamed({name: f"of_{name}" for name in ("conv_id", "place", "digest")}))
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in ("conv_id", "place", "digest")]
     text = F.coalesce("text", F.lit(""))
-    digest = F.xxhash64(text)
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(1 << 40) + F.pmod(digest, F.lit(1 << 30)))
     role = role_name(F.col("state"))
     said = F.when(leading_role(text).isNotNull(), F.regexp_replace(text, LEADING, "")).otherwise(text)
-    return (turns.withColumns({"place": place, "digest": digest}).join(roles, ["conv_id", "place", "digest"])
+    return (keyed(turns).join(roles, same)
             .select("conv_id", "turn", role.alias("role"),
                     role_name(F.coalesce(role_of(F.col("role")), leading_role(text))).alias("marker_role"),
                     F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), said, F.lit("<|im_end|>")).alias("rendered")))

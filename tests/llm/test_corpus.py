@@ -138,3 +138,22 @@ def test_roles_are_recovered_without_markers(spark):
     rendered = {r.rendered for r in chat_turns.format_turns(odd).collect()}
     assert {"<|im_start|>user\nHi<|im_end|>", "<|im_start|>assistant\nyes<|im_end|>"} <= rendered
     assert chat_turns.format_turns(full.limit(0)).collect() == []
+
+
+def test_roles_follow_from_the_whole_conversation(spark, monkeypatch):
+    """Made-up turns that look alike; only the first one of the long conversations has a marker."""
+    monkeypatch.setattr("kerbside.llm.chat_turns.BLOCK", 300)
+    speakers = ["user", "assistant"]
+    turns = [(c, t, speakers[t % 2], f"line {t:04}") for c in range(200) for t in range(6)]
+    turns += [(500, t, None if t else "user", f"line {t:04}") for t in range(1501)]
+    turns += [((1 << 60) + 1, None, None if t else "user", f"line {t:04}") for t in range(40)]
+    turns += [((1 << 60) + 2, t - 3, None if t else "user", f"line {t:04}") for t in range(6)]
+    turns += [(None, 4, "assistant", "alone"), (None, None, "user", "alone too")]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").coalesce(1)
+    rows = chat_turns.format_turns(table).collect()
+    assert len(rows) == len(turns)
+    for r in rows:
+        if r.conv_id is None:
+            assert r.role == r.marker_role
+        else:
+            assert r.role == speakers[int(r.rendered.split("line ")[1][:4]) % 2], r
