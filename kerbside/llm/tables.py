@@ -25,15 +25,20 @@ def broadcast_if_small(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, decided: DataFrame, dropped: Column) -> DataFrame:
-    """The documents but those whose row in ``decided``, one per document, says ``dropped``.
+    """The documents but those whose rows in ``decided`` all say ``dropped``.
 
-    Only the dropped ids meet the texts.  Rows that are repeated in full, which
-    shows in the number of rows, stay once.
+    Only the dropped ids meet the texts.  Where the numbers of rows differ, rows
+    with the same id and text stay once.  Rows without an id all stay.
     """
     work = WorkTables(docs.sparkSession)
     decided = work.save(decided.select("doc_id", dropped.alias("dropped")), "decided")
-    gone = work.save(decided.where("dropped").select("doc_id"), "dropped")
-    once = docs if docs.count() == decided.count() else docs.dropDuplicates(["doc_id"])
+    gone = work.save(decided.groupBy("doc_id").agg(F.bool_and("dropped").alias("dropped")).where("dropped").select("doc_id"),
+                     "dropped")
+    once = docs
+    if docs.count() != decided.count():
+        named = docs.where("doc_id is not null").withColumn("text_digest", F.sha2("text", 256))
+        once = (named.dropDuplicates(["doc_id", "text_digest"]).drop("text_digest")
+                .unionByName(docs.where("doc_id is null")))
     work.drop("decided")
     return once.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)
 

@@ -127,3 +127,11 @@ def test_empty_tables_and_repeated_rows(spark):
     twice = docs.unionByName(docs)
     kept = without_rows(twice, find_copies(twice), ~F.col("kept"))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_only_rows_repeated_in_full_are_dropped(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e"), (3, "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    decided = spark.createDataFrame([(1, False), (2, True), (2, False), (3, True)], "doc_id long, gone boolean")
+    kept = without_rows(docs, decided, F.col("gone")).collect()
+    assert sorted(r.text for r in kept) == ["a", "b", "c", "d", "e"]
