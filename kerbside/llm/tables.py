@@ -24,6 +24,23 @@ def broadcast_if_small(ids: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= most else ids
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join every row to the row of its group; ``groups`` is a written table with the number of rows as ``size``.
+
+    Groups with a thousandth of all rows or more are a thousand at most.  Their
+    sizes are broadcast, and each is spread over several tasks.
+    """
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    hot = (groups.where(F.col("size") * 1000 >= total)
+           .select(key, F.ceil(F.col("size") * 1000 / max(total, 1)).cast("int").alias("spread")))
+    spread = F.coalesce("spread", F.lit(1))
+    dealt = (rows.withColumn("deal", F.xxhash64(*[name for name in rows.columns if name != key]))
+             .join(F.broadcast(hot), key, "left").withColumn("deal", F.pmod("deal", spread).cast("int")).drop("spread"))
+    copied = (groups.drop("size").join(F.broadcast(hot), key, "left")
+              .withColumn("deal", F.explode(F.sequence(F.lit(0), spread - 1))).drop("spread"))
+    return dealt.join(copied, [key, "deal"]).drop("deal")
+
+
 def without_rows(docs: DataFrame, decided: DataFrame, dropped: Column) -> DataFrame:
     """The documents but those whose rows in ``decided`` all say ``dropped``.
 
