@@ -16,6 +16,8 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +41,9 @@ DOUBLINGS = 5
 #: Letters up to which a trie level is one letter; later levels double their length.
 SINGLE = 32
 
+#: Hashes by which a node marks the endings of the words below it.
+SEEDS = (0, 1)
+
 #: Distinct words that a task counts before it passes them on.
 COUNTED = 200_000
 
@@ -86,9 +91,9 @@ def cuts(longest: int) -> list[int]:
     return ends
 
 
-def tail_bit(tail: Column) -> Column:
-    """A long with one bit set, chosen by the hash of a word's rest."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(tail), F.lit(64)).cast("int"))
+def tail_bit(tail: Column, seed: int) -> Column:
+    """A long with one bit set, chosen by one of the hashes of a word's rest."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.lit(seed), tail), F.lit(64)).cast("int"))
 
 
 def rest(text: str, start: Column | int) -> Column:
@@ -108,10 +113,12 @@ def trie_edges(words: DataFrame, ends: list[int], level: int) -> DataFrame:
     label = F.substring("text", start + 1, end - start)
     inner = (met.where(F.col("letters") > end)
              .groupBy(node_at(start).alias("node"), label.alias("label"), node_at(end).alias("child"))
-             .agg(F.bit_or(tail_bit(rest("text", end))).alias("tails")).withColumn("found", F.lit(None).cast("string")))
+             .agg(*[F.bit_or(tail_bit(rest("text", end), seed)).alias(f"tails_{seed}") for seed in SEEDS])
+             .withColumn("found", F.lit(None).cast("string")))
     none = F.lit(None).cast("long")
     ending = met.where(F.col("letters") <= end).select(
-        node_at(start).alias("node"), label.alias("label"), none.alias("child"), none.alias("tails"), F.col("text").alias("found"))
+        node_at(start).alias("node"), label.alias("label"), none.alias("child"),
+        *[none.alias(f"tails_{seed}") for seed in SEEDS], F.col("text").alias("found"))
     return inner.unionByName(ending)
 
 
@@ -124,11 +131,11 @@ def walk(states: DataFrame, edges: DataFrame, width: int) -> DataFrame:
     """
     at, label, changed = F.col("at"), F.col("label"), F.col("edits") == 1
     ahead = states.select("*", F.substr("text", at + 1, F.lit(width)).alias("next"), rest("text", at).alias("left"),
-                          tail_bit(rest("text", at + width)).alias("after"),
-                          tail_bit(rest("text", at + (width - 1))).alias("after_insert"))
+                          *[tail_bit(rest("text", at + width), seed).alias(f"after_{seed}") for seed in SEEDS],
+                          *[tail_bit(rest("text", at + (width - 1)), seed).alias(f"after_insert_{seed}") for seed in SEEDS])
     same = label == F.col("next")
     one_edit = lambda own: F.levenshtein(own, label, 1) == 1
-    below = lambda bit: F.col("tails").bitwiseAND(F.col(bit)) != 0
+    below = lambda bit: reduce(and_, [F.col(f"tails_{seed}").bitwiseAND(F.col(f"{bit}_{seed}")) != 0 for seed in SEEDS])
     step = lambda ok, to, edits: F.when(ok, F.struct((at + to).cast("int").alias("at"), F.lit(edits).alias("edits")))
     inserted = below("after_insert") & (F.lit(True) if width == 1 else one_edit(F.substr("text", at + 1, F.lit(width - 1))))
     replaced = below("after") & (label > F.col("next")) & (F.length("next") == width) & (F.lit(True) if width == 1 else one_edit(F.col("next")))
