@@ -2,7 +2,9 @@
 
 Every stage takes (spark, docs, folder), the documents that the stage before
 kept and the folder of the raw tables.  All but the last return rows with the
-columns of the documents.
+columns of the documents, whatever further columns these have.  Null and empty
+texts are scored like any other, equal each other, have no near duplicates, and
+are repeated as often as the other texts of their source.
 """
 
 from __future__ import annotations

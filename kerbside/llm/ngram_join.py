@@ -32,7 +32,9 @@ SHORT, LONG, CROWD = 4, 6, 64
 
 #: Texts that are compared with each other in one go; larger clusters are compared block by block.
 BLOCK = 2000
-SLICE = 2_000_000
+
+#: Bytes of text that a task turns into shingles at once.
+SLICE = 250_000
 
 
 def runs_for(recall: float, similarity: float) -> int:
@@ -76,6 +78,7 @@ def text_paths(docs: DataFrame, runs: int, words: int, seed: int) -> DataFrame:
                          for depth in (SHORT, LONG)]
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(digests(texts), pa.binary()), *lists],
                                                  names=["doc_id", "digest", "short", "long"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(
         paths, "doc_id long, digest binary, short array<long>, long array<long>")
@@ -105,6 +108,7 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     [rows.column("doc_id"), rows.column("cluster"), rows.column("weight"),
                      pa.ListArray.from_arrays(offsets, np.concatenate(own))],
                     names=["doc_id", "cluster", "weight", "shingles"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "cluster", "weight", "text").mapInArrow(
         sets, "doc_id long, cluster long, weight long, shingles array<int>")

@@ -15,6 +15,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,9 +27,9 @@ from .tables import read
 MARKER = "▁"
 MODEL = "piece_bpe_32k.model"
 
-#: Distinct words whose pieces a worker remembers, and characters it takes at once.
-REMEMBERED = 400_000
-SLICE = 2_000_000
+#: Distinct words whose pieces a worker remembers, and bytes of text it takes at once.
+REMEMBERED = 200_000
+SLICE = 500_000
 
 ENCODED = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("n_tokens", T.LongType()),
                         T.StructField("token_ids", T.ArrayType(T.IntegerType())),
@@ -124,11 +125,11 @@ class PieceCodec:
         return [text[a + 1:b] for a, b in zip(totals[ends - sizes].tolist(), totals[ends].tolist())]
 
 
-def sliced(texts: list[str | None], most: int) -> Iterator[slice]:
-    """Cut a list into slices of about ``most`` characters, one text at least."""
+def sliced(texts: pa.Array, most: int) -> Iterator[slice]:
+    """Cut a column into slices of about ``most`` bytes, one text at least."""
     start = total = 0
-    for at, text in enumerate(texts):
-        total += len(text or "")
+    for at, size in enumerate(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+        total += size
         if total >= most:
             yield slice(start, at + 1)
             start, total = at + 1, 0
@@ -148,15 +149,15 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in sliced(texts, SLICE):
-                raw = [(text or "").encode("utf-8", "surrogatepass") for text in texts[part]]
+            for part in sliced(batch.column(1), SLICE):
+                raw = [(text or "").encode("utf-8", "surrogatepass") for text in batch.column(1)[part].to_pylist()]
                 ids, sizes = codec.encode(raw)
                 same = [a == b for a, b in zip(raw, codec.decode(ids, sizes))]
                 offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[part], pa.array(sizes), pa.ListArray.from_arrays(offsets, ids), pa.array(same)],
                     names=ENCODED.names)
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
 

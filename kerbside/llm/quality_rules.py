@@ -108,7 +108,7 @@ def ablation(rows: DataFrame, rules: tuple[str, ...]) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, folder: str, policy: str = "v2") -> DataFrame:
-    """Judge every document of the folder by a policy; the ledger's columns come along."""
+    """Judge every document of the folder by a policy; the rest of the ledger follows the verdict."""
     return ledger(read(spark, folder, "documents")).select(
-        "doc_id", *MEASURES, "failures", (~passes(BASE)).alias("base_failed"),
-        passes((*BASE, *POLICIES[policy])).alias("kept"))
+        "doc_id", *MEASURES[:5], (~passes(BASE)).alias("base_failed"),
+        passes((*BASE, *POLICIES[policy])).alias("kept"), *MEASURES[5:], "failures")

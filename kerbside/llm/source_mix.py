@@ -88,17 +88,18 @@ def copies() -> Column:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
                 seed: int = SEED) -> DataFrame:
-    """How often each document is taken: doc_id, size, source, source_size, target, copies, taken.
+    """How often each document is taken, and how many words that gives.
 
-    One row per input row; sizes are words.  Null and empty texts have size 0;
+    Returns doc_id, size, source_size, target, taken, source and copies, one row
+    per input row; sizes are words.  Null and empty texts have size 0;
     null is a source like any other; a source without words has target 0.
     """
     work = WorkTables(docs.sparkSession)
     sizes = work.save(docs.select("doc_id", "source", word_count("text").alias("size"), place(seed).alias("bin")), "sizes")
     return (sizes.join(source_cuts(sizes, weights, share, most), F.col("source").eqNullSafe(F.col("of")))
             .withColumn("copies", copies())
-            .select("doc_id", "size", "source", "source_size", "target", "copies",
-                    (F.col("copies") * F.col("size")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                    "source", "copies"))
 
 
 def take_mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,

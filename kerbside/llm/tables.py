@@ -38,7 +38,7 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
              .join(F.broadcast(hot), key, "left").withColumn("deal", F.pmod("deal", spread).cast("int")).drop("spread"))
     copied = (groups.drop("size").join(F.broadcast(hot), key, "left")
               .withColumn("deal", F.explode(F.sequence(F.lit(0), spread - 1))).drop("spread"))
-    return dealt.join(copied, [key, "deal"]).drop("deal")
+    return dealt.join(copied, [key, "deal"], "left").drop("deal")
 
 
 def without_rows(docs: DataFrame, decided: DataFrame, dropped: Column) -> DataFrame:
@@ -53,8 +53,9 @@ def without_rows(docs: DataFrame, decided: DataFrame, dropped: Column) -> DataFr
                      "dropped")
     once = docs
     if docs.count() != decided.count():
-        named = docs.where("doc_id is not null").withColumn("text_digest", F.sha2("text", 256))
-        once = (named.dropDuplicates(["doc_id", "text_digest"]).drop("text_digest")
+        digest = "digest of the text"
+        named = docs.where("doc_id is not null").withColumn(digest, F.sha2("text", 256))
+        once = (named.dropDuplicates(["doc_id", digest]).drop(digest)
                 .unionByName(docs.where("doc_id is null")))
     work.drop("decided")
     return once.join(broadcast_if_small(gone), "doc_id", "left_anti").select(*docs.columns)

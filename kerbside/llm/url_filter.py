@@ -112,8 +112,9 @@ def filter_urls(pages: DataFrame, bad: Column, rules: dict[str, str]) -> DataFra
     verdict = F.when(F.col("purity").isNotNull(), "block").otherwise("allow")
     by_rule = F.create_map(*[F.lit(text) for rule in rules.items() for text in rule])
     return (judged.join(by_template, ["host", "path"], "left")
-            .select("page_id", "host", "path", "rule", "template", "purity",
-                    F.coalesce(F.when(F.col("rule").isNotNull(), by_rule[F.col("rule")]), verdict).alias("verdict")))
+            .select("page_id", "host", "path", "rule",
+                    F.coalesce(F.when(F.col("rule").isNotNull(), by_rule[F.col("rule")]), verdict).alias("verdict"),
+                    "template", "purity"))
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ def shape(word: str) -> str:
         if text[0].isdigit():
             return f"{min(len(text), 20)}d"
         return ("X" if text[0].isupper() else "x") if text.isascii() and text.isalpha() else text
-    return RUNS.sub(run, word[:200])
+    return RUNS.sub(run, word)
 
 
 @lru_cache(100_000)
