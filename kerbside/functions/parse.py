@@ -12,8 +12,11 @@ def finite(c: Column) -> Column:
 
 
 def to_number(text: Column) -> Column:
-    """Text as a finite double, or null when it is not a number."""
-    return finite(text.try_cast("double"))
+    """Text as a finite double, or null when it is not a number.
+
+    A cast alone would also take a suffix ('12d') and hexadecimal ('0x1p3').
+    """
+    return F.when(~text.rlike("[A-DF-Za-df-z]"), finite(text.try_cast("double")))
 
 
 def to_whole(text: Column) -> Column:
@@ -47,9 +50,8 @@ def with_grid_xy(df: DataFrame, coordinates: Column, x: str = "_gx", y: str = "_
     parts = df.withColumn("_xy_parts", F.split(coordinates, ",", -1))
     two = F.size(F.col("_xy_parts")) == 2
     raw = parts.withColumns({
-        "_xy_x": F.when(two, F.get(F.col("_xy_parts"), 0).try_cast("double")),
-        "_xy_y": F.when(two, F.get(F.col("_xy_parts"), 1).try_cast("double"))})
-    fin = raw.withColumns({"_xy_fx": finite(F.col("_xy_x")), "_xy_fy": finite(F.col("_xy_y"))})
+        "_xy_x": F.when(two, F.get(F.col("_xy_parts"), 0)), "_xy_y": F.when(two, F.get(F.col("_xy_parts"), 1))})
+    fin = raw.withColumns({"_xy_fx": to_number(F.col("_xy_x")), "_xy_fy": to_number(F.col("_xy_y"))})
     both = F.col("_xy_fx").isNotNull() & F.col("_xy_fy").isNotNull()
     return (fin.withColumns({x: F.when(both, F.col("_xy_fx")), y: F.when(both, F.col("_xy_fy"))})
             .drop("_xy_parts", "_xy_x", "_xy_y", "_xy_fx", "_xy_fy"))

@@ -23,9 +23,9 @@ from .plans import forecast
 from .plans import model as mdl
 from .plans import occupancy
 from .plans import quality as qa
-from .plans.tables import CleanTables, Window, slice_counts, slice_tables, tag_windows
+from .plans.tables import CleanTables, Window, cut_readings, slice_counts, slice_tables, tag_windows
 from .schemas import FEATURES, TARGET
-from .session import WorkTables, fresh_dir, materialize
+from .session import WorkTables, fresh_dir
 from .sources import feeds, store
 from .sources.landed import Landing
 from .streaming import ingest
@@ -42,10 +42,8 @@ def _tables(spark: SparkSession, landing_dir: str) -> CleanTables:
 
 
 def _readings_before(tables: CleanTables, end: dt.datetime, start: dt.datetime | None = None) -> CleanTables:
-    cond = F.col("datetime") < F.lit(end).cast("timestamp_ntz")
-    if start is not None:
-        cond = cond & (F.col("datetime") >= F.lit(start).cast("timestamp_ntz"))
-    return replace(tables, availability=tables.availability.filter(cond))
+    return cut_readings(tables, None if start is None else F.lit(start).cast("timestamp_ntz"),
+                        F.lit(end).cast("timestamp_ntz"))
 
 
 # ---- readers -------------------------------------------------------------
@@ -205,7 +203,7 @@ def distinct_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Population z-scores of the nine features (deviation 0 leaves value - mean)."""
-    rows = materialize(fx.feature_matrix(_tables(spark, landing_dir)), "features")
+    rows = WorkTables(spark).save(fx.feature_matrix(_tables(spark, landing_dir)), "features")
     m = mdl.compute_moments(rows)
     cols = []
     for i, f in enumerate(FEATURES):
@@ -569,7 +567,7 @@ def rolling_weekly_backtest(spark, landing_dir):
     t = _tables(spark, landing_dir)
     windows = backtest_windows()
     rows = fx.feature_matrix(tag_windows(spark, t, windows), keep_window=True)
-    rows = rows.checkpoint(eager=True)
+    rows = WorkTables(spark).save(rows, "backtest-features")
     per = mdl.windowed_moments(rows)
     models, merged = [], per.get(0, mdl.Moments(0, None, None))
     for w in windows[1:]:

@@ -10,8 +10,8 @@ partitions on the bucket keys, so it spreads over the cluster; adaptive
 execution splits a skewed bucket.
 
 Cells must be at least one radius wide in both directions.  Their width in
-degrees is derived per grid row from its latitude, so partners are found
-anywhere but across the 180th meridian.
+degrees is derived per grid row from its latitude.  Context rows near the 180th
+meridian are also placed beyond it, so that partners across it are found.
 """
 
 from __future__ import annotations
@@ -57,6 +57,12 @@ def _around(cell: Column) -> Column:
     return F.sequence(cell - 1, cell + 1)
 
 
+def _seen_from(lon: Column, width: Column | float) -> Column:
+    """Array of the longitude and, within ``width`` degrees of the 180th meridian, its value counted the other way."""
+    ways = F.array(lon, F.when(lon >= 180 - width, lon - 360), F.when(lon <= width - 180, lon + 360))
+    return F.filter(ways, lambda way: way.isNotNull())
+
+
 def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
               point_lat: str, point_lon: str, ctx_lat: str, ctx_lon: str,
               point_time: str | None = None, ctx_time: str | None = None,
@@ -82,7 +88,9 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     c = (context
          .filter(F.col(ctx_lat).isNotNull() & F.col(ctx_lon).isNotNull())
          .withColumn("_cy", F.explode(_around(F.floor(F.col(ctx_lat) / height))))
-         .withColumn("_cx", F.explode(_around(F.floor(F.col(ctx_lon) / cell_width_deg(F.col("_cy"), radius_m))))))
+         .withColumn("_w", cell_width_deg(F.col("_cy"), radius_m))
+         .withColumn("_lon", F.explode(_seen_from(F.col(ctx_lon), F.col("_w"))))
+         .withColumn("_cx", F.explode(_around(F.floor(F.col("_lon") / F.col("_w"))))))
     helpers = ["_cy", "_cx"]
     if timed:
         p = p.withColumn("_tb", F.floor(epoch_seconds(F.col(point_time)) / width))
@@ -94,17 +102,18 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     keys = [*helpers, *on]
 
     dist_fn = geodesic_m if distance == "geodesic" else haversine_m
-    dist = dist_fn(F.col(point_lat), F.col(point_lon), F.col(ctx_lat), F.col(ctx_lon))
+    dist = dist_fn(F.col(point_lat), F.col(point_lon), F.col(ctx_lat), F.col("_lon"))
     c = c.withColumnsRenamed({k: f"_r{k}" for k in keys})
     cond = [p[k] == c[f"_r{k}"] for k in keys]
-    residual = dist <= F.lit(float(radius_m))
+    apart = F.col(point_lon) - F.col("_lon")
+    residual = (dist <= F.lit(float(radius_m))) & (apart >= -180) & (apart < 180)
     if timed:
         t, ct = F.col(point_time), F.col(ctx_time)
         residual = residual & (ct >= t - seconds_interval(before_s)) & (ct <= t + seconds_interval(after_s))
     joined = p.join(c, on=[*cond, residual], how=how)
     if distance_col:
         joined = joined.withColumn(distance_col, F.when(F.col(f"_r{keys[0]}").isNotNull(), dist))
-    return joined.drop(*helpers, *[f"_r{k}" for k in keys])
+    return joined.drop("_w", "_lon", *helpers, *[f"_r{k}" for k in keys])
 
 
 def _safe_radius(lat: Column, cell_deg: float) -> Column:
@@ -157,7 +166,8 @@ def nearest_neighbour(points: DataFrame, lat: str = "latitude", lon: str = "long
         p = remaining.withColumns({"_cy": F.floor(F.col("lat") / cell),
                                    "_cx": F.floor(F.col("lon") / cell)})
         o = (everyone.withColumn("_ry", F.explode(_around(F.floor(F.col("o_lat") / cell))))
-             .withColumn("_rx", F.explode(_around(F.floor(F.col("o_lon") / cell)))))
+             .withColumn("_lon", F.explode(_seen_from(F.col("o_lon"), cell)))
+             .withColumn("_rx", F.explode(_around(F.floor(F.col("_lon") / cell)))))
         other = ~((F.col("lat") == F.col("o_lat")) & (F.col("lon") == F.col("o_lon")))
         cand = p.join(o, [p["_cy"] == o["_ry"], p["_cx"] == o["_rx"], other], "left")
         best = (cand.groupBy("lat", "lon")

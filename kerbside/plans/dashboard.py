@@ -9,12 +9,13 @@ reports break ties on their key columns and compile to a single
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.regions import region_with_central
 from ..operators.spatial import near_join, nearest_neighbour
 from ..operators.stats import correlation_matrix, equal_width_histogram, gaussian_density, pairs_from_sums
+from ..session import WorkTables
 from .features import first_located_capacity
 
 
@@ -86,7 +87,7 @@ def top_carparks_by_utilisation(availability: DataFrame, tariffs: DataFrame, k:
     lots = (availability.filter(F.col("carparkNo").isNotNull()).groupBy("carparkNo")
             .agg(F.max("lotsAvailable").alias("max_available")))
     # Whole numbers divide exactly in decimals, so a half stays a half until it is rounded.
-    total, free = (F.col(name).cast("decimal(12,0)") for name in ("total_capacity", "max_available"))
+    total, free = (F.col(name).cast("decimal(19,0)") for name in ("total_capacity", "max_available"))
     rounded = F.round((total - free) * F.lit(100).cast("decimal(3,0)") / total, 2).cast("double")
     return (capacity.join(lots, "carparkNo", "inner")
             .withColumn("utilisation_pct", rounded)
@@ -205,6 +206,9 @@ def tariff_correlation(tariffs: DataFrame, season: DataFrame, availability: Data
     per-car-park sums of each side weighted by the other sides' row counts.
     Each side is reduced to one row per car park first; the join then has
     one row per car park, however many rows the full product would have.
+    The sums are of distances from each variable's least car park mean, and
+    those within a car park come from its centred moments, so that values far
+    from zero with a small spread keep their correlation.
     """
     side_vars = {"t": ["weekdayRate", "parkCapacity"], "s": ["monthlyRate"], "a": ["lotsAvailable"]}
     owner = {v: side for side, vs in side_vars.items() for v in vs}
@@ -214,20 +218,40 @@ def tariff_correlation(tariffs: DataFrame, season: DataFrame, availability: Data
         aggs = [F.count(F.lit(1)).cast("double").alias(f"{side}_rows")]
         for v in vs:
             x = F.col(v).cast("double")
-            aggs += [F.count(x).cast("double").alias(f"{side}_n_{v}"), F.sum(x).alias(f"{side}_s_{v}"),
-                     F.sum(x * x).alias(f"{side}_q_{v}")]
+            aggs += [F.count(x).cast("double").alias(f"{side}_n_{v}"), F.avg(x).alias(f"{side}_m_{v}"),
+                     F.var_pop(x).alias(f"{side}_v_{v}")]
         for i, a in enumerate(vs):
             for b in vs[i + 1:]:
                 both = F.col(a).isNotNull() & F.col(b).isNotNull()
                 xa, xb = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
                 aggs += [F.count(xa).cast("double").alias(f"{side}_n_{a}_{b}"),
-                         F.sum(xa).alias(f"{side}_sa_{a}_{b}"), F.sum(xb).alias(f"{side}_sb_{a}_{b}"),
-                         F.sum(xa * xa).alias(f"{side}_qa_{a}_{b}"), F.sum(xb * xb).alias(f"{side}_qb_{a}_{b}"),
-                         F.sum(xa * xb).alias(f"{side}_p_{a}_{b}")]
+                         F.avg(xa).alias(f"{side}_ma_{a}_{b}"), F.avg(xb).alias(f"{side}_mb_{a}_{b}"),
+                         F.var_pop(xa).alias(f"{side}_va_{a}_{b}"), F.var_pop(xb).alias(f"{side}_vb_{a}_{b}"),
+                         F.covar_pop(xa, xb).alias(f"{side}_c_{a}_{b}")]
         return df.filter(F.col("carparkNo").isNotNull()).groupBy("carparkNo").agg(*aggs)
 
     per = (side_sums(tariffs, "t").join(side_sums(season, "s"), "carparkNo")
            .join(side_sums(availability, "a"), "carparkNo"))
+    per = WorkTables(per.sparkSession).save(per, "carpark-moments")
+    least = per.agg(*[F.min(f"{side}_m_{v}").alias(v) for v, side in owner.items()]).first()
+
+    def sums(n: str, mean: str, variance: str, variable: str) -> tuple[Column, Column]:
+        away = F.col(mean) - F.lit(least[variable])
+        return F.col(n) * away, F.col(n) * (F.col(variance) + away * away)
+
+    derived = {}
+    for side, vs in side_vars.items():
+        for v in vs:
+            derived[f"{side}_s_{v}"], derived[f"{side}_q_{v}"] = sums(f"{side}_n_{v}", f"{side}_m_{v}", f"{side}_v_{v}", v)
+        for i, a in enumerate(vs):
+            for b in vs[i + 1:]:
+                n, both = f"{side}_n_{a}_{b}", f"_{a}_{b}"
+                for own, v in (("a", a), ("b", b)):
+                    derived[f"{side}_s{own}{both}"], derived[f"{side}_q{own}{both}"] = sums(
+                        n, f"{side}_m{own}{both}", f"{side}_v{own}{both}", v)
+                derived[f"{side}_p{both}"] = F.col(n) * (F.col(f"{side}_c{both}") + (
+                    F.col(f"{side}_ma{both}") - F.lit(least[a])) * (F.col(f"{side}_mb{both}") - F.lit(least[b])))
+    per = per.withColumns(derived)
     z = F.lit(0.0)
 
     def c(name):
@@ -271,11 +295,6 @@ def tariff_correlation(tariffs: DataFrame, season: DataFrame, availability: Data
     return pairs_from_sums(per.agg(*aggs), names)
 
 
-def tariff_correlation_direct(joined: DataFrame) -> DataFrame:
-    """The same matrix computed over materialised joined rows (for checking)."""
-    return correlation_matrix(joined, TARIFF_VARIABLES)
-
-
 FEATURE_CORRELATION_VARIABLES = ["is_traffic", "total_lots", "parking_rate", "utilisation_rate"]
 
 

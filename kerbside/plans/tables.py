@@ -70,21 +70,37 @@ def _ts(value, whole_day: bool = False) -> F.Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def cut_readings(tables: CleanTables, start=None, end=None) -> CleanTables:
+    """Readings in [start, end), either end open if None; all other tables stay whole.
+
+    A reading's time is its fetch time without the fraction of a second, so the
+    landed readings are first cut by fetch time, which the Parquet scan prunes
+    by; stored readings are cut by date, which selects their folders.
+    """
+    landed, availability = tables.landed_readings, tables.availability
+    bounds = [] if start is None else [(start, lambda a, b: a >= b, F.expr("interval 0 second"))]
+    bounds += [] if end is None else [(end, lambda a, b: a < b, F.expr("interval 1 second"))]
+    if landed is not None:
+        for bound, holds, slack in bounds:
+            landed = landed.filter(holds(F.col("fetched_at"), bound + slack))
+        availability = clean.clean_availability(landed).select("*", F.lit(0).alias("win"))
+    for bound, holds, _ in bounds:
+        availability = availability.filter(holds(F.col("datetime"), bound))
+    if start is not None:
+        availability = availability.filter(F.col("date") >= F.to_date(start))
+    if end is not None:
+        availability = availability.filter(F.col("date") <= F.to_date(end))
+    return replace(tables, landed_readings=landed, availability=availability)
+
+
 def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8.0,
                  context_after_h: float = -1.0) -> CleanTables:
     """Readings in [start, end) and context in [start - before, end + after).
 
     Plain dates include their whole last day: [start 00:00, end + 1 day 00:00).
-    Tariffs and holidays stay whole.  Null times fall outside.  A reading's
-    time is its fetch time without the fraction of a second, so the landed
-    readings are first cut by fetch time, which the Parquet scan prunes by;
-    stored readings are cut by date, which selects their folders.
+    Tariffs and holidays stay whole.  Null times fall outside.
     """
     s, e = _ts(start), _ts(end, whole_day=True)
-    landed, availability = tables.landed_readings, tables.availability
-    if landed is not None:
-        landed = landed.filter((F.col("fetched_at") >= s) & (F.col("fetched_at") < e + F.expr("interval 1 second")))
-        availability = clean.clean_availability(landed).select("*", F.lit(0).alias("win"))
     cs = s - F.make_dt_interval(secs=F.lit(context_before_h * 3600.0))
     ce = e + F.make_dt_interval(secs=F.lit(context_after_h * 3600.0))
 
@@ -92,9 +108,7 @@ def slice_tables(tables: CleanTables, start, end, *, context_before_h: float = 8
         return df.filter((F.col(col) >= lo) & (F.col(col) < hi))
 
     return replace(
-        tables,
-        landed_readings=landed,
-        availability=between(availability, "datetime", s, e).filter(F.col("date").between(F.to_date(s), F.to_date(e))),
+        cut_readings(tables, s, e),
         rainfall=between(tables.rainfall, "datetime", cs, ce),
         incidents=between(tables.incidents, "incident_time", cs, ce),
         attractions=between(tables.attractions, "datetime", cs, ce))

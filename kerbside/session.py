@@ -144,19 +144,6 @@ def _remove_working_tables() -> None:
             remove_table(spark, path)
 
 
-def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
-    """Write a DataFrame once as Parquet in the shared folder and read it back.
-
-    Used where one intermediate feeds several branches of a plan: each branch
-    then scans the written table instead of recomputing its lineage, and the
-    written table survives the loss of executors (unlike a cache).
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared checkpoint folder; its first writer creates it."""
     return fresh_path(spark, purpose)

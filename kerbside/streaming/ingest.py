@@ -19,7 +19,7 @@ from ..functions.regions import region_with_central
 from ..operators import clean
 from ..schemas import LANDED
 from ..session import Epochs
-from ..sources.landed import landed_path
+from ..sources.landed import landed_path, marked, without_marks
 from ..sources.store import STORED_TABLES, table_path
 
 LANDED_FOR = {"availability": "lot_readings", "tariffs": "tariff_rows", "season_rates": "season_rows",
@@ -29,8 +29,8 @@ LANDED_FOR = {"availability": "lot_readings", "tariffs": "tariff_rows", "season_
 
 def landed_stream(spark: SparkSession, landing_dir: str, name: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landed table as a stream with its declared schema, oldest files first."""
-    reader = spark.readStream.schema(LANDED[name])
+    """A landed table as a stream with its declared schema, oldest files first; a file without a column fails it."""
+    reader = spark.readStream.schema(marked(LANDED[name]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = landed_path(landing_dir, name)
@@ -38,8 +38,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, name: str,
     if "://" not in local and os.path.isfile(local):
         # A table landed as one file: watch its folder for files of that name.
         folder, file_name = os.path.split(local)
-        return reader.option("pathGlobFilter", file_name).parquet(folder)
-    return reader.parquet(path)
+        return without_marks(reader.option("pathGlobFilter", file_name).parquet(folder), name)
+    return without_marks(reader.parquet(path), name)
 
 
 class _StreamLanding:

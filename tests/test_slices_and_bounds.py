@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
+import pytest
 from kerbside.functions.geo import haversine_m
 from kerbside.jobs import uncovered
-from kerbside.operators.spatial import near_join
+from kerbside.operators.spatial import near_join, nearest_neighbour
 from kerbside.operators.stats import correlation_matrix
 from kerbside.plans.dashboard import top_carparks_by_utilisation
 from kerbside.plans.tables import CleanTables, slice_tables
@@ -57,3 +59,19 @@ def test_merged_windows_are_not_merged_again():
     assert uncovered(day(8), day(15), [label(1, 15)]) == []
     assert uncovered(day(8), day(22), [label(1, 15)]) == [(day(15), day(22))]
     assert uncovered(day(1), day(20), [label(3, 5), label(4, 9)]) == [(day(1), day(3)), (day(9), day(20))]
+
+
+def test_partners_across_the_180th_meridian(spark):
+    points = [(lat, lon) for lat in (-60.0, 0.0, 89.999) for lon in (-180.0, -179.999, 179.999, 180.0, 0.0)]
+    rows = spark.createDataFrame(points, "lat double, lon double")
+    others = spark.createDataFrame(points, "c_lat double, c_lon double")
+    pairs = near_join(rows, others, 500.0, point_lat="lat", point_lon="lon", ctx_lat="c_lat", ctx_lon="c_lon", distance="haversine")
+
+    def apart(a, b):
+        p, q, turn = math.radians(a[0]), math.radians(b[0]), math.radians(a[1] - b[1])
+        return 2 * 6371008.8 * math.asin(math.sqrt(math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin(turn / 2) ** 2))
+
+    expected = sorted((*a, *b) for a in points for b in points if apart(a, b) <= 500)
+    assert sorted(map(tuple, pairs.collect())) == expected
+    nearest = nearest_neighbour(rows.where("lat = 0"), "lat", "lon").where("lon = -179.999").first()
+    assert nearest.nearest_m == pytest.approx(apart((0.0, -179.999), (0.0, -180.0)))
