@@ -22,17 +22,19 @@ from .plans import features as fx
 from .plans import forecast
 from .plans import model as mdl
 from .plans import occupancy
+from .plans import operations as ops
 from .plans import quality as qa
 from .plans.tables import CleanTables, Window, cut_readings, slice_counts, slice_tables, tag_windows
 from .schemas import FEATURES, TARGET
 from .session import WorkTables, fresh_dir
 from .sources import feeds, store
 from .sources.landed import Landing
-from .streaming import ingest
+from .streaming import alerts, ingest
 
 HISTORY_START = dt.datetime(2025, 1, 1)
 HISTORY_END = dt.datetime(2025, 4, 15)
 RUN_TIME = dt.datetime(2025, 4, 22)
+WEEKLY_RUNS = (dt.datetime(2025, 4, 1), dt.datetime(2025, 4, 8), HISTORY_END, RUN_TIME)
 HOLDOUT_DAYS = 3
 UPDATE_DAYS = 7
 
@@ -402,6 +404,11 @@ def distinct_incidents(spark, landing_dir):
     return qa.distinct_incidents(clean.clean_incidents(polls, keep_fetch=True))
 
 
+def incident_active_periods(spark, landing_dir, gap_h: float = 3.0):
+    polls = Landing(spark, landing_dir).incident_polls
+    return qa.incident_active_periods(clean.clean_incidents(polls, keep_fetch=True), gap_h)
+
+
 def hourly_rainfall_by_station(spark, landing_dir):
     return qa.hourly_rainfall_by_station(clean_rainfall(spark, landing_dir))
 
@@ -439,56 +446,36 @@ def train_model(spark, landing_dir):
     return model.to_frame(spark)
 
 
-def _history_model(spark, t: CleanTables, start=HISTORY_START, end=HISTORY_END):
-    rows = fx.feature_matrix(slice_tables(t, start, end, context_before_h=8, context_after_h=-1))
-    model, moments = mdl.train_model(rows)
-    moments.windows = [mdl.window_label(start, end)]
-    return model, moments
-
-
 def initial_model_training(spark, landing_dir):
     """Load the feeds into a store, then train on a range of its tables and save the model."""
     store_dir = fresh_dir(spark, "store")
     failed = [row for row in store.load_all_feeds(spark, landing_dir, store_dir).collect() if row["status"] == "error"]
     if failed:
         raise RuntimeError("; ".join(f"{row['table_name']}: {row['message']}" for row in failed))
-    model, moments = _history_model(spark, CleanTables.from_store(spark, store_dir))
+    model, moments = ops.history_model(CleanTables.from_store(spark, store_dir), HISTORY_START, HISTORY_END)
     model_store = mdl.ModelStore(spark, fresh_dir(spark, "model"))
     version = model_store.save(model, moments, {"range": [HISTORY_START.isoformat(), HISTORY_END.isoformat()]})
     table, _, _ = model_store.load(version)
     return table.drop("version")
 
 
-def uncovered(start: dt.datetime, end: dt.datetime, labels) -> list[tuple[dt.datetime, dt.datetime]]:
-    """The parts of [start, end) outside all windows already merged."""
-    parts = [(start, end)]
-    for label in labels:
-        a, b = map(dt.datetime.fromisoformat, label.split("/"))
-        parts = [(x, y) for s, e in parts for x, y in ((s, min(e, a)), (max(s, b), e)) if x < y]
-    return parts
-
-
-def weekly_update(spark, t: CleanTables, model_store: "mdl.ModelStore", run_time=RUN_TIME,
-                  days: int = UPDATE_DAYS):
-    """Fold the days [run - days, run) into the latest stored model, but for times merged before."""
-    table, _, stored = model_store.load()
-    for start, end in uncovered(run_time - dt.timedelta(days=days), run_time, stored.windows):
-        new = mdl.compute_moments(fx.feature_matrix(slice_tables(t, start, end, context_before_h=8, context_after_h=1)))
-        if new.n:
-            new.windows = [mdl.window_label(start, end)]
-            stored = stored.merge(new)
-            version = model_store.save(mdl.solve(stored), stored, {"merged": new.windows[0]})
-            table = model_store.load(version)[0]
-    return table
-
-
 def weekly_model_update(spark, landing_dir):
     t = _tables(spark, landing_dir)
     model_store = mdl.ModelStore(spark, fresh_dir(spark, "model"))
-    model, moments = _history_model(spark, t)
+    model, moments = ops.history_model(t, HISTORY_START, HISTORY_END)
     model_store.save(model, moments)
-    weekly_update(spark, t, model_store)
-    return weekly_update(spark, t, model_store).drop("version")
+    return ops.weekly_update(t, model_store, RUN_TIME, UPDATE_DAYS).drop("version")
+
+
+def weekly_operations(spark, landing_dir, runs: tuple[dt.datetime, ...] = WEEKLY_RUNS):
+    """Run the service week after week on one store and one model; the model after each run."""
+    work = fresh_dir(spark, "service")
+    model_store, out = mdl.ModelStore(spark, f"{work}/model"), None
+    for run_time in runs:
+        table = ops.run_week(spark, landing_dir, f"{work}/store", model_store, run_time, HISTORY_START, UPDATE_DAYS)
+        table = table.select(F.lit(run_time).cast("timestamp_ntz").alias("run"), *mdl.MODEL_SCHEMA.fieldNames())
+        out = table if out is None else out.unionByName(table)
+    return out
 
 
 def update_model(spark, landing_dir):
@@ -515,7 +502,7 @@ def predict_utilisation(spark, landing_dir):
 def utilisation_forecast(spark, landing_dir, start: dt.datetime = RUN_TIME):
     """Forecast the day from ``start`` with a model of everything before it."""
     t = _tables(spark, landing_dir)
-    model, _ = _history_model(spark, t, HISTORY_START, start)
+    model, _ = ops.history_model(t, HISTORY_START, start)
     return forecast.utilisation_forecast(slice_tables(t, HISTORY_START, start), model, start)
 
 
@@ -530,18 +517,28 @@ def model_table(spark, landing_dir):
     return model_store.load(version)[0]
 
 
-def temporal_holdout(spark, landing_dir, cutoff: dt.datetime = RUN_TIME):
+def _holdout(spark, landing_dir, cutoff: dt.datetime):
+    """Moments of the rows before the cutoff, and the feature rows of the days after it."""
     t = _tables(spark, landing_dir)
-    model, _ = _history_model(spark, t, HISTORY_START, cutoff)
+    _, moments = ops.history_model(t, HISTORY_START, cutoff)
     end = cutoff + dt.timedelta(days=HOLDOUT_DAYS)
-    test = fx.feature_matrix(slice_tables(t, cutoff, end, context_before_h=8, context_after_h=1))
-    result = mdl.evaluate(model.predict(test))
+    return moments, fx.feature_matrix(slice_tables(t, cutoff, end, context_before_h=8, context_after_h=1))
+
+
+def temporal_holdout(spark, landing_dir, cutoff: dt.datetime = RUN_TIME):
+    moments, test = _holdout(spark, landing_dir, cutoff)
+    result = mdl.evaluate(mdl.solve(moments).predict(test))
     metrics = result.first()
     if metrics["sample_count"] == 0:
         raise mdl.EmptyTrainingSet("no test rows")
     return spark.createDataFrame([metrics], result.schema)
 
 
+def feature_worth(spark, landing_dir, cutoff: dt.datetime = RUN_TIME):
+    """Errors on unseen days of the whole model and of models that lack one feature each."""
+    return mdl.errors_without_each(*_holdout(spark, landing_dir, cutoff))
+
+
 def backtest_windows(first_week: dt.datetime = dt.datetime(2025, 1, 29),
                      last_end: dt.datetime = dt.datetime(2025, 4, 26),
                      start: dt.datetime = HISTORY_START) -> list[Window]:
@@ -634,3 +631,8 @@ def stream_current_availability(spark, landing_dir):
 def stream_hourly_region_availability(spark, landing_dir):
     work = fresh_dir(spark, "hourly")
     return ingest.run_hourly_region_availability(spark, landing_dir, f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_full_alerts(spark, landing_dir):
+    work = fresh_dir(spark, "alerts")
+    return alerts.run_full_alerts(spark, landing_dir, f"{work}/alerts", f"{work}/checkpoint")

@@ -98,7 +98,8 @@ def _latest(df: DataFrame) -> DataFrame:
             .select("carparkNo", "r.*"))
 
 
-def _read_state(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+def read_state(spark: SparkSession, state_dir: str, before_epoch: int | None = None) -> DataFrame | None:
+    """The newest complete state, or the newest before an epoch; None if nothing is committed yet."""
     try:
         table = spark.read.parquet(state_dir)
     except AnalysisException as error:
@@ -115,7 +116,7 @@ def _read_state(spark: SparkSession, state_dir: str, before_epoch: int | None =
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame:
     """The latest committed current-availability table."""
-    state = _read_state(spark, state_dir)
+    state = read_state(spark, state_dir)
     if state is None:
         raise FileNotFoundError(f"no state stored at {state_dir}")
     return state.select(*STATE_COLUMNS)
@@ -135,7 +136,7 @@ def run_current_availability(spark: SparkSession, landing_dir: str, state_dir: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         incoming = _latest(batch)
-        prev = _read_state(spark, state_dir, before_epoch=batch_id)
+        prev = read_state(spark, state_dir, before_epoch=batch_id)
         merged = incoming if prev is None else _latest(prev.unionByName(incoming))
         epochs.write(merged, batch_id)
 
@@ -168,5 +169,5 @@ def run_hourly_region_availability(spark: SparkSession, landing_dir: str, out_di
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    state = _read_state(spark, out_dir)
+    state = read_state(spark, out_dir)
     return state.select("window_start", "region", "mean_lots", "readings")

@@ -8,7 +8,7 @@ import random
 
 import pytest
 from kerbside.functions.geo import haversine_m
-from kerbside.jobs import uncovered
+from kerbside.plans.operations import uncovered
 from kerbside.operators.spatial import near_join, nearest_neighbour
 from kerbside.operators.stats import correlation_matrix
 from kerbside.plans.dashboard import top_carparks_by_utilisation
