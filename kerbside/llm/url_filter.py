@@ -3,7 +3,8 @@
 A path template is a path whose variable segments are wildcards.  Templates
 form a tree per host.  Branches whose labels don't differ by more than chance
 are pooled, and a template is rejected when the smoothed share of bad labels
-under it reaches one half.  Everything is DataFrame operations.
+under it reaches one half.  Labels come from the pages' own texts: one full of
+stray symbols is a bad example.  Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Rules as host and path with their verdicts; the longest that fits decides.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Words in a host name that mark its pages as bad examples.
-LISTED = ("adult", "bets", "casino", "pills", "spam")
+#: A page with so many words is an example, and a bad one with more than this many symbols a word.
+LABEL_WORDS, LABEL_SYMBOLS = 20, 0.5
 
 #: Distinct values from which on a segment that hardly repeats is a wildcard.
 VALUES = 8
@@ -69,13 +70,20 @@ def path_templates(paths: DataFrame) -> DataFrame:
             .select("host", "path", F.array_join("parts.segment", "/").alias("template")))
 
 
-def bad_templates(labelled: DataFrame) -> DataFrame:
-    """Templates to reject, from rows of (host, template, labels, bad) counts.
+def junk_label(html: Column) -> Column:
+    """Whether a page's text is full of symbols; null for pages with few words."""
+    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ")
+    words, symbols = F.regexp_count(text, F.lit(r"\S+")), F.regexp_count(text, F.lit(r"[#*$%|<>]"))
+    return F.when(words >= LABEL_WORDS, symbols > LABEL_SYMBOLS * words)
+
+
+def template_purity(labelled: DataFrame) -> DataFrame:
+    """Smoothed share of bad labels by template, from rows of (host, template, labels, bad) counts.
 
     Branches that differ in their first fixed segment only are pooled if the
     branch's bad share lies within two standard errors of the pooled share.
-    Templates without labels are never rejected: their neighbours say nothing
-    about them.
+    Templates without labels have no row: their neighbours say nothing about
+    them.
     """
     per = (labelled.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
            .where("labels > 0"))
@@ -88,28 +96,29 @@ def bad_templates(labelled: DataFrame) -> DataFrame:
     prior = (F.col("host_bad") + PRIOR * PRIOR_WEIGHT) / (F.col("host_labels") + PRIOR_WEIGHT)
     bad, labels = (F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name)) for name in ("bad", "labels"))
     return (per.join(families, ["host", "family"]).join(hosts, "host")
-            .withColumn("purity", (bad + prior * PRIOR_WEIGHT) / (labels + PRIOR_WEIGHT))
-            .where("purity >= 0.5").select("host", "template", "purity"))
+            .select("host", "template", ((bad + prior * PRIOR_WEIGHT) / (labels + PRIOR_WEIGHT)).alias("purity")))
 
 
 def filter_urls(pages: DataFrame, bad: Column, rules: dict[str, str]) -> DataFrame:
     """Judge every url: page_id, host, path, rule, template, purity and verdict, one row per input row.
 
-    ``bad`` labels a url by its ``host``, ``path`` and ``rule``: true, false or
-    null for unlabelled.  A url that a rule fits gets the rule's verdict, the
-    others that of their template.  Null and malformed urls have an empty host
-    and path and are allowed.
+    ``bad`` labels a page by its columns and its ``host``, ``path`` and
+    ``rule``: true, false or null for unlabelled.  A url that a rule fits gets
+    the rule's verdict, the others that of their template.  ``purity`` is the
+    template's share of bad labels, null without any.  Null and malformed urls
+    have an empty host and path, and a template of their own.
     """
     host, path = url_parts(F.col("url"))
-    judged = (pages.select("page_id", host.alias("host"), path.alias("path"))
-              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)))
+    judged = (pages.withColumns({"host": host, "path": path})
+              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+              .select("page_id", "host", "path", "rule", bad.alias("label")))
     work = WorkTables(pages.sparkSession)
-    paths = work.save(judged.withColumn("label", bad).groupBy("host", "path").agg(
+    paths = work.save(judged.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("label").alias("labels"), F.count_if("label").alias("bad")), "url-paths")
     templates = work.save(path_templates(paths), "url-templates")
-    rejected = bad_templates(paths.join(templates, ["host", "path"]))
-    by_template = templates.join(rejected, ["host", "template"], "left")
-    verdict = F.when(F.col("purity").isNotNull(), "block").otherwise("allow")
+    purity = template_purity(paths.join(templates, ["host", "path"]))
+    by_template = templates.join(purity, ["host", "template"], "left")
+    verdict = F.when(F.col("purity") >= 0.5, "block").otherwise("allow")
     by_rule = F.create_map(*[F.lit(text) for rule in rules.items() for text in rule])
     return (judged.join(by_template, ["host", "path"], "left")
             .select("page_id", "host", "path", "rule",
@@ -118,11 +127,5 @@ def filter_urls(pages: DataFrame, bad: Column, rules: dict[str, str]) -> DataFra
 
 
 def filter_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge the url of every page of the folder.
-
-    Pages that a rule allows are the good examples, and the other pages of
-    hosts with a listed word the bad ones.
-    """
-    allowed = F.col("rule").isin([rule for rule, said in RULES.items() if said == "allow"])
-    bad = F.when(allowed, False).when(F.col("host").rlike("|".join(LISTED)), True)
-    return filter_urls(read(spark, folder, "pages"), bad, RULES)
+    """Judge the url of every page of the folder, with its pages' texts as examples."""
+    return filter_urls(read(spark, folder, "pages"), junk_label(F.col("html")), RULES)

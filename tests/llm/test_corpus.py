@@ -112,7 +112,7 @@ def test_url_parts_rules_and_templates(spark):
     assert {(r.template, r.verdict) for r in rows[9:] if r.path.startswith("/en")} == {("/en/*", "block")}
 
 
-def test_templates_are_judged_by_their_own_labels(spark, tmp_path):
+def test_templates_are_judged_by_their_own_labels(spark):
     urls = [f"http://spam.example.org/{part}/{i}" for part in ("fr", "en") for i in range(9)]
     urls += [f"http://shop.example.com/{part}/{i}" for part in ("ads", "help", "news") for i in range(9)]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
@@ -121,9 +121,6 @@ def test_templates_are_judged_by_their_own_labels(spark, tmp_path):
     assert {(r.template, r.verdict) for r in rows} == {("/ads/*", "block"), ("/help/*", "allow"), ("/news/*", "allow")}
     only_bad = url_filter.filter_urls(pages.where("page_id >= 18"), F.when(label, True), {"none.example/": "block"}).collect()
     assert {(r.template, r.verdict) for r in only_bad} == {("/ads/*", "block"), ("/help/*", "allow"), ("/news/*", "allow")}
-    pages.write.parquet(f"{tmp_path}/pages.parquet")
-    rows = url_filter.filter_page_urls(spark, str(tmp_path)).where("host = 'spam.example.org'").collect()
-    assert {(r.template, r.purity is None, r.verdict) for r in rows} == {("/fr/*", True, "allow"), ("/en/*", False, "block")}
 
 
 def test_roles_are_recovered_without_markers(spark):
