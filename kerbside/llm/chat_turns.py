@@ -31,9 +31,12 @@ LEADING = r"^\s*([A-Za-z]{1,12})\s*:\s*"
 #: Probability that a marker names the true role.
 MARKER_RIGHT = 0.98
 
-#: Lines that are decoded in one go; a block holds many conversations or a part of one.
+#: Lines that are decoded in one go: some whole conversations or a part of a longer one.
 BLOCK = 2000
 
+#: What tells the turns apart.
+PLACE = ("conv_id", "place", "digest")
+
 #: Length classes of a line, by powers of four of its characters.
 LENGTHS = 8
 
@@ -81,7 +84,7 @@ def observed(turns: DataFrame, work: WorkTables) -> DataFrame:
     offsets = turns.sparkSession.createDataFrame([(part, start) for (part, _), start in zip(sizes, before)],
                                                  "part long, before long")
     return (lines.join(F.broadcast(offsets), "part").withColumn("number", F.col("at") + F.col("before"))
-            .drop("part", "at", "before").withColumn("block", F.floor(F.col("number") / BLOCK)))
+            .drop("part", "at", "before"))
 
 
 def log_shares(counts: pd.DataFrame, shape: tuple[int, int]) -> np.ndarray:
@@ -128,29 +131,49 @@ def best_scores(emit: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return score
 
 
-def states_at_cuts(parts: pd.DataFrame) -> dict[int, int]:
-    """For every block whose last conversation goes on, the state of its last line on the best path."""
-    states = {}
-    for _, own in parts.sort_values("block").groupby("conv_id"):
-        tables = np.array(own["scores"].tolist()).reshape(-1, len(ROLES) + 1, len(ROLES))
-        score, came = tables[0, -1], []
-        for table in tables[1:]:
-            ways = score[:, None] + table[:-1]
-            came.append(ways.argmax(0))
-            score = ways.max(0)
-        state = int(score.argmax())
-        for block, back in zip(own["block"].tolist()[-2::-1], came[::-1]):
-            states[block] = state = int(back[state])
-    return states
+def states_at_cuts(tables: pd.DataFrame) -> pd.DataFrame:
+    """For every part of one conversation, the states of the best path before it and at its end.
+
+    The parts come as their ``best_scores``; -1 stands for no part before and
+    for a free end.
+    """
+    tables = tables.sort_values("part", ignore_index=True)
+    scores = np.array(tables["scores"].tolist()).reshape(-1, len(ROLES) + 1, len(ROLES))
+    score, came = scores[0, -1], []
+    for table in scores[1:]:
+        ways = score[:, None] + table[:-1]
+        came.append(ways.argmax(0))
+        score = ways.max(0)
+    ends = [int(score.argmax())]
+    for back in came[::-1]:
+        ends.append(int(back[ends[-1]]))
+    ends = ends[::-1]
+    return tables[["conv_id", "part"]].assign(before=[-1, *ends[:-1]], after=ends)
+
+
+def blocks_of(lines: DataFrame, work: WorkTables) -> DataFrame:
+    """Lines with the block that they are decoded in, as columns bin and part.
+
+    Whole conversations share a bin by their hash.  One of more than BLOCK lines
+    is a bin of its own, cut into parts; lines without a conversation are dealt
+    by number.
+    """
+    long = work.save(lines.where("conv_id is not null").groupBy("conv_id").agg(F.min("number").alias("start"), F.count("*").alias("n"))
+                     .where(F.col("n") > BLOCK).select("conv_id", "start"), "long-conversations")
+    bins = F.lit(lines.count() // BLOCK + 1)
+    dealt = F.when(F.col("conv_id").isNull(), F.floor(F.col("number") / BLOCK)).otherwise(F.pmod(F.xxhash64("conv_id"), bins))
+    return work.save(lines.join(broadcast_if_small(long), "conv_id", "left").select(
+        *lines.columns, F.when(F.col("start").isNull(), dealt).otherwise(F.col("conv_id")).alias("bin"),
+        F.coalesce(F.floor((F.col("number") - F.col("start")) / BLOCK), F.lit(-1)).alias("part")), "chat-blocks")
 
 
-def recover_roles(lines: DataFrame) -> DataFrame:
+def recover_roles(lines: DataFrame, work: WorkTables) -> DataFrame:
     """conv_id, place, digest and the index of the recovered role.
 
-    Conversations that lie in several blocks are first reduced to the best
-    scores of each part.  Combined in order, these give the states at the cuts,
-    and with them every block yields its part of the best path of the whole.
-    Lines without a conversation stand alone.
+    The parts of a long conversation are first reduced to their best scores.
+    Combined in order, these give the states at the cuts, and with them every
+    part yields its piece of the best path of the whole.  Lines without a
+    conversation stand alone.
     """
     moves, lengths, asks = learn(lines)
     wrong = math.log((1 - MARKER_RIGHT) / (len(ROLES) - 1))
@@ -164,32 +187,29 @@ def recover_roles(lines: DataFrame) -> DataFrame:
 
     def reduce(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number", ignore_index=True)
-        return rows[["conv_id", "block"]][:1].assign(scores=[best_scores(emissions(rows), moves).ravel().tolist()])
-
-    ends = lines.where(F.col("number") % BLOCK == BLOCK - 1).select("conv_id", (F.col("number") + 1).alias("number"))
-    cut = lines.where(F.col("number") % BLOCK == 0).join(ends, ["conv_id", "number"]).select("conv_id").distinct()
-    parts = (lines.join(broadcast_if_small(cut), "conv_id", "left_semi").groupBy("conv_id", "block")
-             .applyInPandas(reduce, "conv_id long, block long, scores array<double>").toPandas())
-    states = np.full(lines.count() // BLOCK + 2, -1, np.int8)
-    for block, state in states_at_cuts(parts).items():
-        states[block] = state
+        return rows[["conv_id", "part"]][:1].assign(scores=[best_scores(emissions(rows), moves).ravel().tolist()])
 
     def decode(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("number", ignore_index=True)
-        emit, block, alone = emissions(rows), int(rows["block"][0]), rows["alone"]
-        first = rows["conv_id"].diff().ne(0) | alone | alone.shift(fill_value=False)
+        emit, alone = emissions(rows), rows["alone"]
+        first = rows["conversation"].diff().ne(0) | alone | alone.shift(fill_value=False)
         bounds = [*np.flatnonzero(first), len(rows)]
-        roles = []
-        for a, b in zip(bounds, bounds[1:]):
-            start = np.zeros(len(ROLES)) if alone[a] else moves[states[block - 1] if a == 0 else -1]
-            roles.append(best_roles(emit[a:b], moves[:-1], start, int(states[block]) if b == len(rows) else -1))
-        rows["role"] = np.concatenate(roles)
+        before, after = int(rows["before"][0]), int(rows["after"][0])
+        rows["role"] = np.concatenate([
+            best_roles(emit[a:b], moves[:-1], np.zeros(len(ROLES)) if alone[a] else moves[before], after)
+            for a, b in zip(bounds, bounds[1:])])
         return rows[["number", "role"]]
 
+    lines = blocks_of(lines, work)
+    tables = (lines.where("part >= 0").groupBy("conv_id", "part")
+              .applyInPandas(reduce, "conv_id long, part long, scores array<double>"))
+    cuts = work.save(tables.groupBy("conv_id").applyInPandas(states_at_cuts, "conv_id long, part long, before int, after int"), "chat-cuts")
     # Without nulls, pandas keeps large ids exact.
-    whole = lines.select("number", "block", "length", "asks", "marker", F.col("conv_id").isNull().alias("alone"),
-                         F.coalesce("conv_id", F.lit(0)).alias("conv_id"))
-    return (whole.groupBy("block").applyInPandas(decode, "number long, role int")
+    whole = lines.join(broadcast_if_small(cuts), ["conv_id", "part"], "left").select(
+        "number", "bin", "part", "length", "asks", "marker", F.col("conv_id").isNull().alias("alone"),
+        F.coalesce("conv_id", F.lit(0)).alias("conversation"),
+        *[F.coalesce(name, F.lit(-1)).alias(name) for name in ("before", "after")])
+    return (whole.groupBy("bin", "part").applyInPandas(decode, "number long, role int")
             .join(lines.select("number", "conv_id", "place", "digest"), "number").drop("number"))
 
 
@@ -202,10 +222,10 @@ def format_turns(turns: DataFrame) -> DataFrame:
     """
     work = WorkTables(turns.sparkSession)
     turns = turns.select("conv_id", "turn", "role", "text")
-    roles = recover_roles(observed(turns, work))
+    roles = recover_roles(observed(turns, work), work)
     roles = (roles.groupBy("conv_id", "place", "digest").agg(F.min("role").alias("state"))
-             .withColumnsRenamed({name: f"of_{name}" for name in ("conv_id", "place", "digest")}))
-    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in ("conv_id", "place", "digest")]
+             .withColumnsRenamed({name: f"of_{name}" for name in PLACE}))
+    same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in PLACE]
     text = F.coalesce("text", F.lit(""))
     role = role_name(F.col("state"))
     said = F.when(leading_role(text).isNotNull(), F.regexp_replace(text, LEADING, "")).otherwise(text)
@@ -215,6 +235,37 @@ def format_turns(turns: DataFrame) -> DataFrame:
                     F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), said, F.lit("<|im_end|>")).alias("rendered")))
 
 
+def hidden_turn_accuracy(turns: DataFrame, groups: int = 3) -> DataFrame:
+    """How many speakers are recovered when their markers are missing, by role.
+
+    The turns are dealt to ``groups`` by conversation and number.  Each group in
+    turn has its roles hidden, and they are recovered from the texts, the order
+    and the other roles.  Returns role, turns, recovered and share; rows without
+    a role are context only, and a role that no one recovers, such as one
+    written in capitals, has a share of 0.
+    """
+    work = WorkTables(turns.sparkSession)
+    group = F.pmod(F.xxhash64("conv_id", "turn"), F.lit(groups))
+    turns = turns.select("conv_id", "turn", "role", "text", group.alias("of"))
+    judged = None
+    for hidden in range(groups):
+        shown = turns.withColumn("role", F.when(F.col("of") != hidden, F.col("role")))
+        roles = (recover_roles(observed(shown, work), work).groupBy("conv_id", "place", "digest")
+                 .agg(role_name(F.min("role")).alias("found")).withColumnsRenamed({name: f"of_{name}" for name in PLACE}))
+        same = [F.col(name).eqNullSafe(F.col(f"of_{name}")) for name in PLACE]
+        own = work.save(keyed(turns.where((F.col("of") == hidden) & F.col("role").isNotNull())).join(roles, same)
+                        .groupBy("role").agg(F.count("*").alias("turns"), F.count_if(F.col("found") == F.col("role")).alias("recovered")),
+                        f"judged-{hidden}")
+        judged = own if judged is None else judged.unionByName(own)
+    return (judged.groupBy("role").agg(F.sum("turns").alias("turns"), F.sum("recovered").alias("recovered"))
+            .withColumn("share", F.col("recovered") / F.col("turns")))
+
+
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Render every turn of the folder's conversations."""
     return format_turns(read(spark, folder, "conversations"))
+
+
+def conversation_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Recovered speakers among the folder's conversations, by role."""
+    return hidden_turn_accuracy(read(spark, folder, "conversations"))
