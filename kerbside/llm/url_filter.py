@@ -100,7 +100,7 @@ def template_purity(labelled: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, bad: Column, rules: dict[str, str]) -> DataFrame:
-    """Judge every url: page_id, host, path, rule, template, purity and verdict, one row per input row.
+    """Judge every url: page_id, host, path, rule, verdict, template and purity, one row per input row.
 
     ``bad`` labels a page by its columns and its ``host``, ``path`` and
     ``rule``: true, false or null for unlabelled.  A url that a rule fits gets
