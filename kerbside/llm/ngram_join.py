@@ -3,16 +3,21 @@
 Two texts are linked when their sets of five-word shingles have a Jaccard
 similarity of 0.8 or more.  To find candidates, sets are split again and again
 by a sampled shared shingle: each takes the path of its least shingles under a
-series of random orders, and similar sets tend to take the same path.  A path
-is followed further only where many sets are on it.  The runs are repeated with
-other orders until the wanted recall is reached.  Sets that met on any path
-form clusters, and within them all pairs are compared exactly.
+series of random orders, and similar sets tend to take the same path.  Texts on
+one path form a bucket.  All pairs of a small bucket are compared; a large one
+that holds more than near copies of one text is split further, in several ways.
+The runs are repeated with other orders until the wanted recall is reached.
+
+Within buckets, texts are compared by their sketches, the least shingles under
+all orders.  Only pairs that these confirm are connected into clusters, so texts
+that just share a template stay apart.  Exact sets decide within clusters.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,22 +32,39 @@ from .tables import broadcast_if_small, read
 
 WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 
-#: Shingles on a path, and on the longer path of sets whose path holds more than CROWD.
-SHORT, LONG, CROWD = 4, 6, 64
+#: Shingles on a path, further ones at each split of a large bucket, and the ways in which it is split.
+STEPS, MORE, WAYS = 4, 2, 3
 
-#: Texts that are compared with each other in one go; larger clusters are compared block by block.
-BLOCK = 2000
+#: Texts in a bucket whose pairs are all compared.
+CROWD = 64
+
+#: Differing part of two sketches up to which one text stands for the other while a large bucket is split.
+SPARE = 0.1
+
+#: Texts and shingles that are compared with each other in one go; larger clusters are compared block by block.
+BLOCK, BLOCK_SHINGLES = 2000, 1_000_000
+
+#: Rows of buckets that a task compares at once.
+PACK = 20_000
 
 #: Bytes of text that a task turns into shingles at once.
 SLICE = 250_000
 
 
 def runs_for(recall: float, similarity: float) -> int:
-    """Runs until a pair of just this similarity has shared a path with probability ``recall``.
+    """Runs until a pair of just this similarity has met in a small bucket with probability ``recall``.
 
-    They suffice for pairs that have to agree on the longer path in every run.
+    A pair in a large bucket gets lost when it parts in every way of a split, there or at a later one.
     """
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** LONG))
+    lost = 0.0
+    for _ in range(50):
+        lost = (1 - similarity ** MORE * (1 - lost)) ** WAYS
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** STEPS * (1 - lost)))
+
+
+def likely_share(similarity: float, orders: int) -> float:
+    """Equal part of two sketches that all but one in 30,000 pairs of this similarity reach."""
+    return similarity - 4 * math.sqrt(similarity * (1 - similarity) / orders)
 
 
 def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]:
@@ -56,43 +78,114 @@ def text_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, list[bytes]]]
             start, size, texts = at + 1, 0, []
 
 
-def text_paths(docs: DataFrame, runs: int, words: int, seed: int) -> DataFrame:
-    """doc_id, a digest of the words, and the short and long path of every run; no paths without words.
-
-    Every step of every run has an order of its own, so that runs are independent.
-    """
-    rng = np.random.default_rng(seed)
-    factors = rng.integers(0, 1 << 63, LONG, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-
-    def paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_sketches(docs: DataFrame, orders: int, words: int, seed: int) -> DataFrame:
+    """doc_id, a digest of the words, and two bytes of the least shingle under every order; null without words."""
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
                 hashes, counts = shingles(texts, words)
-                least = min_hashes(hashes, counts, runs * LONG, seed)
-                steps = least.reshape(-1, runs, LONG).astype(np.uint64) * factors
-                steps ^= steps >> np.uint64(32)
-                path = np.cumsum(steps * factors, axis=2) + np.arange(runs, dtype=np.uint64)[:, None] * factors[0]
-                path ^= path >> np.uint64(30)
-                offsets = np.concatenate([[0], np.cumsum(counts > 0)]).astype(np.int32) * runs
-                lists = [pa.ListArray.from_arrays(offsets, np.ascontiguousarray(path[:, :, depth - 1]).view(np.int64).reshape(-1))
-                         for depth in (SHORT, LONG)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(digests(texts), pa.binary()), *lists],
-                                                 names=["doc_id", "digest", "short", "long"])
+                least = iter(min_hashes(hashes, counts, orders, seed).astype(np.uint16))
+                own = [next(least).tobytes() if count else None for count in counts]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(digests(texts), pa.binary()), pa.array(own, pa.binary())],
+                    names=["doc_id", "digest", "sketch"])
         pa.default_memory_pool().release_unused()
 
-    return docs.select("doc_id", "text").mapInArrow(
-        paths, "doc_id long, digest binary, short array<long>, long array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketches, "doc_id long, digest binary, sketch binary")
+
 
+def first_paths(texts: DataFrame, runs: int) -> DataFrame:
+    """text_id and its path in every run."""
+    run = texts.select("text_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    own = F.substring("sketch", F.col("run") * (2 * STEPS) + 1, F.lit(2 * STEPS))
+    return run.select("text_id", F.xxhash64("run", own).alias("path"))
 
-def meetings(texts: DataFrame, work: WorkTables) -> DataFrame:
-    """Edges (a, b) from every text to the first one on each of its paths."""
-    steps = texts.select("text_id", F.explode(F.arrays_zip("short", "long")).alias("p")).select("text_id", "p.*")
-    crowded = work.save(steps.groupBy("short").agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
-                        .select("short", F.lit(True).alias("crowded")), "crowded-paths")
-    on = (steps.join(broadcast_if_small(crowded), "short", "left")
-          .select("text_id", F.when(F.col("crowded"), F.col("long")).otherwise(F.col("short")).alias("path")))
-    first = on.groupBy("path").agg(F.min("text_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return on.join(first, "path").where("text_id != first").select(F.col("text_id").alias("a"), F.col("first").alias("b")).distinct()
+
+def longer_paths(rows: DataFrame, orders: int) -> DataFrame:
+    """text_id and the paths that follow from each of its paths, by further orders that the path itself chooses."""
+    ways = rows.select("text_id", "path", "sketch", F.explode(F.sequence(F.lit(1), F.lit(WAYS))).alias("way"))
+    steps = [F.substring("sketch", (F.pmod(F.xxhash64("path", "way", F.lit(step)), F.lit(orders)) * 2 + 1).cast("int"), F.lit(2))
+             for step in range(MORE)]
+    return ways.select("text_id", F.xxhash64("path", "way", *steps).alias("path"))
+
+
+def buckets(rows: DataFrame, work: WorkTables, name: str) -> DataFrame:
+    """The rows (text_id, path) of paths with several texts, and their number n; equal buckets stay once."""
+    held = (rows.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("text_id")).alias("texts")).where("n > 1")
+            .groupBy("n", "texts").agg(F.min("path").alias("path")))
+    kept = work.save(held.select("path", "n"), "kept-paths")
+    found = work.save(rows.join(broadcast_if_small(kept), "path"), name)
+    work.drop("kept-paths")
+    return found
+
+
+def sketch_matrix(sketches: pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches), np.uint16).reshape(len(sketches), -1)
+
+
+def bucket_links(small: DataFrame, texts: DataFrame, share: float) -> DataFrame:
+    """Edges (a, b) that connect the texts of small buckets whose sketches agree in at least this share."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["path", "text_id"])
+        path, ids, sketch = rows["path"].to_numpy(), rows["text_id"].to_numpy(), sketch_matrix(rows["sketch"])
+        left, right = [], []
+        for lag in range(1, len(rows)):
+            at = np.flatnonzero(path[lag:] == path[:-lag])
+            if not len(at):
+                break
+            at = at[(sketch[at] == sketch[at + lag]).mean(1) >= share]
+            left.append(at)
+            right.append(at + lag)
+        first, before = np.arange(len(rows)), None
+        if left:
+            a, b = np.concatenate(left), np.concatenate(right)
+            while before is None or (first != before).any():
+                before = first.copy()
+                least = np.minimum(first[a], first[b])
+                np.minimum.at(first, a, least)
+                np.minimum.at(first, b, least)
+        linked = first != np.arange(len(rows))
+        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]}).drop_duplicates()
+
+    packs = max(1, small.count() // PACK)
+    return (small.join(texts, "text_id").select("path", "text_id", "sketch", F.pmod(F.xxhash64("path"), F.lit(packs)).alias("pack"))
+            .groupBy("pack").applyInPandas(compare, "a long, b long"))
+
+
+def equal_share(one: pd.Series, other: pd.Series) -> pd.Series:
+    return pd.Series((sketch_matrix(one) == sketch_matrix(other)).mean(1) if len(one) else [], dtype=float)
+
+
+def meetings(texts: DataFrame, runs: int, similarity: float, work: WorkTables) -> DataFrame:
+    """Edges (a, b) that connect all texts likely to have this similarity.
+
+    In a large bucket every text is compared with the first one.  If all are
+    alike, the bucket is done.  Otherwise it is split, without the texts that are
+    nearly equal to the first: whatever is similar to them is connected to it too,
+    since the differing parts of sketches obey the triangle inequality.
+    """
+    orders = runs * STEPS
+    share = likely_share(similarity, orders)
+    reach = share - SPARE
+    rows, edges = first_paths(texts, runs), []
+    while True:
+        met = buckets(rows, work, f"met-{len(edges)}")
+        edges.append(work.save(bucket_links(met.where(F.col("n") <= CROWD), texts, share), f"edges-{len(edges)}"))
+        large = met.where(F.col("n") > CROWD)
+        if large.isEmpty():
+            break
+        large = large.join(texts, "text_id").select("path", "text_id", "sketch")
+        first = work.save(large.groupBy("path").agg(F.min(F.struct("text_id", "sketch")).alias("first")), "first-texts")
+        judged = work.save(large.join(broadcast_if_small(first, 50_000), "path").select(
+            "path", "text_id", F.col("first.text_id").alias("first"),
+            F.pandas_udf(equal_share, "double")("sketch", "first.sketch").alias("share")), f"judged-{len(edges)}")
+        edges.append(judged.where((F.col("share") >= reach) & (F.col("text_id") != F.col("first")))
+                     .select(F.col("text_id").alias("a"), F.col("first").alias("b")))
+        mixed = work.save(judged.groupBy("path").agg(F.min("share").alias("least")).where(F.col("least") < reach)
+                          .select("path"), f"mixed-{len(edges)}")
+        rest = judged.where(F.col("share") < 1 - SPARE).join(broadcast_if_small(mixed), "path", "left_semi")
+        rows = longer_paths(rest.join(texts, "text_id"), orders)
+    return reduce(DataFrame.unionByName, edges).distinct()
 
 
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -117,12 +210,14 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
 def exact_links(sets: DataFrame, similarity: float) -> DataFrame:
     """doc_id, its component's first text within the block, and the documents linked there.
 
-    Small clusters share a task.  A cluster of more than BLOCK texts is cut into
-    blocks, and every pair of blocks is compared once.
+    Small clusters share a task.  A cluster of more than BLOCK texts or
+    BLOCK_SHINGLES shingles is cut into blocks, and every pair of blocks is
+    compared once.
     """
-    sizes = sets.groupBy("cluster").agg(F.count("*").alias("size"))
-    packs = max(1, sets.count() * 2 // BLOCK)
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    fill = F.greatest(F.count("*") / BLOCK, F.sum(F.size("shingles")) / BLOCK_SHINGLES)
+    sizes = sets.groupBy("cluster").agg(F.ceil(fill).cast("int").alias("blocks"))
+    packs = math.ceil(2 * (sets.agg(fill).first()[0] or 1))
+    blocks = F.col("blocks")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
     placed = (sets.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
               .withColumn("pack", F.when(blocks > 1, F.col("cluster")).otherwise(
@@ -154,22 +249,26 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILA
     among them with the same words), one row per document; a repeated row
     counts once.  Null texts and texts without words are alone in their class.
     """
-    work = WorkTables(docs.sparkSession)
-    paths = work.save(text_paths(docs, runs_for(recall, similarity), words, seed), "text-paths")
-    paths = paths.withColumn("digest", F.when(F.size("short") > 0, F.col("digest")).otherwise(
+    work, runs = WorkTables(docs.sparkSession), runs_for(recall, similarity)
+    sketches = work.save(text_sketches(docs, runs * STEPS, words, seed), "text-sketches")
+    sketches = sketches.withColumn("digest", F.when(F.col("sketch").isNotNull(), F.col("digest")).otherwise(
         F.col("doc_id").cast("string").cast("binary")))
-    own = paths.select("doc_id", "digest").distinct()
+    own = sketches.select("doc_id", "digest").distinct()
     copies = work.save(own.groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("weight")), "texts")
-    texts = paths.join(copies.select(F.col("text_id").alias("doc_id"), "digest"), ["doc_id", "digest"])
-    edges = meetings(texts.select(F.col("doc_id").alias("text_id"), "short", "long"), work)
+    texts = work.save(sketches.where("sketch is not null").withColumnRenamed("doc_id", "text_id")
+                      .join(copies.select("text_id", "digest"), ["text_id", "digest"])
+                      .select("text_id", "sketch").dropDuplicates(["text_id"]), "distinct-sketches")
+    found = WorkTables(docs.sparkSession)
+    edges = meetings(texts, runs, similarity, found)
     met = connected_components(edges, work, "clusters")
+    found.close()
     met = met.unionByName(met.select(F.col("root").alias("node"), "root").distinct())
     clusters = work.save(met.join(copies.select(F.col("text_id").alias("node"), "weight"), "node")
                          .select(F.col("node").alias("doc_id"), F.col("root").alias("cluster"), "weight"), "cluster-texts")
     members = docs.select("doc_id", "text").join(broadcast_if_small(clusters), "doc_id")
     sets = work.save(shingle_sets(members, words), "shingle-sets")
     links = work.save(exact_links(sets, similarity), "links")
-    work.drop("shingle-sets", "clusters", "cluster-texts", "crowded-paths")
+    work.drop("shingle-sets", "clusters", "cluster-texts", "distinct-sketches")
     classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), work, "classes")
     found = (links.groupBy("doc_id").agg(F.sum("links").alias("links"))
              .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.components import connected_components
 from kerbside.llm.exact_copies import find_copies
-from kerbside.llm.ngram_join import join_similar
+from kerbside.llm.ngram_join import STEPS, join_similar, meetings, runs_for, text_sketches
 from kerbside.llm.shingles import roots, similar_sets
 from kerbside.llm.tables import without_rows
 from kerbside.session import WorkTables
@@ -135,3 +135,32 @@ def test_only_rows_repeated_in_full_are_dropped(spark):
     decided = spark.createDataFrame([(1, False), (2, True), (2, False), (3, True)], "doc_id long, gone boolean")
     kept = without_rows(docs, decided, F.col("gone")).collect()
     assert sorted(r.text for r in kept) == ["a", "b", "c", "d", "e"]
+
+
+def test_texts_that_share_a_template_stay_apart(spark):
+    """Pages of one site share half of their words; only the near copies among them are connected."""
+    template, texts = prose(0, 100), []
+    for page in range(1500):
+        texts.append(f"{template} {prose(page + 1, 100)}")
+    texts += [text + " end" for text in texts[:40]]
+    table = documents(spark, texts).selectExpr("doc_id", "text")
+    runs, work = runs_for(0.9999, 0.8), WorkTables(spark)
+    sketches = text_sketches(table, runs * STEPS, 5, 5).selectExpr("doc_id as text_id", "sketch")
+    edges = {(min(r), max(r)) for r in meetings(work.save(sketches, "sketches"), runs, 0.8, work).collect()}
+    assert edges == {(page, 1500 + page) for page in range(40)}
+
+
+def test_buckets_of_near_copies_and_strangers_lose_no_link(spark, monkeypatch):
+    """Versions of a few texts that also share a passage with each other; large buckets hold several of them."""
+    monkeypatch.setattr("kerbside.llm.ngram_join.CROWD", 5)
+    monkeypatch.setattr("kerbside.llm.ngram_join.BLOCK_SHINGLES", 3000)
+    rng, passage, texts = random.Random(1), prose(0, 80), []
+    for family in range(8):
+        words = prose(family + 1, 80).split()
+        for _ in range(25):
+            own = list(words)
+            for at in rng.sample(range(80), rng.randint(0, 4)):
+                own[at] = f"changed{rng.randrange(9)}"
+            texts.append(" ".join([passage, *own]))
+    found = {r.doc_id: (r.class_id, r.links) for r in join_similar(documents(spark, texts)).collect()}
+    assert found == expected_classes(texts)
