@@ -23,6 +23,7 @@ from .plans import forecast
 from .plans import model as mdl
 from .plans import occupancy
 from .plans import operations as ops
+from .plans import prices, profiles
 from .plans import quality as qa
 from .plans.tables import CleanTables, Window, cut_readings, slice_counts, slice_tables, tag_windows
 from .schemas import FEATURES, TARGET
@@ -439,6 +440,15 @@ def tariff_change_effect(spark, landing_dir):
     return occupancy.tariff_change_effect(clean_tariffs(spark, landing_dir), utilisation_target(spark, landing_dir))
 
 
+def price_at_reading_time(spark, landing_dir):
+    t = _tables(spark, landing_dir)
+    return prices.price_at_reading_time(fx.normalize_inputs(t.availability), t.tariffs, t.season_rates)
+
+
+def carpark_profile_groups(spark, landing_dir):
+    return profiles.carpark_profile_groups(utilisation_hour_profile(spark, landing_dir))
+
+
 # ---- model ---------------------------------------------------------------
 
 def train_model(spark, landing_dir):
