@@ -516,6 +516,13 @@ def utilisation_forecast(spark, landing_dir, start: dt.datetime = RUN_TIME):
     return forecast.utilisation_forecast(slice_tables(t, HISTORY_START, start), model, start)
 
 
+def parking_for_visitors(spark, landing_dir, start: dt.datetime = RUN_TIME):
+    """Where to park near each attraction listed before ``start``, for every hour of the day from then on."""
+    t = _tables(spark, landing_dir)
+    listed = t.attractions.filter(F.col("datetime") < F.lit(start).cast("timestamp_ntz"))
+    return forecast.parking_for_visitors(listed, t.tariffs, utilisation_forecast(spark, landing_dir, start), start)
+
+
 def evaluate_model(spark, landing_dir):
     return mdl.evaluate(predict_utilisation(spark, landing_dir))
 
