@@ -31,8 +31,8 @@ def project_coordinates(coordinates: DataFrame, column: str = "coordinates") ->
     return with_grid_latlon(staged, "_gx", "_gy").drop("_gx", "_gy")
 
 
-def clean_availability(lot_readings: DataFrame) -> DataFrame:
-    """Car-lot readings: typed lots, point, local time, date, clock text, region."""
+def clean_availability(lot_readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Car-lot readings: typed lots, point, local time, date, clock text, region, and the columns to keep as they are."""
     cars = lot_readings.filter(F.col("lotType") == F.lit("C"))
     located = with_point(cars)
     stamped = located.withColumn("datetime", whole_second(F.col("fetched_at")))
@@ -42,7 +42,7 @@ def clean_availability(lot_readings: DataFrame) -> DataFrame:
         "latitude", "longitude", "datetime",
         F.to_date("datetime").alias("date"),
         F.date_format("datetime", "HH:mm:ss").alias("time"),
-        region(F.col("latitude"), F.col("longitude")).alias("region"))
+        region(F.col("latitude"), F.col("longitude")).alias("region"), *keep)
 
 
 def clean_tariffs(tariff_rows: DataFrame) -> DataFrame:
