@@ -5,14 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import connected_components
 from kerbside.llm.exact_copies import find_copies
-from kerbside.llm.ngram_join import join_similar
+from kerbside.llm.ngram_join import SHORT, clusters_on_paths, join_similar, likely_clusters, runs_for, text_paths
 from kerbside.llm.shingles import roots, similar_sets
 from kerbside.llm.tables import without_rows
 from kerbside.session import WorkTables
@@ -80,17 +80,42 @@ def test_near_duplicates_match_all_pairs(spark):
     assert found == expected_classes(texts)
 
 
-def test_pairs_on_crowded_paths_are_found(spark, monkeypatch):
-    """Pairs of just the wanted similarity that share a passage with all other texts."""
-    monkeypatch.setattr("kerbside.llm.ngram_join.CROWD", 1)
+def test_pairs_on_longer_paths_are_found(spark, monkeypatch):
+    """Pairs of just the wanted similarity that share a passage with all other texts; every cluster is split again."""
+    monkeypatch.setattr("kerbside.llm.ngram_join.BLOCK", 1)
+    monkeypatch.setattr("kerbside.llm.ngram_join.ALIKE", 9)
     passage, texts = prose(0, 30), []
     for pair in range(600):
         own = prose(pair + 1, 160).split()
         texts += [" ".join([passage, *own[:end]]) for end in (123, 160)]
-    found = {r.doc_id: r.links for r in join_similar(documents(spark, texts)).collect()}
     sets = [shingle_set(text) for text in texts[:2]]
     assert 0.8 <= len(sets[0] & sets[1]) / len(sets[0] | sets[1]) < 0.81
-    assert [i for i in range(len(texts)) if found[i] != 1] == []
+    docs, work = documents(spark, texts), WorkTables(spark)
+    paths = work.save(text_paths(docs, runs_for(0.9999, 0.8, SHORT), SHORT, 5, 5), "paths").select("doc_id", "paths")
+    clusters = {r.doc_id: r.cluster for r in likely_clusters(docs, paths, 5, 0.8, 0.9999, 6, work).collect()}
+    assert "longer-paths" in work.paths
+    assert [i for i in range(0, len(texts), 2) if clusters.get(i, -1) != clusters.get(i + 1)] == []
+
+
+def test_texts_that_share_a_template_stay_apart(spark, monkeypatch):
+    """Pages of one site share half of their words; clusters stay small, and near copies among them are found."""
+    monkeypatch.setattr("kerbside.llm.ngram_join.BLOCK", 300)
+    template = prose(0, 100)
+    texts = [f"{template} {prose(page + 1, 100)}" for page in range(1500)]
+    texts += [text + " end" for text in texts[:40]]
+    docs, work = documents(spark, texts), WorkTables(spark)
+    paths = work.save(text_paths(docs, runs_for(0.9999, 0.8, SHORT), SHORT, 5, 5), "paths").select("doc_id", "paths")
+    at_first = clusters_on_paths(paths, work, "first").groupBy("cluster").count().agg(F.max("count")).first()[0]
+    clusters = {r.doc_id: r.cluster for r in likely_clusters(docs, paths, 5, 0.8, 0.9999, 6, work).collect()}
+    assert at_first > 500 and max(Counter(clusters.values()).values()) < 30
+    assert all(clusters[page] == clusters[1500 + page] for page in range(40))
+
+
+def test_repeated_rows_link_once(spark):
+    words = prose(3, 80)
+    docs = documents(spark, [words, words + " more", words + " other"])
+    found = join_similar(docs.unionByName(docs)).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0, 2, 0), (1, 0, 2, 0), (2, 0, 2, 0)]
 
 
 def test_clusters_larger_than_a_block(spark, monkeypatch):
