@@ -63,6 +63,25 @@ def _seen_from(lon: Column, width: Column | float) -> Column:
     return F.filter(ways, lambda way: way.isNotNull())
 
 
+def with_cell(points: DataFrame, radius_m: float, lat: str, lon: str) -> DataFrame:
+    """Add the grid cell ``_cy``, ``_cx`` of each point."""
+    return (points.withColumn("_cy", F.floor(F.col(lat) / row_height_deg(radius_m)))
+            .withColumn("_cx", F.floor(F.col(lon) / cell_width_deg(F.col("_cy"), radius_m))))
+
+
+def with_cells_around(context: DataFrame, radius_m: float, lat: str, lon: str) -> DataFrame:
+    """Located context rows, once for each cell ``_cy``, ``_cx`` that may hold points within the radius.
+
+    ``_lon`` is the longitude as counted from that cell.
+    """
+    return (context
+            .filter(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+            .withColumn("_cy", F.explode(_around(F.floor(F.col(lat) / row_height_deg(radius_m)))))
+            .withColumn("_w", cell_width_deg(F.col("_cy"), radius_m))
+            .withColumn("_lon", F.explode(_seen_from(F.col(lon), F.col("_w"))))
+            .withColumn("_cx", F.explode(_around(F.floor(F.col("_lon") / F.col("_w"))))).drop("_w"))
+
+
 def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
               point_lat: str, point_lon: str, ctx_lat: str, ctx_lon: str,
               point_time: str | None = None, ctx_time: str | None = None,
@@ -78,19 +97,11 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     'left' (points without partners kept once, context columns null).
     Rows with a null coordinate (or time) on either side never match.
     """
-    height = row_height_deg(radius_m)
     timed = point_time is not None
     width = max(before_s + after_s, 1.0)
 
-    p = points.withColumns({
-        "_cy": F.floor(F.col(point_lat) / height)}).withColumn(
-        "_cx", F.floor(F.col(point_lon) / cell_width_deg(F.col("_cy"), radius_m)))
-    c = (context
-         .filter(F.col(ctx_lat).isNotNull() & F.col(ctx_lon).isNotNull())
-         .withColumn("_cy", F.explode(_around(F.floor(F.col(ctx_lat) / height))))
-         .withColumn("_w", cell_width_deg(F.col("_cy"), radius_m))
-         .withColumn("_lon", F.explode(_seen_from(F.col(ctx_lon), F.col("_w"))))
-         .withColumn("_cx", F.explode(_around(F.floor(F.col("_lon") / F.col("_w"))))))
+    p = with_cell(points, radius_m, point_lat, point_lon)
+    c = with_cells_around(context, radius_m, ctx_lat, ctx_lon)
     helpers = ["_cy", "_cx"]
     if timed:
         p = p.withColumn("_tb", F.floor(epoch_seconds(F.col(point_time)) / width))
@@ -113,7 +124,7 @@ def near_join(points: DataFrame, context: DataFrame, radius_m: float, *,
     joined = p.join(c, on=[*cond, residual], how=how)
     if distance_col:
         joined = joined.withColumn(distance_col, F.when(F.col(f"_r{keys[0]}").isNotNull(), dist))
-    return joined.drop("_w", "_lon", *helpers, *[f"_r{k}" for k in keys])
+    return joined.drop("_lon", *helpers, *[f"_r{k}" for k in keys])
 
 
 def _safe_radius(lat: Column, cell_deg: float) -> Column:

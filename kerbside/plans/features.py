@@ -5,8 +5,8 @@ Shape of the plan (per window ``win``):
 
 * readings meet their car park's capacity and rate segments (the day cut
   where the rate can change, per hour) in one equi-join;
-* incidents, attractions and rain are resolved per distinct site and hour
-  (see ``site_hours``), and the readings meet them on that key;
+* incidents, attractions and rain are gathered per grid cell and hour (see
+  ``site_hours``), and the readings meet them on that key;
 * holidays are a bounded list of dates, broadcast;
 * the rate imputation mean is a per-window aggregate joined on ``win``.
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import clock_seconds, duration_minutes, seconds_of_day
 from ..schemas import FEATURES, TARGET
-from .site_hours import add_rainfall, mark_recent, sites_of, with_hour
+from .site_hours import PLACE, add_rainfall, mark_recent, with_place
 from .tables import CleanTables
 
 READING_KEYS = ["poll_id", "src_pos", "carparkNo", "datetime"]
@@ -206,20 +206,20 @@ def flag_holidays(readings: DataFrame, holidays: DataFrame) -> DataFrame:
 def with_incident_flag(readings: DataFrame, incidents: DataFrame, radius_m: float = 2000.0,
                        window_h: float = 3.0) -> DataFrame:
     """Readings with ``is_traffic``: an incident within the radius in [t - window, t]."""
-    return mark_recent(with_hour(readings), sites_of(readings), incidents, "incident_time", "is_traffic",
-                       radius_m, window_h).drop("site_hour")
+    return mark_recent(with_place(readings, radius_m), incidents, "incident_time", "is_traffic",
+                       radius_m, window_h).drop(*PLACE)
 
 
 def with_attraction_flag(readings: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
                          window_h: float = 8.0) -> DataFrame:
     """Readings with ``has_nearby_event``: an attraction listed within the radius in [t - window, t]."""
-    return mark_recent(with_hour(readings), sites_of(readings), attractions, "datetime",
-                       "has_nearby_event", radius_m, window_h).drop("site_hour")
+    return mark_recent(with_place(readings, radius_m), attractions, "datetime", "has_nearby_event",
+                       radius_m, window_h).drop(*PLACE)
 
 
 def with_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0) -> DataFrame:
     """Readings with ``rainfall``, the mean of near stations in the two hours around them."""
-    return add_rainfall(with_hour(readings), sites_of(readings), rainfall, radius_m).drop("site_hour")
+    return add_rainfall(with_place(readings, radius_m), rainfall, radius_m).drop(*PLACE)
 
 
 def distinct_stations(rainfall: DataFrame) -> DataFrame:
@@ -229,10 +229,10 @@ def distinct_stations(rainfall: DataFrame) -> DataFrame:
 
 def with_site_context(readings: DataFrame, tables: CleanTables, radius_m: float = 2000.0) -> DataFrame:
     """Readings with ``is_traffic``, ``has_nearby_event`` and ``rainfall``, partitioned once for all three."""
-    sites = sites_of(normalize_inputs(tables.availability))
-    marked = mark_recent(with_hour(readings), sites, tables.incidents, "incident_time", "is_traffic", radius_m, 3.0)
-    marked = mark_recent(marked, sites, tables.attractions, "datetime", "has_nearby_event", radius_m, 8.0)
-    return add_rainfall(marked, sites, tables.rainfall, radius_m).drop("site_hour")
+    placed = with_place(readings, radius_m)
+    marked = mark_recent(placed, tables.incidents, "incident_time", "is_traffic", radius_m, 3.0)
+    marked = mark_recent(marked, tables.attractions, "datetime", "has_nearby_event", radius_m, 8.0)
+    return add_rainfall(marked, tables.rainfall, radius_m).drop(*PLACE)
 
 
 def profiled_readings(tables: CleanTables) -> DataFrame:

@@ -1,10 +1,11 @@
-"""What happens near a site, hour by hour: incidents, attractions and rainfall.
-
-Thousands of readings share a site (a point within a window ``win``), so
-distances are resolved between sites and context places only.  The matches
-become one row per site and hour, which readings meet in left joins on the same
-key.  A single partitioning of the readings thus serves all three features, and
-the hour in the key spreads a site that reports very often.
+"""What happens near a reading: incidents, attractions and rainfall.
+
+What is known of a place is gathered in one row for each grid cell and hour that
+it can matter to.  A reading meets the one row of its own cell and hour, and
+picks from it what is close enough in space and time.  The gathered rows thus
+grow with the context alone, however many sites report from a cell.  A single
+partitioning of the readings serves all three features, and the hour in the key
+spreads a site that reports very often.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.geo import geodesic_m
 from ..functions.parse import epoch_seconds, seconds_interval
-from ..operators.spatial import near_join
+from ..operators.spatial import with_cell, with_cells_around
 
-SITE = ["latitude", "longitude", "win"]
+#: The columns that ``with_place`` adds.
+PLACE = ["_cy", "_cx", "site_hour"]
+KEYS = [*PLACE, "win"]
 HOUR = 3600
 
 
@@ -25,68 +29,82 @@ def hours_reached(time: Column, before_s: float, after_s: float) -> Column:
     return F.sequence(F.floor((seconds - before_s) / HOUR), F.floor((seconds + after_s) / HOUR))
 
 
-def with_hour(readings: DataFrame) -> DataFrame:
-    """Readings with the hour since 1970 that ``site_hour`` joins use."""
-    return readings.withColumn("site_hour", F.floor(epoch_seconds(F.col("datetime")) / HOUR))
+def with_place(readings: DataFrame, radius_m: float) -> DataFrame:
+    """Readings with their grid cell and their hour since 1970."""
+    return (with_cell(readings, radius_m, "latitude", "longitude")
+            .withColumn("site_hour", F.floor(epoch_seconds(F.col("datetime")) / HOUR)))
+
+
+def is_near(spot: Column, radius_m: float) -> Column:
+    """Whether a spot (``lat``, ``lon``) lies within the radius of the reading."""
+    return geodesic_m(F.col("latitude"), F.col("longitude"), spot["lat"], spot["lon"]) <= F.lit(float(radius_m))
 
 
-def sites_of(readings: DataFrame) -> DataFrame:
-    return readings.select(*SITE).distinct()
+def events_by_cell(context: DataFrame, time: str, radius_m: float, window_h: float) -> DataFrame:
+    """Located context rows with the times at which they count, gathered by cell and hour."""
+    seen = (context.where(F.col(time).isNotNull())
+            .groupBy(F.col("latitude").alias("lat"), F.col("longitude").alias("c_lon"), "win",
+                     F.floor(epoch_seconds(F.col(time)) / HOUR))
+            .agg(F.min(time).alias("first"), F.max(time).alias("last")))
+    until = F.col("last") + seconds_interval(window_h * HOUR)
+    return (with_cells_around(seen, radius_m, "lat", "c_lon")
+            .select("_cy", "_cx", "win", F.explode(hours_reached(F.col("last"), 0, window_h * HOUR)).alias("site_hour"),
+                    F.struct("lat", F.col("_lon").alias("lon"), "first", until.alias("until")).alias("event"))
+            .groupBy(*KEYS).agg(F.collect_list("event").alias("events")))
 
 
-def mark_recent(readings: DataFrame, sites: DataFrame, context: DataFrame, time: str, flag: str,
-                radius_m: float, window_h: float) -> DataFrame:
+def mark_recent(readings: DataFrame, context: DataFrame, time: str, flag: str, radius_m: float,
+                window_h: float) -> DataFrame:
     """Add ``flag``: some context row lies within the radius and in [t - window, t].
 
-    ``readings`` come from ``with_hour``.  As the window is an hour or longer,
-    two times per site and hour decide: the first context time in the hour, and
-    the last one before it.
+    ``readings`` come from ``with_place``.  As the window is an hour or longer,
+    the first and the last context time of an hour decide: a reading of the same
+    hour must not be before the first, a later one not past the last's window.
     """
     if window_h < 1:
         raise ValueError("the window must be an hour or longer")
-    places = (context.where(F.col(time).isNotNull())
-              .groupBy(F.col("latitude").alias("c_latitude"), F.col("longitude").alias("c_longitude"), "win",
-                       F.floor(epoch_seconds(F.col(time)) / HOUR).alias("seen_hour"))
-              .agg(F.min(time).alias("first"), F.max(time).alias("last")))
-    near = near_join(sites, places, radius_m, point_lat="latitude", point_lon="longitude",
-                     ctx_lat="c_latitude", ctx_lon="c_longitude", on=["win"])
-    same = F.col("site_hour") == F.col("seen_hour")
-    hours = (near.select(*SITE, "seen_hour", "first", "last",
-                         F.explode(hours_reached(F.col("last"), 0, window_h * HOUR)).alias("site_hour"))
-             .groupBy(*SITE, "site_hour")
-             .agg(F.min(F.when(same, F.col("first"))).alias("first_within"),
-                  F.max(F.when(~same, F.col("last"))).alias("last_before")))
     t = F.col("datetime")
-    recent = (t >= F.col("first_within")) | (t <= F.col("last_before") + seconds_interval(window_h * HOUR))
-    return (readings.join(hours, [*SITE, "site_hour"], "left")
-            .withColumn(flag, F.coalesce(recent, F.lit(False))).drop("first_within", "last_before"))
+    recent = F.exists("events", lambda e: (t >= e["first"]) & (t <= e["until"]) & is_near(e, radius_m))
+    return (readings.join(events_by_cell(context, time, radius_m, window_h), KEYS, "left")
+            .withColumn(flag, F.coalesce(recent, F.lit(False))).drop("events"))
 
 
-def add_rainfall(readings: DataFrame, sites: DataFrame, rainfall: DataFrame, radius_m: float,
-                 before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
-    """Add ``rainfall``: the mean amount of near stations in [t - before, t + after], 0 without any.
+def gauges_by_cell(rainfall: DataFrame, radius_m: float, before_h: float, after_h: float) -> DataFrame:
+    """Rain stations with their positions and amounts, gathered by cell and hour.
 
-    ``readings`` come from ``with_hour``.  A station is near if any of its
-    positions recorded in the window ``win`` is within the radius.  Amounts are
-    summed per station and time first, so an hour holds one entry per reporting
-    time, however often a row is repeated.
+    Amounts are summed per station and time first, so an hour holds one entry
+    per reporting time, however often a row is repeated.  Cells without a drop
+    in reach of an hour are left out, as their mean is 0.
     """
     known = rainfall.where("station_id is not null")
-    stations = known.select("station_id", F.col("latitude").alias("c_latitude"),
-                            F.col("longitude").alias("c_longitude"), "win").distinct()
-    near = (near_join(sites, stations, radius_m, point_lat="latitude", point_lon="longitude",
-                      ctx_lat="c_latitude", ctx_lon="c_longitude", on=["win"])
-            .select(*SITE, "station_id").distinct())
-    sums = (known.where("datetime is not null").groupBy("station_id", "win", F.col("datetime").alias("at"))
-            .agg(F.coalesce(F.sum("rainfall_amount"), F.lit(0.0)).alias("amount"), F.count("rainfall_amount").alias("n")))
+    positions = known.select("station_id", "win", F.col("latitude").alias("lat"), F.col("longitude").alias("c_lon")).distinct()
+    stations = (with_cells_around(positions, radius_m, "lat", "c_lon")
+                .groupBy("station_id", "win", "_cy", "_cx")
+                .agg(F.collect_list(F.struct("lat", F.col("_lon").alias("lon"))).alias("spots")))
+    sums = (known.where("datetime is not null and rainfall_amount is not null")
+            .groupBy("station_id", "win", F.col("datetime").alias("at"))
+            .agg(F.sum("rainfall_amount").alias("amount"), F.count("*").alias("n")))
     by_station = (sums.select("*", F.explode(hours_reached(F.col("at"), after_h * HOUR, before_h * HOUR)).alias("site_hour"))
-                  .groupBy("station_id", "win", "site_hour").agg(F.collect_list(F.struct("at", "amount", "n")).alias("sums")))
-    hours = (near.join(by_station, ["station_id", "win"]).groupBy(*SITE, "site_hour")
-             .agg(F.flatten(F.collect_list("sums")).alias("sums")))
+                  .groupBy("station_id", "win", "site_hour")
+                  .agg(F.collect_list(F.struct("at", "amount", "n")).alias("sums"), F.max(F.col("amount") != 0).alias("wet")))
+    return (stations.join(by_station, ["station_id", "win"]).groupBy(*KEYS)
+            .agg(F.collect_list(F.struct("spots", "sums")).alias("gauges"), F.max("wet").alias("wet"))
+            .where("wet").drop("wet"))
+
+
+def add_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float,
+                 before_h: float = 1.0, after_h: float = 1.0) -> DataFrame:
+    """Add ``rainfall``: the mean amount of near stations in [t - before, t + after], 0 without any.
+
+    ``readings`` come from ``with_place``.  A station is near if any of its
+    positions recorded in the window ``win`` is within the radius.
+    """
     start = F.col("datetime") - seconds_interval(before_h * HOUR)
     end = F.col("datetime") + seconds_interval(after_h * HOUR)
-    in_time = F.filter("sums", lambda s: (s["at"] >= start) & (s["at"] <= end))
-    mean = F.try_divide(F.aggregate(in_time, F.lit(0.0), lambda total, s: total + s["amount"]),
-                        F.aggregate(in_time, F.lit(0).cast("long"), lambda total, s: total + s["n"]))
-    return (readings.join(hours, [*SITE, "site_hour"], "left")
-            .withColumn("rainfall", F.coalesce(mean, F.lit(0.0))).drop("sums"))
+    near = F.filter("gauges", lambda g: F.exists(g["spots"], lambda spot: is_near(spot, radius_m)))
+    in_time = F.filter(F.flatten(F.transform(near, lambda g: g["sums"])), lambda s: (s["at"] >= start) & (s["at"] <= end))
+    mean = F.aggregate(in_time, F.struct(F.lit(0.0).alias("amount"), F.lit(0).cast("long").alias("n")),
+                       lambda total, s: F.struct((total["amount"] + s["amount"]).alias("amount"), (total["n"] + s["n"]).alias("n")),
+                       lambda total: F.try_divide(total["amount"], total["n"]))
+    return (readings.join(gauges_by_cell(rainfall, radius_m, before_h, after_h), KEYS, "left")
+            .withColumn("rainfall", F.coalesce(mean, F.lit(0.0))).drop("gauges"))

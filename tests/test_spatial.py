@@ -13,6 +13,7 @@ from kerbside import jobs
 from kerbside.functions.geo import WGS84_A, WGS84_E2, geodesic_m, haversine_m
 from kerbside.operators.spatial import nearest_neighbour
 from kerbside.plans import features as fx
+from kerbside.plans.site_hours import gauges_by_cell
 from kerbside.plans.tables import CleanTables
 
 
@@ -135,6 +136,20 @@ def test_time_windows_include_their_bounds_across_hours(spark):
                     "09:20:30": 1.0, "09:20:29": 0.0, "11:00:00": 2.5, "11:20:31": 4.0}
 
 
+def made_up_context(spark, times: list[str]):
+    """One made-up place with an event and 1 mm of rain at each time."""
+    return spark.createDataFrame([(t, 1.0) for t in times], "t string, rainfall_amount double").select(
+        F.col("t").cast("timestamp_ntz").alias("datetime"), "rainfall_amount", F.lit("S1").alias("station_id"),
+        F.lit(1.301).alias("latitude"), F.lit(103.8).alias("longitude"), F.lit(0).alias("win"))
+
+
+def test_rain_is_gathered_once_per_cell_and_hour_whatever_sites_there_are(spark):
+    rain = made_up_context(spark, ["2025-03-02 10:20:30", "2025-03-02 10:25:30"])
+    got = gauges_by_cell(rain, 2000.0, 1.0, 1.0).collect()
+    assert len(got) == 9 * 3 and all(len(g["sums"]) == 2 for row in got for g in row["gauges"])
+    assert gauges_by_cell(rain.withColumn("rainfall_amount", F.lit(0.0)), 2000.0, 1.0, 1.0).isEmpty()
+
+
 def test_nearest_neighbour_matches_brute_force(spark, tables):
     got = jobs.dash.nearest_carpark(tables.tariffs).toPandas().sort_values("carparkNo")
     pts = got[["latitude", "longitude"]].to_numpy(float)
