@@ -49,6 +49,11 @@ def test_quarantined_and_loaded_readings_are_all_readings(spark, odd_dir, tmp_pa
     assert same(loaded, clean.clean_availability(checked.filter(F.size("reasons") == 0)))
 
 
+def test_a_filter_on_problems_parses_each_point_once(spark, odd_dir):
+    bad = quality.with_problems(Landing(spark, odd_dir).lot_readings).filter(F.size("reasons") > 0)
+    assert bad._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_stored_tables_slice_like_landed_ones_and_read_only_their_days(spark, small_dir, tmp_path):
     assert {row["status"] for row in store.load_all_feeds(spark, small_dir, str(tmp_path)).collect()} == {"success"}
     bounds = "2025-03-01", "2025-03-02"
