@@ -2,9 +2,13 @@
 
 A Bradley-Terry model says that document a is preferred to b with probability
 sigmoid(s(a) - s(b)).  With a linear score s this is a logistic regression on
-feature differences, fitted on pairs of a good and a bad labelled document.
+feature differences, fitted on all pairs of a good and a bad labelled document.
 The learned scores are then cut at the quantile that equals the bad share of
 the labelled rows.
+
+A pair counts by its difference in score only.  So the labelled documents are
+summed up by label and score, in narrow steps, and the sums of all pairs follow
+from those of the steps: every pair counts, yet none is written down.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import WorkTables
 from .tables import per_text, read
 
 SPACES = b" \t\n\x0b\x0c\r"
@@ -29,9 +34,9 @@ MARKS = bytes(set(range(33, 127)) - set(DIGITS + CAPITALS + SMALL + STOPS))
 FEATURES = ("length", "word_length", "capitals", "digits", "stops", "marks", "marked_words", "capital_words",
             "distinct_words", "repeated_lines", "line_words")
 
-#: Labelled rows that the fit reads at most, and the preference pairs drawn from them.
-LABELLED_ROWS = 20_000
-PAIRS = 40_000
+#: Scores are rounded to steps of this width while fitting, and cut off at this value.
+STEP = 1 / 16
+MOST = 30.0
 
 #: Score at the learned cut: documents at or above it are predicted good.
 CUT = 0.3
@@ -54,43 +59,72 @@ def features(text: str | None) -> tuple[float, ...]:
 text_features = per_text(**dict.fromkeys(FEATURES, T.DoubleType()))(features)
 
 
-def fit_pairs(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3, steps: int = 25,
-              seed: int = 9) -> tuple[np.ndarray, float]:
-    """Weights and cut of the linear score from feature rows and their labels.
+def linear(weights: np.ndarray) -> Column:
+    """The weighted sum of the feature columns."""
+    return sum((F.col(name) * F.lit(float(w)) for name, w in zip(FEATURES, weights)), F.lit(0.0))
+
+
+def sums_by_score(rows: DataFrame, weights: np.ndarray) -> dict[bool, tuple[np.ndarray, ...]]:
+    """For good and bad rows: the scores reached, and the number, sums and product sums of their rows."""
+    size = len(FEATURES)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    step = F.round(F.greatest(F.lit(-MOST), F.least(F.lit(MOST), linear(weights))) / STEP).cast("int")
+    found = np.array(rows.groupBy(F.col("good").cast("int"), step).agg(
+        F.count("*"), *[F.sum(name) for name in FEATURES],
+        *[F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i, j in pairs]).collect(), dtype=float)
+    products = np.zeros((len(found), size, size))
+    for at, (i, j) in enumerate(pairs, start=3 + size):
+        products[:, i, j] = products[:, j, i] = found[:, at]
+    return {good: (found[of, 1] * STEP, found[of, 2], found[of, 3:3 + size], products[of])
+            for good in (True, False) for of in [found[:, 0] == good]}
+
+
+def fit_pairs(rows: DataFrame, penalty: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Weights of the linear score from standardised features and the label ``good``.
 
-    Draws pairs of a good and a bad row and minimises the penalised logistic
-    loss of their feature differences by Newton steps.  With one class only
-    there is no pair and every row gets the same score.
+    Minimises the penalised logistic loss of the feature differences of all
+    pairs of a good and a bad row by Newton steps; both kinds must occur.
     """
-    centre, spread = x.mean(0), x.std(0) + 1e-9
-    z, rng = (x - centre) / spread, np.random.default_rng(seed)
-    w = np.zeros(x.shape[1])
-    if good.any() and not good.all():
-        wins, losses = np.flatnonzero(good), np.flatnonzero(~good)
-        apart = z[rng.choice(wins, pairs)] - z[rng.choice(losses, pairs)]
-        for _ in range(steps):
-            lost = 1 / (1 + np.exp(np.clip(apart @ w, -30, 30)))
-            gradient = penalty * w - apart.T @ lost / pairs
-            curve = (apart * (lost * (1 - lost))[:, None]).T @ apart / pairs + penalty * np.eye(len(w))
-            w -= np.linalg.solve(curve, gradient)
-    scores = z @ w
-    cut = float(np.quantile(scores, 1 - good.mean(), method="midpoint")) if w.any() else 0.0
-    return w / spread, cut + float(centre @ (w / spread))
-
-
-def learn_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[np.ndarray, float]:
-    """Weights and cut of the score, learned from at most ``rows`` labelled texts.
-
-    ``labels`` has doc_id and label (1 good, 0 bad); the rows are drawn by a
-    hash of their id.  Without any labelled text all scores come out equal.
+    w = np.zeros(len(FEATURES))
+    for _ in range(steps):
+        sums = sums_by_score(rows, w)
+        (won, n_won, x_won, xx_won), (less, n_less, x_less, xx_less) = sums[True], sums[False]
+        lost = 1 / (1 + np.exp(np.clip(won[:, None] - less[None, :], -MOST, MOST)))
+        doubt, pairs = lost * (1 - lost), n_won.sum() * n_less.sum()
+        gradient = penalty * w - ((lost @ n_less) @ x_won - (n_won @ lost) @ x_less) / pairs
+        mixed = x_won.T @ doubt @ x_less
+        curve = (np.tensordot(doubt @ n_less, xx_won, 1) + np.tensordot(n_won @ doubt, xx_less, 1) - mixed - mixed.T) / pairs
+        change = np.linalg.solve(curve + penalty * np.eye(len(w)), gradient)
+        w = w - change
+        if np.abs(change).max() < 1e-3:
+            break
+    return w
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights and cut of the score, learned from all labelled texts.
+
+    ``labels`` has doc_id and label (1 good, 0 bad).  Without labelled texts of
+    both kinds there is no pair, and all scores come out equal.  Only features,
+    not texts, meet the labels.
     """
-    drawn = labels.where("label is not null").select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    taught = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-              .select("label", text_features("text").alias("f")).select("f.*", "label").collect())
-    if not taught:
+    work = WorkTables(docs.sparkSession)
+    known = labels.where("label is not null").select("doc_id", (F.col("label") > 0.5).alias("good"))
+    taught = work.save(docs.select("doc_id", text_features("text").alias("f")).join(known, "doc_id").select("f.*", "good"),
+                       "labelled-features")
+    n, n_bad, *spans = taught.agg(F.count("*"), F.count_if(~F.col("good")), *[F.avg(name) for name in FEATURES],
+                                  *[F.stddev_pop(name) for name in FEATURES]).first()
+    if not 0 < n_bad < n:
+        work.close()
         return np.zeros(len(FEATURES)), 0.0
-    table = np.array(taught, dtype=float)
-    return fit_pairs(table[:, :-1], table[:, -1] > 0.5)
+    centre, spread = np.array(spans[:len(FEATURES)]), np.array(spans[len(FEATURES):]) + 1e-9
+    scaled = [((F.col(name) - F.lit(float(c))) / F.lit(float(s))).alias(name) for name, c, s in zip(FEATURES, centre, spread)]
+    weights = fit_pairs(work.save(taught.select(*scaled, "good"), "scaled-features")) / spread
+    # Between the best score of the bad share and the next one.
+    around = F.percentile_approx(linear(weights), [n_bad / n - 0.5 / n, n_bad / n + 0.5 / n], 1_000_000)
+    cut = float(np.mean(taught.agg(around).first()[0]))
+    work.close()
+    return weights, cut
 
 
 def quality_score(texts: Column, model: tuple[np.ndarray, float]) -> Column:
@@ -106,14 +140,14 @@ def quality_score(texts: Column, model: tuple[np.ndarray, float]) -> Column:
     return score(texts)
 
 
-def rank_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+def rank_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score every text from 0 to 1; at or above CUT it is predicted good.
 
     The score depends on nothing but the text.  Null texts score as empty ones;
     without labels of both kinds all scores are equal to CUT.  Returns doc_id,
     score and predicted, one row per input row.
     """
-    return (docs.select("doc_id", quality_score(F.col("text"), learn_quality(docs, labels, rows)).alias("score"))
+    return (docs.select("doc_id", quality_score(F.col("text"), learn_quality(docs, labels)).alias("score"))
             .withColumn("predicted", (F.col("score") >= CUT).cast("int")))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbside.llm import chat_turns, pieces, url_filter
-from kerbside.llm.pairwise_quality import rank_quality
+from kerbside.llm.pairwise_quality import FEATURES, fit_pairs, rank_quality
 from kerbside.llm.source_mix import mix_sources, source_targets, take_mix, weigh_in_turn
 
 from .rows import ODD, SCHEMA, documents, prose
@@ -63,6 +63,16 @@ def test_quality_is_learned_from_pairs(spark):
     assert {r.score for r in rank_quality(docs, labels.limit(0)).collect()} == {0.3}
 
 
+def test_quality_weights_count_every_pair(spark):
+    rng = np.random.default_rng(1)
+    good = np.arange(300) % 3 > 0
+    x = rng.normal(size=(300, len(FEATURES))) + good[:, None] * np.linspace(0, 0.6, len(FEATURES))
+    w = fit_pairs(spark.createDataFrame([(*map(float, row), bool(g)) for row, g in zip(x, good)], [*FEATURES, "good"]))
+    apart = (x[good][:, None] - x[~good][None]).reshape(-1, len(FEATURES))
+    gradient = 1e-3 * w - apart.T @ (1 / (1 + np.exp(apart @ w))) / len(apart)
+    assert np.abs(gradient).max() < 1e-3 < np.abs(w).max()
+
+
 @pytest.fixture(scope="module")
 def codec():
     words = [" a", "a", "b", "ab", " ab", "abc", "c", "é", "bc", "  "]
