@@ -16,6 +16,7 @@ from kerbside.functions.regions import region, region_with_central
 from kerbside.operators import clean
 from kerbside.plans import dashboard as dash
 from kerbside.plans import features as fx
+from kerbside.plans import quality
 from kerbside.schemas import LANDED
 
 T0 = dt.datetime(2025, 3, 6, 10, 0, 0, 123456)  # a Thursday
@@ -220,3 +221,15 @@ def test_histogram_edges(spark, values, expected_last):
         assert rows[0]["bin_start"] == values[0] - 0.5 and rows[-1]["bin_end"] == values[0] + 0.5
     else:
         assert rows[-1]["count"] == expected_last
+
+
+def test_reporting_gaps_partition_the_readings_once(spark):
+    # Made-up times: a repeated one, and equal gaps within a day and across midnight.
+    times = ["2025-03-02 08:00:00", "2025-03-02 08:00:00", "2025-03-02 15:00:00", "2025-03-02 20:00:00", "2025-03-03 03:00:00"]
+    readings = spark.createDataFrame([("A", t) for t in times] + [("B", times[0])] * 2, "carparkNo string, t string").select(
+        "carparkNo", F.col("t").cast("timestamp_ntz").alias("datetime"))
+    gaps = quality.carpark_reporting_gaps(readings)
+    found = {r["carparkNo"]: (r["readings"], r["longest_gap_s"], str(r["gap_start"])) for r in gaps.collect()}
+    assert found == {"A": (5, 7 * 3600, times[0]), "B": (2, None, "None")}
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
