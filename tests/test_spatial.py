@@ -13,7 +13,7 @@ from kerbside import jobs
 from kerbside.functions.geo import WGS84_A, WGS84_E2, geodesic_m, haversine_m
 from kerbside.operators.spatial import nearest_neighbour
 from kerbside.plans import features as fx
-from kerbside.plans.site_hours import gauges_by_cell
+from kerbside.plans.site_hours import events_by_cell, gauges_by_cell
 from kerbside.plans.tables import CleanTables
 
 
@@ -150,6 +150,13 @@ def test_rain_is_gathered_once_per_cell_and_hour_whatever_sites_there_are(spark)
     assert gauges_by_cell(rain.withColumn("rainfall_amount", F.lit(0.0)), 2000.0, 1.0, 1.0).isEmpty()
 
 
+@pytest.mark.parametrize("window_h", [3.0, 8.0])
+def test_events_are_gathered_once_per_cell_and_hour_whatever_sites_there_are(spark, window_h):
+    events = made_up_context(spark, ["2025-03-02 10:20:30", "2025-03-02 10:25:30"])
+    got = events_by_cell(events, "datetime", 2000.0, window_h).collect()
+    assert len(got) == 9 * (window_h + 1) and all(len(row["events"]) == 1 for row in got)
+
+
 def test_nearest_neighbour_matches_brute_force(spark, tables):
     got = jobs.dash.nearest_carpark(tables.tariffs).toPandas().sort_values("carparkNo")
     pts = got[["latitude", "longitude"]].to_numpy(float)
