@@ -49,8 +49,11 @@ def test_quarantined_and_loaded_readings_are_all_readings(spark, odd_dir, tmp_pa
     assert same(loaded, clean.clean_availability(checked.filter(F.size("reasons") == 0)))
 
 
-def test_a_filter_on_problems_parses_each_point_once(spark, odd_dir):
-    bad = quality.with_problems(Landing(spark, odd_dir).lot_readings).filter(F.size("reasons") > 0)
+def test_a_filter_on_problems_parses_each_point_once(spark):
+    # A made-up record without a lot count.
+    landed = spark.createDataFrame([(1, dt.datetime(2025, 3, 2), 0, "A", "C", None, [{"coordinates": "1.0,2.0"}])], LANDED["lot_readings"])
+    bad = quality.with_problems(landed).filter(F.size("reasons") > 0)
+    assert [r["reasons"] for r in bad.collect()] == [["bad_lots"]]
     assert bad._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
 
 
