@@ -3,10 +3,10 @@ traffic, attraction, rainfall, capacity and tariff features.
 
 Shape of the plan (per window ``win``):
 
-* readings meet their car park's capacity and rate segments (the day cut
-  where the rate can change, per hour) in one equi-join;
 * incidents, attractions and rain are gathered per grid cell and hour (see
-  ``site_hours``), and the readings meet them on that key;
+  ``site_hours``), and the readings meet them on that key: the one time that
+  the readings are shuffled;
+* capacity and daily rates are one short row per car park, broadcast;
 * holidays are a bounded list of dates, broadcast;
 * the rate imputation mean is a per-window aggregate joined on ``win``.
 
@@ -145,38 +145,34 @@ def day_rates(tariffs: DataFrame) -> DataFrame:
         _rate_for(F.col("bands"), F.col("seg_start"), F.lit(True)).alias("weekend_rate"))
 
 
-def rate_segments(tariffs: DataFrame) -> DataFrame:
-    """The segments of ``day_rates``, once per hour of the day that they touch.
+def daily_rates(tariffs: DataFrame) -> DataFrame:
+    """One row per car park with the segments of ``day_rates`` in order, as the array ``day``."""
+    segment = F.struct("seg_end", "weekday_rate", "weekend_rate")
+    return day_rates(tariffs).groupBy("carparkNo").agg(F.sort_array(F.collect_list(segment)).alias("day"))
 
-    Rates are thus resolved on the small tariff side; readings find their
-    segment through an equi-join on (car park, hour of day) with an exact
-    seconds check, instead of searching the band list row by row.
-    """
-    hours = F.sequence(F.floor(F.col("seg_start") / 3600).cast("int"),
-                       F.floor((F.col("seg_end") - 1) / 3600).cast("int"))
-    return day_rates(tariffs).select("*", F.explode(hours).alias("hour"))
 
+def with_parking_rate(readings: DataFrame, profiles: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``parking_rate``, and other columns of the profiles, to readings from the car parks' ``daily_rates``.
 
-def with_parking_rate(readings: DataFrame, segments: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``parking_rate``, and other columns of the segments, to readings from the car parks' rate segments."""
-    s = seconds_of_day(F.col("datetime"))
-    seg = segments.withColumnsRenamed({"carparkNo": "_s_cp", "hour": "_s_hour"})
-    cond = [F.col("carparkNo") == F.col("_s_cp"), F.hour("datetime") == F.col("_s_hour"),
-            s >= F.col("seg_start"), s < F.col("seg_end")]
-    weekend = F.weekday("datetime") >= 5
-    return (readings.join(seg, cond, how)
-            .withColumn("parking_rate", F.when(weekend, F.col("weekend_rate")).otherwise(F.col("weekday_rate")))
-            .drop("_s_cp", "_s_hour", "seg_start", "seg_end", "weekday_rate", "weekend_rate"))
+    A profile takes some hundred bytes and there is one per car park, so they
+    are broadcast, and the readings stay where they are.
+    """
+    now = F.get(F.filter("day", lambda segment: segment["seg_end"] > seconds_of_day(F.col("datetime"))), 0)
+    rate = F.when(F.weekday("datetime") >= 5, now["weekend_rate"]).otherwise(now["weekday_rate"])
+    return readings.join(F.broadcast(profiles), "carparkNo", how).withColumn("parking_rate", rate).drop("day")
 
 
 def attach_capacity(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Readings with ``total_lots``; readings whose car park has none are dropped."""
-    return readings.join(first_located_capacity(tariffs), "carparkNo", "inner")
+    """Readings with ``total_lots``; readings whose car park has none are dropped.
+
+    The list of capacities, one number per car park, is broadcast.
+    """
+    return readings.join(F.broadcast(first_located_capacity(tariffs)), "carparkNo", "inner")
 
 
 def attach_parking_rate(readings: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Readings with the hourly ``parking_rate`` of their band (null if none)."""
-    return with_parking_rate(readings, rate_segments(tariffs))
+    return with_parking_rate(readings, daily_rates(tariffs))
 
 
 def calendar_features(readings: DataFrame) -> DataFrame:
@@ -207,19 +203,19 @@ def with_incident_flag(readings: DataFrame, incidents: DataFrame, radius_m: floa
                        window_h: float = 3.0) -> DataFrame:
     """Readings with ``is_traffic``: an incident within the radius in [t - window, t]."""
     return mark_recent(with_place(readings, radius_m), incidents, "incident_time", "is_traffic",
-                       radius_m, window_h).drop(*PLACE)
+                       radius_m, window_h).drop(PLACE)
 
 
 def with_attraction_flag(readings: DataFrame, attractions: DataFrame, radius_m: float = 2000.0,
                          window_h: float = 8.0) -> DataFrame:
     """Readings with ``has_nearby_event``: an attraction listed within the radius in [t - window, t]."""
     return mark_recent(with_place(readings, radius_m), attractions, "datetime", "has_nearby_event",
-                       radius_m, window_h).drop(*PLACE)
+                       radius_m, window_h).drop(PLACE)
 
 
 def with_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float = 2000.0) -> DataFrame:
     """Readings with ``rainfall``, the mean of near stations in the two hours around them."""
-    return add_rainfall(with_place(readings, radius_m), rainfall, radius_m).drop(*PLACE)
+    return add_rainfall(with_place(readings, radius_m), rainfall, radius_m).drop(PLACE)
 
 
 def distinct_stations(rainfall: DataFrame) -> DataFrame:
@@ -232,17 +228,12 @@ def with_site_context(readings: DataFrame, tables: CleanTables, radius_m: float
     placed = with_place(readings, radius_m)
     marked = mark_recent(placed, tables.incidents, "incident_time", "is_traffic", radius_m, 3.0)
     marked = mark_recent(marked, tables.attractions, "datetime", "has_nearby_event", radius_m, 8.0)
-    return add_rainfall(marked, tables.rainfall, radius_m).drop(*PLACE)
-
+    return add_rainfall(marked, tables.rainfall, radius_m).drop(PLACE)
 
-def profiled_readings(tables: CleanTables) -> DataFrame:
-    """Usable readings with capacity and (not yet imputed) hourly rate.
 
-    Readings whose car park has no located tariff row are dropped.  A car
-    park's segments cover its whole day, so each reading meets exactly one.
-    """
-    profile = rate_segments(tables.tariffs).join(first_located_capacity(tables.tariffs), "carparkNo")
-    return with_parking_rate(normalize_inputs(tables.availability), profile, "inner")
+def carpark_profiles(tariffs: DataFrame) -> DataFrame:
+    """Capacity and daily rates of each car park that has a located tariff row."""
+    return daily_rates(tariffs).join(first_located_capacity(tariffs), "carparkNo")
 
 
 def impute_parking_rate(rated: DataFrame, means_from: DataFrame | None = None) -> DataFrame:
@@ -269,9 +260,10 @@ def utilisation(df: DataFrame) -> DataFrame:
 
 def feature_rows(tables: CleanTables) -> DataFrame:
     """Feature rows with keys and window id, before the null-feature drop."""
-    base = profiled_readings(tables)
-    context = flag_holidays(calendar_features(with_site_context(base, tables)), tables.holidays)
-    return utilisation(impute_parking_rate(context, means_from=base))
+    readings, profiles = normalize_inputs(tables.availability), carpark_profiles(tables.tariffs)
+    context = with_parking_rate(with_site_context(readings, tables), profiles, "inner")
+    rows = flag_holidays(calendar_features(context), tables.holidays)
+    return utilisation(impute_parking_rate(rows, means_from=with_parking_rate(readings, profiles, "inner")))
 
 
 def feature_matrix(tables: CleanTables, keep_window: bool = False) -> DataFrame:

@@ -6,6 +6,11 @@ picks from it what is close enough in space and time.  The gathered rows thus
 grow with the context alone, however many sites report from a cell.  A single
 partitioning of the readings serves all three features, and the hour in the key
 spreads a site that reports very often.
+
+The gathered rows of a partition are hashed and the readings stream past them,
+so readings are never sorted or spilled.  Cell, hour and window form one text
+key.  As separate columns, a window that is the same for all rows would drop
+out of the grouping, and the gathered rows would be shuffled again for the join.
 """
 
 from __future__ import annotations
@@ -17,9 +22,8 @@ from ..functions.geo import geodesic_m
 from ..functions.parse import epoch_seconds, seconds_interval
 from ..operators.spatial import with_cell, with_cells_around
 
-#: The columns that ``with_place`` adds.
-PLACE = ["_cy", "_cx", "site_hour"]
-KEYS = [*PLACE, "win"]
+#: The column that ``with_place`` adds: grid cell, hour and window.
+PLACE = "_place"
 HOUR = 3600
 
 
@@ -29,10 +33,20 @@ def hours_reached(time: Column, before_s: float, after_s: float) -> Column:
     return F.sequence(F.floor((seconds - before_s) / HOUR), F.floor((seconds + after_s) / HOUR))
 
 
+def place(hour: Column) -> Column:
+    """The key of a grid cell in an hour since 1970, within a window; parts that are null match nothing."""
+    return F.concat_ws(" ", "_cy", "_cx", hour, "win").alias(PLACE)
+
+
 def with_place(readings: DataFrame, radius_m: float) -> DataFrame:
-    """Readings with their grid cell and their hour since 1970."""
+    """Readings with the key of their grid cell and hour."""
     return (with_cell(readings, radius_m, "latitude", "longitude")
-            .withColumn("site_hour", F.floor(epoch_seconds(F.col("datetime")) / HOUR)))
+            .withColumn(PLACE, place(F.floor(epoch_seconds(F.col("datetime")) / HOUR))).drop("_cy", "_cx"))
+
+
+def meet(readings: DataFrame, gathered: DataFrame) -> DataFrame:
+    """Readings, each with what was gathered for its place, if anything."""
+    return readings.join(gathered.hint("shuffle_hash"), PLACE, "left")
 
 
 def is_near(spot: Column, radius_m: float) -> Column:
@@ -48,9 +62,9 @@ def events_by_cell(context: DataFrame, time: str, radius_m: float, window_h: flo
             .agg(F.min(time).alias("first"), F.max(time).alias("last")))
     until = F.col("last") + seconds_interval(window_h * HOUR)
     return (with_cells_around(seen, radius_m, "lat", "c_lon")
-            .select("_cy", "_cx", "win", F.explode(hours_reached(F.col("last"), 0, window_h * HOUR)).alias("site_hour"),
-                    F.struct("lat", F.col("_lon").alias("lon"), "first", until.alias("until")).alias("event"))
-            .groupBy(*KEYS).agg(F.collect_list("event").alias("events")))
+            .select("*", F.explode(hours_reached(F.col("last"), 0, window_h * HOUR)).alias("hour"))
+            .select(place(F.col("hour")), F.struct("lat", F.col("_lon").alias("lon"), "first", until.alias("until")).alias("event"))
+            .groupBy(PLACE).agg(F.collect_list("event").alias("events")))
 
 
 def mark_recent(readings: DataFrame, context: DataFrame, time: str, flag: str, radius_m: float,
@@ -65,7 +79,7 @@ def mark_recent(readings: DataFrame, context: DataFrame, time: str, flag: str, r
         raise ValueError("the window must be an hour or longer")
     t = F.col("datetime")
     recent = F.exists("events", lambda e: (t >= e["first"]) & (t <= e["until"]) & is_near(e, radius_m))
-    return (readings.join(events_by_cell(context, time, radius_m, window_h), KEYS, "left")
+    return (meet(readings, events_by_cell(context, time, radius_m, window_h))
             .withColumn(flag, F.coalesce(recent, F.lit(False))).drop("events"))
 
 
@@ -84,10 +98,10 @@ def gauges_by_cell(rainfall: DataFrame, radius_m: float, before_h: float, after_
     sums = (known.where("datetime is not null and rainfall_amount is not null")
             .groupBy("station_id", "win", F.col("datetime").alias("at"))
             .agg(F.sum("rainfall_amount").alias("amount"), F.count("*").alias("n")))
-    by_station = (sums.select("*", F.explode(hours_reached(F.col("at"), after_h * HOUR, before_h * HOUR)).alias("site_hour"))
-                  .groupBy("station_id", "win", "site_hour")
+    by_station = (sums.select("*", F.explode(hours_reached(F.col("at"), after_h * HOUR, before_h * HOUR)).alias("hour"))
+                  .groupBy("station_id", "win", "hour")
                   .agg(F.collect_list(F.struct("at", "amount", "n")).alias("sums"), F.max(F.col("amount") != 0).alias("wet")))
-    return (stations.join(by_station, ["station_id", "win"]).groupBy(*KEYS)
+    return (stations.join(by_station, ["station_id", "win"]).select(place(F.col("hour")), "spots", "sums", "wet").groupBy(PLACE)
             .agg(F.collect_list(F.struct("spots", "sums")).alias("gauges"), F.max("wet").alias("wet"))
             .where("wet").drop("wet"))
 
@@ -106,5 +120,5 @@ def add_rainfall(readings: DataFrame, rainfall: DataFrame, radius_m: float,
     mean = F.aggregate(in_time, F.struct(F.lit(0.0).alias("amount"), F.lit(0).cast("long").alias("n")),
                        lambda total, s: F.struct((total["amount"] + s["amount"]).alias("amount"), (total["n"] + s["n"]).alias("n")),
                        lambda total: F.try_divide(total["amount"], total["n"]))
-    return (readings.join(gauges_by_cell(rainfall, radius_m, before_h, after_h), KEYS, "left")
+    return (meet(readings, gauges_by_cell(rainfall, radius_m, before_h, after_h))
             .withColumn("rainfall", F.coalesce(mean, F.lit(0.0))).drop("gauges"))
