@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerbside import jobs
 from kerbside.functions.geo import WGS84_A, WGS84_E2, geodesic_m, haversine_m
-from kerbside.operators.spatial import nearest_neighbour
+from kerbside.operators.spatial import nearest_neighbour, with_cell, with_cells_around
 from kerbside.plans import features as fx
 from kerbside.plans.site_hours import events_by_cell, gauges_by_cell
 from kerbside.plans.tables import CleanTables
@@ -190,3 +190,22 @@ def test_nearest_neighbour_among_crowded_points(spark):
     np.fill_diagonal(d, np.inf)
     assert len(found) == len(pts)
     assert np.allclose([found[tuple(p)] for p in pts], d.min(axis=1), rtol=1e-9, atol=1e-6)
+
+
+@pytest.mark.parametrize("latitude", [1.3, 59.9, -89.99])
+def test_wide_cells_hold_every_partner_of_their_points_once(spark, latitude):
+    # Made-up points around one spot near the 180th meridian.
+    rng = np.random.default_rng(5)
+    lon = 179.99 + rng.uniform(-0.06, 0.06, 400) / max(math.cos(math.radians(latitude)), 0.01)
+    points = pd.DataFrame({"lat": np.clip(latitude + rng.uniform(-0.03, 0.03, 400), -90, 90), "lon": (lon + 180) % 360 - 180})
+    spot = spark.createDataFrame([(latitude, 179.99)], "latitude double, longitude double")
+    cells = {(r["_cy"], r["_cx"]) for r in with_cells_around(spot, 2000.0, "latitude", "longitude", 4000.0).collect()}
+    rows = with_cell(spark.createDataFrame(points), 4000.0, "lat", "lon").collect()
+    near = [r for r in rows if np_haversine(r["lat"], r["lon"], latitude, 179.99) <= 2000.0]
+    assert near and all((r["_cy"], r["_cx"]) in cells for r in near)
+
+
+def test_wide_cells_need_fewer_copies_of_rain_and_events(spark):
+    context = made_up_context(spark, ["2025-03-02 10:20:30", "2025-03-02 10:25:30"])
+    assert gauges_by_cell(context, 2000.0, 1.0, 1.0, 4000.0).count() <= 6 * 3
+    assert events_by_cell(context, "datetime", 2000.0, 3.0, 4000.0).count() <= 6 * 4
