@@ -233,3 +233,16 @@ def test_reporting_gaps_partition_the_readings_once(spark):
     assert found == {"A": (5, 7 * 3600, times[0]), "B": (2, None, "None")}
     plan = gaps._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LogicalRDD") + plan.count("LocalRelation") == 1
+
+
+def test_feed_health_counts_repeats_without_a_set_of_all_records(spark):
+    # Made-up records: poll 1 has places 0, 63, 64 (twice) and 640, poll 2 has place 0 twice under one code.
+    places = [(1, 0, "A"), (1, 63, "B"), (1, 64, "C"), (1, 64, "C"), (1, 640, None), (2, 0, "A"), (2, 0, "A")]
+    geometries = F.expr("cast(null as array<struct<coordinates:string>>)").alias("geometries")
+    day = F.lit("2025-03-02 10:00:00").cast("timestamp_ntz").alias("fetched_at")
+    lots = spark.createDataFrame(places, "poll_id long, src_pos int, carparkNo string").select("*", day, geometries, F.lit("C").alias("lotType"))
+    offers = lots.withColumnsRenamed({"carparkNo": "ppCode", "lotType": "vehCat"})
+    health = quality.feed_health_by_day(lots, offers.where("poll_id = 2"), offers.limit(0))
+    got = {r["feed"]: (r["polls"], r["records"], r["repeated_rows"], r["codes"]) for r in health.collect()}
+    assert got == {"availability": (2, 7, 2, 3), "tariffs": (1, 2, 1, 1)}
+    assert "Expand" not in health._jdf.queryExecution().optimizedPlan().toString()
