@@ -13,7 +13,7 @@ from kerbside import jobs
 from kerbside.functions.geo import WGS84_A, WGS84_E2, geodesic_m, haversine_m
 from kerbside.operators.spatial import nearest_neighbour, with_cell, with_cells_around
 from kerbside.plans import features as fx
-from kerbside.plans.site_hours import events_by_cell, gauges_by_cell
+from kerbside.plans.site_hours import events_by_cell, gauges_by_cell, widest_step
 from kerbside.plans.tables import CleanTables
 
 
@@ -157,6 +157,22 @@ def test_events_are_gathered_once_per_cell_and_hour_whatever_sites_there_are(spa
     assert len(got) == 9 * (window_h + 1) and all(len(row["events"]) == 1 for row in got)
 
 
+def test_events_reach_two_spans_as_long_as_their_window(spark):
+    events = made_up_context(spark, ["2025-03-02 10:20:30", "2025-03-02 10:25:30", "2025-03-02 15:59:59"])
+    assert widest_step(8.0) == 8 and widest_step(5.5) == 4 and widest_step(1.0) == 1 and widest_step(90.0) == 24
+    got = events_by_cell(events, "datetime", 2000.0, 8.0, step=8).collect()
+    assert len(got) == 9 * 2 and all(len(row["events"]) == 1 for row in got)
+
+
+def test_rain_of_a_day_is_shuffled_to_a_cell_once(spark):
+    # Made up: a station that reports every five minutes from 2:00 to 21:55.
+    rain = made_up_context(spark, [f"2025-03-02 {hour:02}:{minute:02}:00" for hour in range(2, 22) for minute in range(0, 60, 5)])
+    gathered = gauges_by_cell(rain, 2000.0, 1.0, 1.0, 4000.0)
+    assert gathered.count() <= 6 * 22
+    shuffled = gathered._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression [_place")[0]
+    assert "explode(sequence(midnight" in shuffled
+
+
 def test_nearest_neighbour_matches_brute_force(spark, tables):
     got = jobs.dash.nearest_carpark(tables.tariffs).toPandas().sort_values("carparkNo")
     pts = got[["latitude", "longitude"]].to_numpy(float)
