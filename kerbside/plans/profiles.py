@@ -29,14 +29,19 @@ def weekly_profiles(hour_profile: DataFrame) -> DataFrame:
     return known.select("carparkNo", F.transform(F.sequence(F.lit(0), F.lit(HOURS - 1)), value).alias("profile"))
 
 
+def placed_rows(rows: pd.DataFrame, centres: np.ndarray) -> pd.DataFrame:
+    """Rows with the number of the nearest centre of their profile and the distance to it, in utilisation."""
+    own = np.stack(rows["profile"].to_numpy()) / UNIT
+    apart = np.stack([np.sqrt(((own - centre) ** 2).sum(1)) for centre in centres], axis=1)
+    return rows.assign(centre=apart.argmin(1).astype(np.int32), distance=apart.min(1))
+
+
 def with_nearest(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Profiles with the number of their nearest centre and the distance to it, in utilisation."""
     def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             if len(rows):
-                own = np.stack(rows["profile"].to_numpy()) / UNIT
-                apart = np.stack([np.sqrt(((own - centre) ** 2).sum(1)) for centre in centres], axis=1)
-                yield rows.assign(centre=apart.argmin(1).astype(np.int32), distance=apart.min(1))
+                yield placed_rows(rows, centres)
 
     return profiles.mapInPandas(nearest, "carparkNo string, profile array<long>, centre int, distance double")
 
@@ -59,11 +64,23 @@ def first_centres(profiles: DataFrame, k: int) -> np.ndarray:
     return np.array(centres)
 
 
-def group_means(placed: DataFrame, k: int) -> np.ndarray:
-    """The mean profile of every group, NaN for an empty one."""
-    sums = (placed.select("centre", F.posexplode("profile").alias("hour", "value"))
-            .groupBy("centre", "hour").agg(F.sum("value").alias("total"), F.count("*").alias("n")).collect())
-    means = np.full((k, HOURS), np.nan)
+def group_means(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The mean of the profiles nearest to each centre, NaN if there are none.
+
+    Each batch of profiles is added up where it is placed, so one row per batch
+    and centre is left to sum.
+    """
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                groups = placed_rows(rows, centres).groupby("centre")["profile"]
+                yield pd.DataFrame([(centre, len(own), np.stack(own.to_numpy()).sum(0)) for centre, own in groups],
+                                   columns=["centre", "n", "total"])
+
+    sums = (profiles.mapInPandas(add_up, "centre int, n long, total array<long>")
+            .select("centre", "n", F.posexplode("total").alias("hour", "value"))
+            .groupBy("centre", "hour").agg(F.sum("value").alias("total"), F.sum("n").alias("n")).collect())
+    means = np.full(centres.shape, np.nan)
     for row in sums:
         means[row["centre"], row["hour"]] = row["total"] / row["n"] / UNIT
     return means
@@ -76,17 +93,18 @@ def carpark_profile_groups(hour_profile: DataFrame, k: int = 8, most_rounds: int
     There are k of them, or one per different profile if those are fewer.
     """
     work = WorkTables(hour_profile.sparkSession)
-    profiles = work.save(weekly_profiles(hour_profile), "profiles")
+    # Every round reads the profiles, so they are written in a part for each core.
+    cores = hour_profile.sparkSession.sparkContext.defaultParallelism
+    profiles = work.save(weekly_profiles(hour_profile).repartition(cores, "carparkNo"), "profiles")
     centres = first_centres(profiles, k)
     if not len(centres):
         return profiles.select("carparkNo", F.lit(0).alias("group_no"), F.lit(0.0).alias("distance"))
     for _ in range(most_rounds):
-        placed = with_nearest(profiles, centres)
-        means = group_means(placed, len(centres))
+        means = group_means(profiles, centres)
         empty = np.isnan(means[:, 0])
         if empty.any():
             means[empty] = centres[empty]
-            means[empty.argmax()] = farthest(placed)[1]
+            means[empty.argmax()] = farthest(with_nearest(profiles, centres))[1]
         if (means == centres).all():
             break
         centres = means

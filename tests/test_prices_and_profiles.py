@@ -11,7 +11,7 @@ import pytest
 
 from kerbside import jobs
 from kerbside.plans.prices import price_at_reading_time
-from kerbside.plans.profiles import carpark_profile_groups
+from kerbside.plans.profiles import HOURS, UNIT, carpark_profile_groups, group_means
 
 START = dt.datetime(2025, 3, 6)  # a Thursday
 BANDS = {"07.00 AM": 7, "05.00 PM": 17, "10.00 PM": 22, "13.00 PM": None}
@@ -119,3 +119,13 @@ def test_groups_of_landed_readings_are_stable(spark, small_dir):
         groups[group].append(code)
     sizes = [(-len(groups[group]), min(groups[group])) for group in range(len(groups))]
     assert len(groups) == 8 and sizes == sorted(sizes)
+
+
+def test_profiles_are_added_up_per_batch_and_centre(spark):
+    # Made-up profiles: 30 near zero, 10 near one, none near the third centre.
+    values = [(f"P{at}", [at if at < 30 else UNIT - at] * HOURS) for at in range(40)]
+    profiles = spark.createDataFrame(values, "carparkNo string, profile array<long>").repartition(3)
+    means = group_means(profiles, np.array([[0.0] * HOURS, [1.0] * HOURS, [5.0] * HOURS]))
+    assert means[0].tolist() == [sum(range(30)) / 30 / UNIT] * HOURS
+    assert means[1].tolist() == [(10 * UNIT - sum(range(30, 40))) / 10 / UNIT] * HOURS
+    assert np.isnan(means[2]).all()
