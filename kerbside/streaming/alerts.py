@@ -1,10 +1,10 @@
 """Alerts from the readings stream: a car park fills up, or has free lots again.
 
 Polls may land late by any time, so an alert is never final.  The readings are
-kept by day, reduced to one per car park and time.  Each micro-batch works out
-anew only the days that it touches, as one row per car park and day with the
-times at which the car park filled up or emptied.  The alerts follow from
-these rows, so a late poll withdraws those that it disproves.
+kept by day, in few files each.  Each micro-batch works out anew only the days
+that it touches, as one row per car park and day with the times at which the car
+park filled up or emptied.  The alerts follow from these rows, so a late poll
+withdraws those that it disproves.
 """
 
 from __future__ import annotations
@@ -17,19 +17,25 @@ from ..session import Epochs
 from .ingest import landed_stream, read_state
 
 
-def reduced(readings: DataFrame) -> DataFrame:
-    """One row per car park and time with a known lot count; the greatest (poll_id, src_pos) counts."""
-    known = readings.filter(F.col("carparkNo").isNotNull() & F.col("lotsAvailable").isNotNull() & F.col("datetime").isNotNull())
-    newest = F.max(F.struct("poll_id", "src_pos", "lotsAvailable")).alias("seen")
-    return known.groupBy("carparkNo", "datetime").agg(newest).withColumn("day", F.to_date("datetime"))
+def known(readings: DataFrame) -> DataFrame:
+    """Readings with a car park, a time and a lot count, by day; ``seen`` orders those of one time."""
+    return (readings.dropna(subset=["carparkNo", "lotsAvailable", "datetime"])
+            .select("carparkNo", "datetime", F.struct("poll_id", "src_pos", "lotsAvailable").alias("seen"),
+                    F.to_date("datetime").alias("day")))
 
 
 def day_changes(seen: DataFrame) -> DataFrame:
-    """Per car park and day, its changes between full and not full; the first reading of a day counts as one."""
-    newest = seen.groupBy("carparkNo", "day", "datetime").agg(F.max("seen").alias("seen"))
+    """Per car park and day, its changes between full and not full; the first reading of a day counts as one.
+
+    Of readings at one time the greatest (poll_id, src_pos) counts.  It is the
+    last one in the order by which changes are found, so a day is sorted once.
+    """
+    in_day = Window.partitionBy("carparkNo", "day").orderBy("datetime", "seen")
+    newest = (seen.withColumn("next", F.lead("datetime").over(in_day))
+              .filter(F.col("next").isNull() | (F.col("next") != F.col("datetime"))))
     flags = newest.withColumn("full", F.col("seen.lotsAvailable") <= 0)
-    before = F.lag("full").over(Window.partitionBy("carparkNo", "day").orderBy("datetime"))
-    return (flags.withColumn("before", before).filter(F.col("before").isNull() | (F.col("before") != F.col("full")))
+    return (flags.withColumn("before", F.lag("full").over(in_day))
+            .filter(F.col("before").isNull() | (F.col("before") != F.col("full")))
             .groupBy("carparkNo", "day").agg(F.sort_array(F.collect_list(F.struct("datetime", "full"))).alias("changes")))
 
 
@@ -47,7 +53,7 @@ def run_full_alerts(spark: SparkSession, landing_dir: str, alerts_dir: str, chec
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Bring the alerts up to date with everything landed so far, and return them.
 
-    Below ``alerts_dir`` lie the reduced readings of each batch by day, and two
+    Below ``alerts_dir`` lie the readings of each batch by day, and two
     states that every batch writes anew: the changes by car park and day, and
     the alerts.  A batch replayed after a failure rewrites its own folders.
     """
@@ -56,7 +62,7 @@ def run_full_alerts(spark: SparkSession, landing_dir: str, alerts_dir: str, chec
 
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        reduced(batch).write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch={batch_id}")
+        known(batch).hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(f"{seen_dir}/batch={batch_id}")
         touched = [row["day"] for row in session.read.schema("carparkNo string, day date").parquet(
             f"{seen_dir}/batch={batch_id}").select("day").distinct().collect()]
         previous = read_state(session, days.root, before_epoch=batch_id)

@@ -16,7 +16,7 @@ from kerbside.plans.tables import CleanTables, slice_tables
 from kerbside.schemas import LANDED
 from kerbside.sources import store
 from kerbside.sources.landed import Landing
-from kerbside.streaming import ingest
+from kerbside.streaming import alerts, ingest
 
 
 def same(a, b) -> bool:
@@ -97,3 +97,16 @@ def test_null_audit_counts_the_rows_of_the_feature_matrix(spark, small_dir):
     assert 0 < audit["rate_nulls"] < audit["candidate_rows"]
     nothing = fx.feature_null_audit(replace(tables, availability=tables.availability.limit(0))).first()
     assert tuple(nothing) == (0, 0, None, 0, 0, 0)
+
+
+def test_changes_of_a_day_are_found_by_sorting_it_once(spark):
+    # Made-up readings: of the two at 9:00 the one of the later poll counts.
+    readings = spark.createDataFrame([("A", "2025-03-02 09:00:00", 1, 0, 5), ("A", "2025-03-02 09:00:00", 2, 0, 0),
+                                      ("A", "2025-03-02 10:00:00", 3, 0, 0), ("A", "2025-03-02 11:00:00", 4, 0, 1),
+                                      ("A", "2025-03-02 12:00:00", 5, 0, None), (None, "2025-03-02 12:00:00", 6, 0, 1)],
+                                     "carparkNo string, datetime string, poll_id long, src_pos int, lotsAvailable long")
+    changes = alerts.day_changes(alerts.known(readings.withColumn("datetime", F.col("datetime").cast("timestamp_ntz"))))
+    (row,) = changes.collect()
+    assert [(at.hour, full) for at, full in row["changes"]] == [(9, True), (11, False)]
+    plan = changes._jdf.queryExecution().sparkPlan().toString()
+    assert "SortAggregate" not in plan and plan.count("Window") >= 2
