@@ -100,10 +100,11 @@ def reload_days(spark: SparkSession, lot_readings: DataFrame, path: str, first:
     """
     landed = lot_readings.filter((F.col("fetched_at") >= F.lit(first).cast("timestamp_ntz"))
                                  & (F.col("fetched_at") < F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")))
-    days = clean.clean_availability(landed).dropDuplicates(["poll_id", "src_pos"])
+    readings = clean.clean_availability(landed)
+    days = readings.dropDuplicates(["poll_id", "src_pos"])
     (days.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(path))
-    reloaded = {row["date"] for row in days.select("date").distinct().collect()}
+    reloaded = {row["date"] for row in readings.select("date").distinct().collect()}
     stored = read_table(spark, path).filter(F.col("date").between(first, last)).select("date").distinct()
     for (day,) in stored.collect():
         if day not in reloaded:
@@ -111,9 +112,15 @@ def reload_days(spark: SparkSession, lot_readings: DataFrame, path: str, first:
 
 
 def records_by_day(stored: DataFrame) -> DataFrame:
-    """Stored readings and distinct landed records per date; they differ where a day was loaded twice."""
-    copies = stored.groupBy("date", "poll_id", "src_pos").agg(F.count("*").alias("rows"))
-    return copies.groupBy("date").agg(F.sum("rows").alias("rows"), F.count("*").alias("records"))
+    """Stored readings and distinct landed records per date; they differ where a day was loaded twice.
+
+    Each poll notes its places in words of 64 bits, one per place, so that no set
+    of all records is held; a missing place counts as one.
+    """
+    words = (stored.groupBy("date", "poll_id", F.floor(F.col("src_pos") / 64))
+             .agg(F.count("*").alias("rows"), F.bit_or(F.expr("shiftleft(1L, pmod(src_pos, 64))")).alias("places")))
+    return words.groupBy("date").agg(F.sum("rows").alias("rows"),
+                                     F.sum(F.coalesce(F.bit_count("places"), F.lit(1))).alias("records"))
 
 
 def register_store(spark: SparkSession, store_dir: str) -> list[str]:

@@ -99,6 +99,16 @@ def test_null_audit_counts_the_rows_of_the_feature_matrix(spark, small_dir):
     assert tuple(nothing) == (0, 0, None, 0, 0, 0)
 
 
+def test_records_are_counted_by_poll_without_grouping_by_place(spark):
+    # Made-up rows: places in two words of 64 bits, one of them stored twice, and one without a place.
+    day = dt.date(2025, 3, 2)
+    stored = spark.createDataFrame([(day, 1, 0), (day, 1, 0), (day, 1, 63), (day, 1, 64), (day, 2, 0), (day, 2, None)],
+                                   "date date, poll_id long, src_pos int")
+    counted = store.records_by_day(stored)
+    assert [tuple(row) for row in counted.collect()] == [(day, 6, 5)]
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("bit_or") == 1
+
+
 def test_changes_of_a_day_are_found_by_sorting_it_once(spark):
     # Made-up readings: of the two at 9:00 the one of the later poll counts.
     readings = spark.createDataFrame([("A", "2025-03-02 09:00:00", 1, 0, 5), ("A", "2025-03-02 09:00:00", 2, 0, 0),
